@@ -197,10 +197,10 @@ WITH r AS (SELECT icao24, created_at, lat, lon,
            FROM flight_logs WHERE icao24 IS NOT NULL AND created_at IS NOT NULL
            WINDOW w AS (PARTITION BY icao24 ORDER BY created_at, id))
 SELECT icao24, CAST(created_at {_UTC} AS DATE) AS day, count(*) AS n_points,
-       coalesce(sum(2 * 6371.0 * asin(sqrt(least(1.0,
+       coalesce(sum(2 * 6371.0 * asin(sqrt(
            pow(sin(radians(CAST(lat AS DOUBLE) - CAST(plat AS DOUBLE)) / 2), 2)
            + cos(radians(CAST(plat AS DOUBLE))) * cos(radians(CAST(lat AS DOUBLE)))
-             * pow(sin(radians(CAST(lon AS DOUBLE) - CAST(plon AS DOUBLE)) / 2), 2)))))
+             * pow(sin(radians(CAST(lon AS DOUBLE) - CAST(plon AS DOUBLE)) / 2), 2))))
          , 0.0) AS distance_km
 FROM r GROUP BY 1, 2
 """

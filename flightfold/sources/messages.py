@@ -16,13 +16,14 @@ from flightfold.config import MESSAGE_SCHEMA
 
 def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
                         topic: str | None = None, starting: str = "earliest",
-                        max_per_trigger: int | None = None) -> DataFrame:
+                        max_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """A streaming DataFrame of messages.
 
     ``fmt="kafka"``: ``source`` is the bootstrap servers and ``topic`` the
     subscription; ``max_per_trigger`` caps offsets per micro-batch.
-    ``fmt="parquet"``: ``source`` is an envelope folder (or one file);
-    ``max_per_trigger`` caps files per micro-batch.
+    ``fmt="parquet"``: ``source`` is an envelope folder, ``file_glob``
+    optionally picks files in it by name; ``max_per_trigger`` caps files per
+    micro-batch.
     """
     if fmt == "kafka":
         reader = (spark.readStream.format("kafka")
@@ -35,9 +36,17 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(source)
 
 
+def topic_stream(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+    """The landed ``messages`` table of a tables folder, read as a stream."""
+    return read_message_stream(spark, tables_dir, max_per_trigger=max_per_trigger,
+                               file_glob="messages.parquet")
+
+
 def publish_messages(messages: DataFrame, target: str, topic: str = "flight-positions",
                      fmt: str = "parquet", n_partitions: int = 8, servers: str | None = None) -> None:
     """Write keyed messages: one per row, key and value as UTF-8 bytes.
