@@ -112,7 +112,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     staged = messages.select(
         "topic", "partition", "offset",
         F.col("value").isNull().alias("null_value"),
-        F.json_object_keys(text).isNotNull().alias("is_object"),
+        F.from_json(text, "map<string,string>").isNotNull().alias("is_object"),
         F.from_json(text, VARIANT_DDL).alias("_f"),
     )
     cols = []

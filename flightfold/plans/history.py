@@ -204,3 +204,9 @@ SELECT icao24, CAST(created_at {_UTC} AS DATE) AS day, count(*) AS n_points,
          , 0.0) AS distance_km
 FROM r GROUP BY 1, 2
 """
+
+
+def callsign_aircraft_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft ids grouped by connected components of shared callsigns."""
+    from flightfold.operators.graph import callsign_aircraft_groups as groups
+    return groups(read_history(spark, tables_dir))
