@@ -50,51 +50,54 @@ def run_ingest(spark: SparkSession, tables_dir: str, as_of=None,
     return job
 
 
-def ingest_history_stream(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def ingest_history_stream(spark: SparkSession, tables_dir: str, as_of=None,
+                          max_per_trigger: int | None = None) -> DataFrame:
     """History rows appended by the streaming ingest."""
-    return run_ingest(spark, tables_dir, as_of).history().select(*HISTORY_COLUMNS)
+    return run_ingest(spark, tables_dir, as_of, max_per_trigger).history().select(*HISTORY_COLUMNS)
 
 
-def ingest_active_stream(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def ingest_active_stream(spark: SparkSession, tables_dir: str, as_of=None,
+                         max_per_trigger: int | None = None) -> DataFrame:
     """The latest-position table the streaming ingest leaves, read at the analysis time."""
     when = analysis_time(spark, as_of)
-    return run_ingest(spark, tables_dir, as_of).state(when)
+    return run_ingest(spark, tables_dir, as_of, max_per_trigger).state(when)
 
 
-def batch_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def batch_counts(spark: SparkSession, tables_dir: str, as_of=None,
+                 max_per_trigger: int | None = None) -> DataFrame:
     """Rows written per non-empty micro-batch of the streaming ingest."""
-    return run_ingest(spark, tables_dir, as_of).batch_counts()
+    return run_ingest(spark, tables_dir, as_of, max_per_trigger).batch_counts()
 
 
-def stream_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_enriched(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "stream-enriched")
-    enriched = ingest.enriched_from_messages(topic_stream(spark, tables_dir))
+    enriched = ingest.enriched_from_messages(topic_stream(spark, tables_dir, max_per_trigger))
     from flightfold.plans.topic import ENRICHED_OUTPUT
     _file_sink(enriched.select(*ENRICHED_OUTPUT), out)
     return spark.read.parquet(f"{out}/data")
 
 
-def message_debug_tap(spark: SparkSession, tables_dir: str) -> DataFrame:
+def message_debug_tap(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     """Raw keys and values as text, every message, untruncated (see ``console_tap`` for live use)."""
     out = run_dir(spark, "debug-tap")
-    _file_sink(ingest.decode_messages(topic_stream(spark, tables_dir)), out)
+    _file_sink(ingest.decode_messages(topic_stream(spark, tables_dir, max_per_trigger)), out)
     return spark.read.parquet(f"{out}/data")
 
 
-def stream_log_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_log_volume(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "stream-log-volume")
-    _changelog_sink(agg.running_log_volume(topic_stream(spark, tables_dir)), out)
+    _changelog_sink(agg.running_log_volume(topic_stream(spark, tables_dir, max_per_trigger)), out)
     schema = T.StructType([T.StructField("bucket", T.TimestampType()),
                            T.StructField("n_rows", T.LongType())])
     return read_changelog(spark, f"{out}/changes", schema, ["bucket"])
 
 
-def stream_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_stats(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "stream-daily-stats")
-    _changelog_sink(agg.running_daily_stats(topic_stream(spark, tables_dir)), out)
+    _changelog_sink(agg.running_daily_stats(topic_stream(spark, tables_dir, max_per_trigger)), out)
     schema = T.StructType([T.StructField("summary_date", T.DateType()),
                            T.StructField("total_flights", T.LongType()),
                            T.StructField("alt_sum", T.DoubleType()),
@@ -104,9 +107,9 @@ def stream_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("alt_sum") / F.col("alt_n")).alias("avg_altitude"))
 
 
-def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     out = run_dir(spark, "stream-dedup")
-    _changelog_sink(agg.first_arrivals(topic_stream(spark, tables_dir)), out)
+    _changelog_sink(agg.first_arrivals(topic_stream(spark, tables_dir, max_per_trigger)), out)
     schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
                            T.StructField("topic", T.StringType()),
                            T.StructField("partition", T.IntegerType()),
@@ -115,12 +118,13 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("topic", "partition", "offset", "key", "value")
 
 
-def stream_active_state(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+def stream_active_state(spark: SparkSession, tables_dir: str, as_of=None,
+                        max_per_trigger: int | None = None) -> DataFrame:
     """Latest report per aircraft kept in streaming state, read at the analysis time."""
     use_utc(spark)
     when = analysis_time(spark, as_of)
     out = run_dir(spark, "stream-active")
-    _changelog_sink(stateful.active_state_stream(topic_stream(spark, tables_dir)), out)
+    _changelog_sink(stateful.active_state_stream(topic_stream(spark, tables_dir, max_per_trigger)), out)
     latest = read_changelog(spark, f"{out}/changes", stateful.ACTIVE_OUTPUT_SCHEMA, ["icao24"],
                             removed="removed")
     state = latest.select(*st.STATE_COLUMNS[:-1],
@@ -128,7 +132,7 @@ def stream_active_state(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
     return st.expire_active(state, when, STATE_TTL)
 
 
-def stream_box_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_box_entries(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     out = run_dir(spark, "stream-box-entries")
-    _file_sink(stateful.box_entry_stream(topic_stream(spark, tables_dir)), out)
+    _file_sink(stateful.box_entry_stream(topic_stream(spark, tables_dir, max_per_trigger)), out)
     return spark.read.parquet(f"{out}/data")

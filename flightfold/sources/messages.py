@@ -41,8 +41,21 @@ def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     return reader.load(source)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def topic_stream(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
-    """The landed ``messages`` table of a tables folder, read as a stream."""
+    """The landed ``messages`` table of a tables folder, read as a stream.
+
+    ``messages.parquet`` may be one file or a folder of files (landed batches).
+    """
+    path = f"{tables_dir.rstrip('/')}/messages.parquet"
+    if _is_dir(spark, path):
+        return read_message_stream(spark, path, max_per_trigger=max_per_trigger)
     return read_message_stream(spark, tables_dir, max_per_trigger=max_per_trigger,
                                file_glob="messages.parquet")
 
