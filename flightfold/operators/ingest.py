@@ -37,7 +37,11 @@ def parse_reports(messages: DataFrame) -> DataFrame:
         F.col("timestamp").alias("arrival"),
         report_struct(message_text("value")).alias("_report"),
     )
-    return parsed.select(*IDENTITY, "arrival", *report_columns("_report"))
+    # inline(array(struct)) emits exactly one row per message. As a generator it
+    # keeps later filters (such as the geofence) above the parse, so each value
+    # is parsed once instead of once per filtered and once per projected field.
+    fields = F.struct(*report_columns("_report"))
+    return parsed.select(*IDENTITY, "arrival", F.inline(F.array(fields)))
 
 
 def _float(x) -> Column:

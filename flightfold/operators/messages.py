@@ -69,9 +69,11 @@ def conflicting_positions(reports: DataFrame) -> DataFrame:
         F.col("icao24").isNotNull() & F.col("timestamp").isNotNull()
         & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
         & ~F.isnan("latitude") & ~F.isnan("longitude"))
-    return (rows.groupBy("icao24", "timestamp")
-            .agg(F.count(F.lit(1)).alias("n_reports"),
-                 F.count_distinct("latitude", "longitude").alias("n_positions"))
+    # Two plain aggregates instead of a distinct count: per position, then per instant.
+    per_position = rows.groupBy("icao24", "timestamp", "latitude", "longitude") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    return (per_position.groupBy("icao24", "timestamp")
+            .agg(F.sum("_n").alias("n_reports"), F.count(F.lit(1)).alias("n_positions"))
             .where(F.col("n_positions") > 1))
 
 
@@ -120,7 +122,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         missing, json_null, wrong = _field_checks(F.col("_f")[name], name)
         cols += [missing.alias(f"{name}__missing"), json_null.alias(f"{name}__null"),
                  wrong.alias(f"{name}__wrong")]
-    return staged.select("topic", "partition", "offset", "null_value", "is_object", *cols)
+    # One generated row per message keeps the checks above the single parse (see parse_reports).
+    return staged.select("topic", "partition", "offset", "null_value", "is_object",
+                         F.inline(F.array(F.struct(*cols))))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:

@@ -35,11 +35,14 @@ def with_previous(df: DataFrame, key: str, chunk: str, order: list, carry: list)
     Ordering is by ``order`` within the key; chunks must be monotone in that order.
     """
     w = Window.partitionBy(key, chunk).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_in_chunk = F.row_number().over(w) == 1
+    # The chunk's last row comes from the same window operator, so both branches
+    # below share one shuffle of the input (the second is a reused exchange).
     inner = df.select("*", first_in_chunk.alias("_first"),
-                      *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry])
-    ends = df.groupBy(key, chunk).agg(
-        F.max_by(F.struct(*carry), F.struct(*order)).alias("_last"))
+                      *[F.lag(c).over(w).alias(f"_lag_{c}") for c in carry],
+                      F.last(F.struct(*carry)).over(whole).alias("_chunk_last"))
+    ends = inner.where(F.col("_first")).select(key, chunk, F.col("_chunk_last").alias("_last"))
     wc = Window.partitionBy(key).orderBy(chunk)
     carried = ends.select(key, chunk, F.lag("_last").over(wc).alias("_carry"))
     joined = inner.join(carried, [key, chunk], "left")
@@ -126,10 +129,13 @@ def late_reports(reports: DataFrame, chunk: timedelta = DEFAULT_CHUNK) -> DataFr
         "topic", "partition", "offset", "arrival", "icao24", "timestamp",
         time_chunk(F.unix_seconds("arrival"), chunk).alias("_chunk"))
     order = ["arrival", "topic", "partition", "offset"]
-    w = Window.partitionBy("icao24", "_chunk").orderBy(*order) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    inner = rows.select("*", F.max("timestamp").over(w).alias("_inner"))
-    chunk_max = rows.groupBy("icao24", "_chunk").agg(F.max("timestamp").alias("_m"))
+    ordered = Window.partitionBy("icao24", "_chunk").orderBy(*order)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    inner = rows.select("*", F.max("timestamp").over(before).alias("_inner"),
+                        F.max("timestamp").over(whole).alias("_chunk_max"),
+                        (F.row_number().over(ordered) == 1).alias("_first"))
+    chunk_max = inner.where(F.col("_first")).select("icao24", "_chunk", F.col("_chunk_max").alias("_m"))
     wc = Window.partitionBy("icao24").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = chunk_max.select("icao24", "_chunk", F.max("_m").over(wc).alias("_carry"))
     joined = inner.join(carried, ["icao24", "_chunk"], "left")

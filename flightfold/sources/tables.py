@@ -19,8 +19,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan with fewer splits than cores one round-robin shuffle, so per-row work
+    (JSON parsing) uses every core. Large inputs already have enough splits and are
+    left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def read_messages(spark, tables_dir):
-    return read_table(spark, tables_dir, "messages")
+    """The message topic as landed; message values are parsed per row, so small scans are spread."""
+    return spread(read_table(spark, tables_dir, "messages"))
 
 
 def read_snapshots(spark, tables_dir):
