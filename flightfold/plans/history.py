@@ -210,3 +210,23 @@ def callsign_aircraft_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft ids grouped by connected components of shared callsigns."""
     from flightfold.operators.graph import callsign_aircraft_groups as groups
     return groups(read_history(spark, tables_dir))
+
+
+def position_clusters(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
+    """Traffic hot spots: k-means clusters of history positions."""
+    from flightfold.operators import models
+    return models.position_clusters(read_history(spark, tables_dir), k=k)
+
+
+def altitude_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Velocity z-score of each report within its altitude band."""
+    from flightfold.operators import models
+    return models.altitude_anomaly_scores(read_history(spark, tables_dir))
+
+
+def next_position_forecast(spark: SparkSession, tables_dir: str, as_of=None,
+                           horizon: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Each live aircraft's position ``horizon`` after its last report."""
+    from flightfold.operators import models
+    return models.next_position_forecast(read_history(spark, tables_dir), read_state(spark, tables_dir),
+                                         analysis_time(spark, as_of), horizon)
