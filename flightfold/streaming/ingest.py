@@ -113,6 +113,8 @@ class IngestJob:
 
     # -- reads ---------------------------------------------------------------
     def history(self) -> DataFrame:
+        if not self.store._exists(self.history_path):
+            return self.spark.createDataFrame([], STORED_HISTORY_SCHEMA)
         return self.spark.read.schema(STORED_HISTORY_SCHEMA).parquet(self.history_path)
 
     def state(self, as_of: datetime | None = None) -> DataFrame:
@@ -121,4 +123,7 @@ class IngestJob:
         return st.expire_active(current, as_of or self.clock(), self.ttl)
 
     def batch_counts(self) -> DataFrame:
-        return self.spark.read.schema(BATCH_LOG_SCHEMA).parquet(self.batches_path)
+        if not self.store._exists(self.batches_path):
+            return self.spark.createDataFrame([], BATCH_LOG_SCHEMA)
+        return self.spark.read.schema(BATCH_LOG_SCHEMA).parquet(self.batches_path) \
+            .select(*BATCH_LOG_SCHEMA.fieldNames())

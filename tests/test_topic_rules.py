@@ -13,6 +13,11 @@ from flightfold.plans import jobs, topic
 from tests import pyref
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
 def messages(tables):
     return pd.read_parquet(os.path.join(tables, "messages.parquet"))
