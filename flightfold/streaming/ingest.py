@@ -27,6 +27,7 @@ from flightfold.config import HISTORY_SCHEMA, STATE_SCHEMA, STATE_TTL
 from flightfold.operators import ingest
 from flightfold.operators import state as st
 from flightfold.sources.store import TableStore
+from flightfold.sources.tables import spread
 from flightfold.streaming.sinks import run_available
 
 HISTORY_COLUMNS = ["id", "topic", "partition", "offset", "icao24", "callsign", "lat", "lon",
@@ -77,7 +78,7 @@ class IngestJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        enriched = ingest.enriched_from_messages(batch, self.airlines).persist()
+        enriched = ingest.enriched_from_messages(spread(batch), self.airlines).persist()
         try:
             n_rows = enriched.count()
             history = enriched.select(
