@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from flightfold.config import HISTORY_SCHEMA, STATE_SCHEMA, STATE_TTL
 from flightfold.operators import ingest
+from flightfold.operators.messages import message_quarantine
 from flightfold.operators import state as st
 from flightfold.sources.store import TableStore
 from flightfold.sources.tables import spread
@@ -50,13 +51,15 @@ class IngestJob:
     """History and state maintenance for one topic, stored in a :class:`TableStore`."""
 
     def __init__(self, store: TableStore, clock: Callable[[], datetime] = wall_clock,
-                 ttl=STATE_TTL, order: str = "arrival", airlines: dict | None = None):
+                 ttl=STATE_TTL, order: str = "arrival", airlines: dict | None = None,
+                 quarantine: bool = False):
         self.store = store
         self.spark = store.spark
         self.clock = clock
         self.ttl = ttl
         self.order = order
         self.airlines = airlines
+        self.quarantine = quarantine
 
     @property
     def history_path(self) -> str:
@@ -66,6 +69,10 @@ class IngestJob:
     def batches_path(self) -> str:
         return f"{self.store.root}/ingest_batches"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.store.root}/quarantine"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.store.root}/_checkpoints/ingest"
@@ -96,6 +103,12 @@ class IngestJob:
             current = st.expire_active(merged, self.clock(), self.ttl)
             self.store.write("active_flights", current.coalesce(8), version=version)
 
+            if self.quarantine:
+                # Messages that cannot yield a well-typed report are set aside with
+                # their reason; the rest of the batch has been ingested above.
+                (message_quarantine(batch).write.mode("overwrite")
+                 .parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
+
             log = self.spark.createDataFrame([(batch_id, n_rows)], BATCH_LOG_SCHEMA)
             log.write.mode("overwrite").parquet(f"{self.batches_path}/batch={batch_id}")
         finally:

@@ -137,3 +137,13 @@ def test_stream_active_state_equals_batch(spark, tables, landed):
     expected = state.expire_active(state.upsert_active(empty, batch), as_of)
     got = streams.stream_active_state(spark, landed, max_per_trigger=1)
     assert rowset(got) == rowset(expected.select(*state.STATE_COLUMNS))
+
+
+def test_ingest_sets_aside_bad_messages(spark, tables, landed):
+    from flightfold.operators.messages import message_quarantine
+    as_of = analysis_time(spark)
+    job = IngestJob(TableStore(spark, run_dir(spark, "quarantine")), clock=lambda: as_of, quarantine=True)
+    job.run(topic_stream(spark, landed, 2))
+    got = spark.read.parquet(job.quarantine_path).select("topic", "partition", "offset", "reason")
+    expected = message_quarantine(read_messages(spark, tables))
+    assert rowset(got) == rowset(expected)
