@@ -18,10 +18,23 @@ from flightfold.functions.labels import speed_band
 from flightfold.functions.times import hour_start, utc_date
 
 
+def prune_days(df: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """On history stored by day, add the matching ``log_date`` range so that only
+    the partitions of those days are listed and read."""
+    if "log_date" not in df.columns:
+        return df
+    lo = start.astimezone(timezone.utc).date()
+    hi = end.astimezone(timezone.utc).date()
+    return df.where(F.col("log_date").between(F.lit(lo), F.lit(hi)))
+
+
 def time_range(df: DataFrame, column: str, start: datetime, end: datetime,
                shift: timedelta = timedelta(0)) -> DataFrame:
     """Keep ``start <= column - shift <= end``; the bounds move, not the column."""
-    return df.where(F.col(column).between(F.lit(start + shift), F.lit(end + shift)))
+    lo, hi = start + shift, end + shift
+    if column == "created_at":
+        df = prune_days(df, lo, hi)
+    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
 
 
 def select_values(df: DataFrame, column: str, values=None) -> DataFrame:
@@ -84,7 +97,8 @@ def daily_summary(history: DataFrame, day: date) -> DataFrame:
     An ungrouped aggregate always yields one row, so an empty day is not lost.
     """
     start, end = _day_bounds(day)
-    rows = history.where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
+    rows = prune_days(history, start, start)
+    rows = rows.where((F.col("created_at") >= F.lit(start)) & (F.col("created_at") < F.lit(end)))
     return rows.agg(
         F.count(F.lit(1)).alias("total_flights"),
         F.avg("altitude").alias("avg_altitude"),

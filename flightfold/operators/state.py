@@ -88,10 +88,8 @@ def upsert_active(state: DataFrame, batch: DataFrame, order: str = "arrival") ->
 
 def state_from_history(history: DataFrame, at: datetime, ttl=STATE_TTL) -> DataFrame:
     """The latest-position table as it stood at ``at``: history in [at - ttl, at], latest by time."""
-    window = history.where(
-        F.col("icao24").isNotNull()
-        & F.col("created_at").between(F.lit(at - ttl), F.lit(at))
-    )
+    from flightfold.operators.history import time_range
+    window = time_range(history.where(F.col("icao24").isNotNull()), "created_at", at - ttl, at)
     latest = latest_per_key(window, "icao24", ["created_at", "id"],
                             [c for c in SHARED_COLUMNS if c != "icao24"] + ["created_at"])
     return latest.select(*SHARED_COLUMNS, F.col("created_at").alias("updated_at"))
