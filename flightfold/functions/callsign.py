@@ -49,3 +49,19 @@ def airline_name(c, airlines: dict | None = None) -> Column:
     code = airline_code(callsign)
     name = F.coalesce(F.try_element_at(_dictionary(airlines or AIRLINES), code), code)
     return F.when(callsign.isNull() | (callsign == ""), F.lit(UNKNOWN_AIRLINE)).otherwise(name)
+
+
+def label_with_dictionary(df, dictionary, callsign: str = "callsign", out: str = "airline"):
+    """Airline labels from a dictionary DataFrame ``(code, name)`` with unique codes.
+
+    The dictionary is a reference list of airline codes, a few thousand rows at
+    most, so it is broadcast; the rule is the same as :func:`airline_name`.
+    """
+    code = airline_code(callsign)
+    keyed = df.withColumn("_code", code)
+    d = F.broadcast(dictionary.select(F.col("code").alias("_code"), F.col("name").alias("_name")))
+    joined = keyed.join(d, "_code", "left")
+    c = F.col(callsign)
+    label = F.when(c.isNull() | (c == ""), F.lit(UNKNOWN_AIRLINE)).otherwise(
+        F.coalesce(F.col("_name"), F.col("_code")))
+    return joined.withColumn(out, label).drop("_code", "_name")

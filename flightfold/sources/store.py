@@ -82,3 +82,29 @@ class TableStore:
 
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
+
+
+def create_tables(store: TableStore, reset: bool = False) -> list[str]:
+    """Create the empty tables of a deployment, or (with ``reset``) start them over.
+
+    A reset writes a new empty version; earlier versions stay until vacuumed.
+    Returns the names of the tables written.
+    """
+    from pyspark.sql import types as T
+
+    from flightfold.config import DAILY_STATS_SCHEMA, HISTORY_SCHEMA, HOURLY_STATS_SCHEMA, STATE_SCHEMA
+
+    history = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
+    layouts = {
+        "flight_logs": (history, ["log_date"]),
+        "active_flights": (STATE_SCHEMA, None),
+        "daily_stats": (DAILY_STATS_SCHEMA, None),
+        "hourly_flight_stats": (HOURLY_STATS_SCHEMA, None),
+    }
+    written = []
+    for name, (schema, parts) in layouts.items():
+        if store.exists(name) and not reset:
+            continue
+        store.write(name, store.spark.createDataFrame([], schema), partition_by=parts)
+        written.append(name)
+    return written

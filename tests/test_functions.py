@@ -117,3 +117,22 @@ def test_no_python_udf_in_ingest_plan(spark, tables):
     plan = ingest.enriched_from_messages(read_messages(spark, tables))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_dictionary_join_equals_map_lookup(spark):
+    from flightfold.functions.callsign import label_with_dictionary
+    calls = one_column(spark, ["kal123", "ZZZ9", None, "", " KAL1", "MG61"])
+    table = spark.createDataFrame(sorted(AIRLINES.items()), "code string, name string")
+    joined = {r.c: r.airline for r in label_with_dictionary(calls, table, "c").collect()}
+    mapped = {r[0]: r[1] for r in calls.select("c", airline_name("c")).collect()}
+    assert joined == mapped
+
+
+def test_create_tables(spark):
+    from flightfold.session import run_dir
+    from flightfold.sources.store import TableStore, create_tables
+    store = TableStore(spark, run_dir(spark, "create"))
+    assert len(create_tables(store)) == 4
+    assert create_tables(store) == []
+    assert len(create_tables(store, reset=True)) == 4
+    assert store.versions("daily_stats") == [0, 1]
