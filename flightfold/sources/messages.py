@@ -56,8 +56,11 @@ def topic_stream(spark: SparkSession, tables_dir: str, max_per_trigger: int | No
     path = f"{tables_dir.rstrip('/')}/messages.parquet"
     if _is_dir(spark, path):
         return read_message_stream(spark, path, max_per_trigger=max_per_trigger)
-    return read_message_stream(spark, tables_dir, max_per_trigger=max_per_trigger,
-                               file_glob="messages.parquet")
+    # A single landed file is one scan task; spread its rows so that parsing
+    # uses every core (a folder of files is already split by file).
+    stream = read_message_stream(spark, tables_dir, max_per_trigger=max_per_trigger,
+                                 file_glob="messages.parquet")
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def publish_messages(messages: DataFrame, target: str, topic: str = "flight-positions",
