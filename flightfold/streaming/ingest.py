@@ -60,6 +60,7 @@ class IngestJob:
         self.order = order
         self.airlines = airlines
         self.quarantine = quarantine
+        self._last_version = None
 
     @property
     def history_path(self) -> str:
@@ -81,6 +82,7 @@ class IngestJob:
         """Start from an existing latest-position table (as version -1)."""
         if self.store.current_version("active_flights") is None:
             self.store.write("active_flights", state.select(*STATE_SCHEMA.fieldNames()), version=0)
+            self._last_version = 0
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -93,15 +95,24 @@ class IngestJob:
                 *[c for c in HISTORY_SCHEMA.fieldNames() if c != "id"],
                 F.to_date("created_at").alias("log_date"),
                 F.lit(batch_id).cast("long").alias("batch_id"))
-            (history.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            # One file per report date and batch keeps the file count proportional to batches.
+            (history.repartition("log_date").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy("log_date", "batch_id").parquet(self.history_path))
 
-            # Versions are batch_id + 1 so the seeded table stays version 0.
+            # Versions are batch_id + 1 so the seeded table stays version 0. The
+            # last version written by this job is remembered, so the table folder
+            # is listed only on the first batch after a start.
             version = batch_id + 1
-            previous = self.store.read_or_empty("active_flights", STATE_SCHEMA, below=version)
+            if self._last_version is not None and self._last_version < version:
+                previous = self.spark.read.schema(STATE_SCHEMA).parquet(
+                    self.store.version_dir("active_flights", self._last_version))
+            else:
+                previous = self.store.read_or_empty("active_flights", STATE_SCHEMA, below=version)
             merged = st.upsert_active(previous, enriched, order=self.order)
             current = st.expire_active(merged, self.clock(), self.ttl)
             self.store.write("active_flights", current.coalesce(8), version=version)
+            self._last_version = version
 
             if self.quarantine:
                 # Messages that cannot yield a well-typed report are set aside with
