@@ -109,8 +109,9 @@ def run_daily_stats(store: TableStore, history: DataFrame, as_of) -> int:
     day = hist.previous_day(as_of)
     new = hist.daily_summary(history, day)
     merged = mt.upsert_daily_stats(stats, new, as_of)
-    # The new version is computed from the old one; cut the lineage before writing it.
-    spark.sparkContext.getCheckpointDir() or work_dir(spark)
+    # The new version is computed from the old one: cut the lineage (in the
+    # session's checkpoint folder) before overwriting anything.
+    work_dir(spark)
     return store.write("daily_stats", merged.checkpoint(eager=True).coalesce(1))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from flightfold.config import STATE_TTL
 from flightfold.operators import ingest
 from flightfold.operators import state as st
+from flightfold.plans.topic import ENRICHED_OUTPUT
 from flightfold.session import analysis_time, run_dir, use_utc
 from flightfold.sources.messages import topic_stream
 from flightfold.sources.store import TableStore
@@ -70,10 +71,10 @@ def batch_counts(spark: SparkSession, tables_dir: str, as_of=None,
 
 
 def stream_enriched(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Parse, fence and label the topic continuously; stateless, append mode, no watermark."""
     use_utc(spark)
     out = run_dir(spark, "stream-enriched")
     enriched = ingest.enriched_from_messages(topic_stream(spark, tables_dir, max_per_trigger))
-    from flightfold.plans.topic import ENRICHED_OUTPUT
     _file_sink(enriched.select(*ENRICHED_OUTPUT), out)
     return spark.read.parquet(f"{out}/data")
 
@@ -107,7 +108,8 @@ def stream_daily_stats(spark: SparkSession, tables_dir: str, max_per_trigger: in
                          (F.col("alt_sum") / F.col("alt_n")).alias("avg_altitude"))
 
 
-def stream_dedup_messages(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+def stream_dedup_messages(spark: SparkSession, tables_dir: str,
+                          max_per_trigger: int | None = None) -> DataFrame:
     out = run_dir(spark, "stream-dedup")
     _changelog_sink(agg.first_arrivals(topic_stream(spark, tables_dir, max_per_trigger)), out)
     schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
