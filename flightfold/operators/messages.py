@@ -58,8 +58,10 @@ def heavy_hitters(messages: DataFrame, share: float = 0.01) -> DataFrame:
     totals = dated.groupBy("day").agg(F.count(F.lit(1)).alias("_total"))
     counts = dated.where(F.col("key").isNotNull()).groupBy("day", "key").agg(
         F.count(F.lit(1)).alias("_n"))
+    # Compare in integer basis points, so a key at exactly the share is kept.
+    bp = int(round(share * 10000))
     return (counts.join(F.broadcast(totals), "day")
-            .where(F.col("_n") >= F.lit(share) * F.col("_total"))
+            .where(F.col("_n") * F.lit(10000) >= F.col("_total") * F.lit(bp))
             .select("day", "key", F.col("_n").cast("double").alias("n_est")))
 
 
