@@ -147,3 +147,14 @@ def test_ingest_sets_aside_bad_messages(spark, tables, landed):
     got = spark.read.parquet(job.quarantine_path).select("topic", "partition", "offset", "reason")
     expected = message_quarantine(read_messages(spark, tables))
     assert rowset(got) == rowset(expected)
+
+
+def test_debug_tap_decodes_like_python(spark, tables, landed):
+    msgs = pd.read_parquet(os.path.join(tables, "messages.parquet"))
+
+    def text(b):
+        return None if b is None else bytes(b).decode("utf-8", "replace")
+
+    expected = sorted(((text(k), text(v)) for k, v in zip(msgs.key, msgs.value)), key=str)
+    got = sorted((tuple(r) for r in streams.message_debug_tap(spark, landed, 2).collect()), key=str)
+    assert got == expected
