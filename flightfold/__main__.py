@@ -1,15 +1,19 @@
-"""Command line: run one query or job over a tables folder.
+"""Command line: run one query or job over a tables folder, or the live ingest.
 
     python -m flightfold list
     python -m flightfold <query> <tables_dir> [--as-of "YYYY-MM-DD HH:MM:SS"] [--out folder] [--show N]
+    python -m flightfold ingest <store> (--kafka SERVERS --topic NAME | --landed FOLDER) [--once]
 
 Without ``--out`` the first rows are printed; with it the result is written as Parquet.
+``ingest`` starts the streaming ingest into a table store and waits for it:
+until stopped, or until the available input is consumed with ``--once``.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from flightfold.config import AS_OF_OPTION
 from flightfold.plans import dashboard, history, jobs, snapshots, streams, topic
@@ -30,7 +34,37 @@ def catalog() -> dict:
     return found
 
 
+def ingest_main(argv) -> None:
+    from flightfold.sources.messages import read_message_stream
+    from flightfold.sources.store import TableStore
+    from flightfold.streaming.ingest import IngestJob
+
+    parser = argparse.ArgumentParser(prog="flightfold ingest")
+    parser.add_argument("store")
+    parser.add_argument("--kafka")
+    parser.add_argument("--topic")
+    parser.add_argument("--landed")
+    parser.add_argument("--max-per-trigger", type=int)
+    parser.add_argument("--once", action="store_true")
+    parser.add_argument("--quarantine", action="store_true")
+    parser.add_argument("--master")
+    args = parser.parse_args(argv)
+    spark = build_session(master=args.master)
+    if args.kafka:
+        stream = read_message_stream(spark, args.kafka, fmt="kafka", topic=args.topic,
+                                     max_per_trigger=args.max_per_trigger)
+    else:
+        stream = read_message_stream(spark, args.landed, max_per_trigger=args.max_per_trigger)
+    job = IngestJob(TableStore(spark, args.store), quarantine=args.quarantine)
+    query = job.start(stream, available_now=args.once)
+    query.awaitTermination()
+
+
 def main(argv=None) -> None:
+    argv = list(sys.argv[1:] if argv is None else argv)
+    if argv[:1] == ["ingest"]:
+        ingest_main(argv[1:])
+        return
     parser = argparse.ArgumentParser(prog="flightfold")
     parser.add_argument("query")
     parser.add_argument("tables_dir", nargs="?")
