@@ -83,7 +83,15 @@ def publish_messages(messages: DataFrame, target: str, topic: str = "flight-posi
         (keyed.select("key", "value").write.format("kafka")
          .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
         return
-    keyed.write.mode("overwrite").format(fmt).save(target)
+    # Envelope files carry what a broker would add: offsets that increase within
+    # each topic partition (in the order given by the extra columns) and the
+    # publish time.
+    order = extra or ["key"]
+    stamped = (keyed.repartition(n_partitions, "partition").sortWithinPartitions("partition", *order)
+               .withColumn("offset", F.monotonically_increasing_id())
+               .withColumn("timestamp", F.current_timestamp())
+               .withColumn("timestampType", F.lit(0)))
+    stamped.write.mode("overwrite").format(fmt).save(target)
 
 
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:

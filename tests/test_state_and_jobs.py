@@ -134,3 +134,18 @@ def test_callsign_cleaning_matches_python_strip(spark, data_root):
     folder = os.path.join(data_root, "odd")
     got = {r.raw_callsign: r.cleaned for r in snapshots.callsign_cleaning(spark, folder).collect()}
     assert got and all(v == k.strip() for k, v in got.items())
+
+
+def test_published_snapshots_feed_the_ingest(spark, tables):
+    from flightfold.operators import ingest
+    from flightfold.sources.messages import read_message_stream
+    from flightfold.streaming.ingest import IngestJob
+    out = run_dir(spark, "published")
+    snapshots.publish_snapshots(spark, tables, target=out)
+    published = spark.read.parquet(out)
+    assert published.select("partition", "offset").distinct().count() == published.count()
+    job = IngestJob(TableStore(spark, run_dir(spark, "from-snapshots")), clock=lambda: AS_OF)
+    job.run(read_message_stream(spark, out))
+    reports = ingest.geofence(ingest.snapshot_reports(
+        spark.read.parquet(os.path.join(tables, "snapshots.parquet"))))
+    assert job.history().count() == reports.count()
