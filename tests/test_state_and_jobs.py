@@ -149,3 +149,27 @@ def test_published_snapshots_feed_the_ingest(spark, tables):
     reports = ingest.geofence(ingest.snapshot_reports(
         spark.read.parquet(os.path.join(tables, "snapshots.parquet"))))
     assert job.history().count() == reports.count()
+
+
+def test_select_values_rules(spark):
+    df = spark.createDataFrame([("T'way Air",), ("Jin Air",), (None,), ("",)], "airline string")
+    assert hist.select_values(df, "airline", []).count() == 0
+    assert hist.select_values(df, "airline", None).count() == 3
+    assert [r[0] for r in hist.select_values(df, "airline", ["T'way Air"]).collect()] == ["T'way Air"]
+
+
+def test_hourly_top_airline_ties_to_lower_name(spark):
+    rows = [(i, "a", "K", 35.0, 127.0, 100.0, 1.0, name, ts(hours=-5, minutes=i))
+            for i, name in enumerate(["Jin Air", "Air Busan", "Jin Air", "Air Busan", None, None, None])]
+    out = hist.hourly_stats(history_rows(spark, rows)).collect()
+    assert [(r.total_flights, r.top_airline) for r in out] == [(7, "Air Busan")]
+
+
+def test_empty_batch_writes_nothing(spark):
+    from flightfold.streaming.ingest import IngestJob
+    from flightfold.config import MESSAGE_SCHEMA
+    store = TableStore(spark, run_dir(spark, "empty"))
+    job = IngestJob(store, clock=lambda: AS_OF)
+    job.process_batch(spark.createDataFrame([], MESSAGE_SCHEMA), 0)
+    assert job.batch_counts().count() == 0 and job.history().count() == 0
+    assert store.versions("active_flights") == []
