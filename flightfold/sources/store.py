@@ -83,6 +83,12 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def drop_version(self, name: str, version: int) -> None:
+        """Delete one version folder. Callers drop only versions they wrote themselves."""
+        fs, p = self._fs_path(self.version_dir(name, version))
+        if fs.exists(p) and not fs.delete(p, True):
+            raise OSError(f"could not delete {self.version_dir(name, version)}")
+
 
 def create_tables(store: TableStore, reset: bool = False) -> list[str]:
     """Create the empty tables of a deployment, or (with ``reset``) start them over.

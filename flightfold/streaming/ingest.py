@@ -61,6 +61,7 @@ class IngestJob:
         self.airlines = airlines
         self.quarantine = quarantine
         self._last_version = None
+        self._written: list[int] = []
 
     @property
     def history_path(self) -> str:
@@ -113,6 +114,7 @@ class IngestJob:
             current = st.expire_active(merged, self.clock(), self.ttl)
             self.store.write("active_flights", current.coalesce(8), version=version)
             self._last_version = version
+            self._forget_old_versions(version)
 
             if self.quarantine:
                 # Messages that cannot yield a well-typed report are set aside with
@@ -125,6 +127,15 @@ class IngestJob:
         finally:
             enriched.unpersist()
 
+    def _forget_old_versions(self, version: int, keep: int = 2) -> None:
+        """Delete state versions this job wrote earlier in this run, keeping the
+        newest ``keep`` so a replay of the next batch still finds its input."""
+        if version not in self._written:
+            self._written.append(version)
+        self._written.sort()
+        while len(self._written) > keep:
+            self.store.drop_version("active_flights", self._written.pop(0))
+
     def start(self, messages: DataFrame, available_now: bool = True):
         """Start the stream; with ``available_now`` it stops once the input is consumed."""
         writer = (messages.writeStream.foreachBatch(self.process_batch)
