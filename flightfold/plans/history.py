@@ -180,6 +180,14 @@ SELECT r.stat_time, count(*) AS total_flights, avg(r.velocity) AS avg_velocity,
 FROM r LEFT JOIN top ON r.stat_time = top.stat_time AND top.rn = 1
 GROUP BY r.stat_time
 """
+AIRCRAFT_PATHS_SQL = """
+SELECT icao24, count(*) AS n_points,
+       list(struct_pack(time := created_at, lat := lat, lon := lon) ORDER BY created_at, id) AS path
+FROM flight_logs
+WHERE icao24 IS NOT NULL
+  AND created_at BETWEEN TIMESTAMPTZ '2024-03-07 23:00:00+00' AND TIMESTAMPTZ '2024-03-08 00:00:00+00'
+GROUP BY icao24
+"""
 BOX_VISITS_SQL = """
 WITH r AS (SELECT icao24, created_at,
                   lag(created_at) OVER (PARTITION BY icao24 ORDER BY created_at) AS prev

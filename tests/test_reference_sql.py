@@ -37,6 +37,10 @@ CASES = [
     (topic.expire_active, topic.EXPIRE_ACTIVE_SQL),
     (snapshots.snapshot_counts, snapshots.SNAPSHOT_COUNTS_SQL),
     (snapshots.flatten_snapshots, snapshots.FLATTEN_SNAPSHOTS_SQL),
+    (snapshots.callsign_cleaning, snapshots.CALLSIGN_CLEANING_SQL),
+    (snapshots.snapshot_reports, snapshots.SNAPSHOT_REPORTS_SQL),
+    (snapshots.snapshot_box_counts, snapshots.SNAPSHOT_BOX_COUNTS_SQL),
+    (history.aircraft_paths, history.AIRCRAFT_PATHS_SQL),
 ]
 
 
