@@ -141,3 +141,26 @@ def message_quarantine(spark: SparkSession, tables_dir: str, target: str | None
     out = target or run_dir(spark, "quarantine")
     msg.message_quarantine(read_messages(spark, tables_dir)).write.mode("overwrite").parquet(out)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(out)
+
+
+# Reference SQL (DuckDB) for the jobs' resulting tables at the default analysis time.
+PARTITION_HISTORY_BY_DAY_SQL = """
+SELECT *, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS log_date FROM flight_logs
+"""
+LOG_CLEANUP_JOB_SQL = """
+SELECT * FROM flight_logs
+WHERE created_at IS NULL OR created_at >= TIMESTAMPTZ '2024-03-05 00:00:00+00'
+"""
+DAILY_STATS_JOB_SQL = """
+WITH day AS (
+  SELECT DATE '2024-03-07' AS summary_date, count(*) AS total_flights, avg(altitude) AS avg_altitude
+  FROM flight_logs
+  WHERE created_at >= TIMESTAMPTZ '2024-03-07 00:00:00+00' AND created_at < TIMESTAMPTZ '2024-03-08 00:00:00+00')
+SELECT summary_date, total_flights, avg_altitude, created_at FROM daily_stats
+WHERE summary_date <> DATE '2024-03-07'
+UNION ALL
+SELECT day.summary_date, day.total_flights, day.avg_altitude,
+       coalesce((SELECT created_at FROM daily_stats WHERE summary_date = DATE '2024-03-07'),
+                TIMESTAMPTZ '2024-03-08 00:00:00+00')
+FROM day
+"""

@@ -103,3 +103,10 @@ EXPIRE_ACTIVE_SQL = """
 SELECT * FROM active_flights
 WHERE updated_at IS NULL OR updated_at >= TIMESTAMPTZ '2024-03-07 22:00:00+00'
 """
+HEAVY_HITTER_AIRCRAFT_SQL = """
+WITH m AS (SELECT CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day, decode(key) AS key FROM messages),
+     totals AS (SELECT day, count(*) AS total FROM m GROUP BY day),
+     counts AS (SELECT day, key, count(*) AS n FROM m WHERE key IS NOT NULL GROUP BY day, key)
+SELECT counts.day, counts.key, CAST(counts.n AS DOUBLE) AS n_est
+FROM counts JOIN totals USING (day) WHERE counts.n * 100 >= totals.total
+"""

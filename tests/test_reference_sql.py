@@ -41,6 +41,10 @@ CASES = [
     (snapshots.snapshot_reports, snapshots.SNAPSHOT_REPORTS_SQL),
     (snapshots.snapshot_box_counts, snapshots.SNAPSHOT_BOX_COUNTS_SQL),
     (history.aircraft_paths, history.AIRCRAFT_PATHS_SQL),
+    (topic.heavy_hitter_aircraft, topic.HEAVY_HITTER_AIRCRAFT_SQL),
+    (jobs.partition_history_by_day, jobs.PARTITION_HISTORY_BY_DAY_SQL),
+    (jobs.log_cleanup_job, jobs.LOG_CLEANUP_JOB_SQL),
+    (jobs.daily_stats_job, jobs.DAILY_STATS_JOB_SQL),
 ]
 
 
