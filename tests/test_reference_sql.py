@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from flightfold.plans import dashboard, history, jobs, snapshots, topic
+from flightfold.plans import dashboard, history, jobs, snapshots, streams, topic, topic_sql
 from tests.sqlcompare import assert_same, duck
 
 CASES = [
@@ -45,6 +45,24 @@ CASES = [
     (jobs.partition_history_by_day, jobs.PARTITION_HISTORY_BY_DAY_SQL),
     (jobs.log_cleanup_job, jobs.LOG_CLEANUP_JOB_SQL),
     (jobs.daily_stats_job, jobs.DAILY_STATS_JOB_SQL),
+    (topic.parse_reports, topic_sql.PARSE_REPORTS_SQL),
+    (topic.geofence, topic_sql.GEOFENCE_SQL),
+    (topic.enriched_reports, topic_sql.ENRICHED_REPORTS_SQL),
+    (topic.airline_labels, topic_sql.AIRLINE_LABELS_SQL),
+    (topic.unknown_airline_codes, topic_sql.UNKNOWN_AIRLINE_CODES_SQL),
+    (topic.reports_by_country, topic_sql.REPORTS_BY_COUNTRY_SQL),
+    (topic.conflicting_positions, topic_sql.CONFLICTING_POSITIONS_SQL),
+    (topic.ingest_delay_by_hour, topic_sql.INGEST_DELAY_BY_HOUR_SQL),
+    (topic.late_reports, topic_sql.LATE_REPORTS_SQL),
+    (topic.entry_exit_events, topic_sql.ENTRY_EXIT_EVENTS_SQL),
+    (topic.upsert_active, topic_sql.UPSERT_ACTIVE_SQL),
+    (streams.ingest_active_stream, topic_sql.INGEST_ACTIVE_STREAM_SQL),
+    (streams.stream_active_state, topic_sql.STREAM_ACTIVE_STATE_SQL),
+    (streams.stream_enriched, topic_sql.STREAM_ENRICHED_SQL),
+    (streams.stream_log_volume, topic_sql.STREAM_LOG_VOLUME_SQL),
+    (streams.stream_daily_stats, topic_sql.STREAM_DAILY_STATS_SQL),
+    (streams.stream_dedup_messages, topic_sql.STREAM_DEDUP_MESSAGES_SQL),
+    (streams.stream_box_entries, topic_sql.STREAM_BOX_ENTRIES_SQL),
 ]
 
 
