@@ -130,3 +130,37 @@ FROM (SELECT *, row_number() OVER (PARTITION BY key, value ORDER BY timestamp, t
                 AS rn FROM messages)
 WHERE rn = 1
 """
+
+_ALLOWED = {"timestamp": "('BIGINT', 'UBIGINT')", "icao24": "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')",
+            "callsign": "('VARCHAR')", "country": "('VARCHAR')", "longitude": _NUMBER,
+            "latitude": _NUMBER, "altitude": _NUMBER, "velocity": _NUMBER}
+
+
+def _wrong(name: str) -> str:
+    t = f"json_type(txt, '$.{name}')"
+    return f"({t} IS NOT NULL AND {t} <> 'NULL' AND {t} NOT IN {_ALLOWED[name]})"
+
+
+_CHECKED = """
+SELECT topic, partition, "offset", null_value, txt IS NOT NULL AS is_object, txt
+FROM (SELECT topic, partition, "offset", value IS NULL AS null_value,
+             CASE WHEN raw IS NOT NULL AND json_valid(raw) AND json_type(raw) = 'OBJECT' THEN raw END AS txt
+      FROM (SELECT *, try(decode(value)) AS raw FROM messages))
+"""
+MESSAGE_QUARANTINE_SQL = f"""
+SELECT topic, partition, "offset",
+       CASE WHEN null_value THEN 'null_value'
+            WHEN NOT is_object THEN 'not_json_object'
+            WHEN coalesce(json_type(txt, '$.icao24'), 'NULL') = 'NULL' THEN 'missing_icao24'
+            WHEN {" OR ".join(_wrong(n) for n, _ in _FIELDS)} THEN 'wrong_type' END AS reason
+FROM ({_CHECKED})
+WHERE null_value OR NOT is_object OR coalesce(json_type(txt, '$.icao24'), 'NULL') = 'NULL'
+   OR {" OR ".join(_wrong(n) for n, _ in _FIELDS)}
+"""
+PARSE_ERROR_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{n}' AS field,
+       count(*) FILTER (WHERE json_type(txt, '$.{n}') IS NULL) AS n_missing,
+       count(*) FILTER (WHERE json_type(txt, '$.{n}') = 'NULL') AS n_null,
+       count(*) FILTER (WHERE {_wrong(n)}) AS n_wrong_type
+FROM ({_CHECKED}) WHERE is_object"""
+    for n, _ in _FIELDS)

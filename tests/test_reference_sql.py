@@ -63,6 +63,8 @@ CASES = [
     (streams.stream_daily_stats, topic_sql.STREAM_DAILY_STATS_SQL),
     (streams.stream_dedup_messages, topic_sql.STREAM_DEDUP_MESSAGES_SQL),
     (streams.stream_box_entries, topic_sql.STREAM_BOX_ENTRIES_SQL),
+    (jobs.message_quarantine, topic_sql.MESSAGE_QUARANTINE_SQL),
+    (topic.parse_error_counts, topic_sql.PARSE_ERROR_COUNTS_SQL),
 ]
 
 
