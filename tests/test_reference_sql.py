@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from flightfold.operators import models
 from flightfold.plans import dashboard, history, jobs, snapshots, streams, topic, topic_sql
 from tests.sqlcompare import assert_same, duck
 
@@ -65,6 +66,7 @@ CASES = [
     (streams.stream_box_entries, topic_sql.STREAM_BOX_ENTRIES_SQL),
     (jobs.message_quarantine, topic_sql.MESSAGE_QUARANTINE_SQL),
     (topic.parse_error_counts, topic_sql.PARSE_ERROR_COUNTS_SQL),
+    (history.altitude_anomaly_scores, models.ALTITUDE_ANOMALY_SCORES_SQL),
 ]
 
 
