@@ -11,12 +11,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one table of a folder of ``<name>.parquet`` tables."""
-    reader = spark.read
-    if name in TABLE_SCHEMAS:
-        reader = reader.schema(TABLE_SCHEMAS[name])
-    return reader.parquet(table_path(tables_dir, name))
+    """Read one table of a tables folder.
+
+    The table is ``<name>.parquet`` (a file or a folder), or, in a table store
+    written by the jobs and the streaming ingest, ``<name>/`` with either whole
+    versions (the newest finished one is read) or date partitions.
+    """
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    path = table_path(tables_dir, name)
+    if _exists(spark, path):
+        return reader.parquet(path)
+    from flightfold.sources.store import TableStore
+    store = TableStore(spark, tables_dir)
+    if store.versions(name):
+        return store.read(name, schema)
+    return reader.parquet(store.table_dir(name))
 
 
 def spread(df: DataFrame) -> DataFrame:

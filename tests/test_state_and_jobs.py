@@ -173,3 +173,20 @@ def test_empty_batch_writes_nothing(spark):
     job.process_batch(spark.createDataFrame([], MESSAGE_SCHEMA), 0)
     assert job.batch_counts().count() == 0 and job.history().count() == 0
     assert store.versions("active_flights") == []
+
+
+def test_dashboards_read_the_ingest_store(spark, tables):
+    from flightfold.plans import dashboard, streams
+    from flightfold.session import analysis_time
+    job = streams.run_ingest(spark, tables)
+    store_dir = job.store.root
+    as_of = analysis_time(spark)
+    expected_live = dashboard.live_positions(job.state(as_of), as_of)
+    assert sorted(map(tuple, dashboard.live_by_speed(spark, store_dir).drop("speed_band").collect())) == \
+        sorted(map(tuple, expected_live.collect()))
+    points = dashboard.trajectory(spark, store_dir)
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert "log_date" in plan and "PartitionFilters: [isnotnull(log_date" in plan
+    assert points.count() == job.history().where(
+        "created_at BETWEEN '2024-03-07 23:00:00' AND '2024-03-08 00:00:00' "
+        "AND airline IS NOT NULL AND callsign IS NOT NULL").count()
