@@ -14,6 +14,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
+from datetime import timedelta
 
 from flightfold.config import AS_OF_OPTION
 from flightfold.plans import dashboard, history, jobs, snapshots, streams, topic
@@ -47,6 +48,8 @@ def ingest_main(argv) -> None:
     parser.add_argument("--max-per-trigger", type=int)
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--quarantine", action="store_true")
+    parser.add_argument("--retention-days", type=float,
+                        help="drop history older than this, once per day, inside the stream")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
@@ -55,7 +58,8 @@ def ingest_main(argv) -> None:
                                      max_per_trigger=args.max_per_trigger)
     else:
         stream = read_message_stream(spark, args.landed, max_per_trigger=args.max_per_trigger)
-    job = IngestJob(TableStore(spark, args.store), quarantine=args.quarantine)
+    retention = timedelta(days=args.retention_days) if args.retention_days else None
+    job = IngestJob(TableStore(spark, args.store), quarantine=args.quarantine, retention=retention)
     query = job.start(stream, available_now=args.once)
     query.awaitTermination()
 

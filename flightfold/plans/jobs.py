@@ -55,7 +55,9 @@ class CleanupResult:
     n_removed: int
 
 
-def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION) -> CleanupResult:
+def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION,
+                    schema: T.StructType = PARTITIONED_HISTORY_SCHEMA,
+                    partition_by: tuple = ("log_date",)) -> CleanupResult:
     """Rewrite stored history without rows older than ``as_of - keep``; report how many went.
 
     Only partitions on or after the cutoff date (and the no-date partition) are
@@ -63,7 +65,7 @@ def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION) -> Cleanup
     scans and left out of it.
     """
     spark = store.spark
-    current = store.read("flight_logs", PARTITIONED_HISTORY_SCHEMA)
+    current = store.read("flight_logs", schema)
     if current is None:
         raise FileNotFoundError(f"no history table in {store.root}")
     cutoff = mt.retention_cutoff(as_of, keep)
@@ -72,7 +74,7 @@ def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION) -> Cleanup
                  .where(F.col("created_at") < F.lit(cutoff)).count())
     kept = current.where(F.col("log_date").isNull() | (F.col("log_date") >= cutoff_day))
     kept = mt.retain_history(kept, as_of, keep)
-    version = store.write("flight_logs", kept.repartition("log_date"), partition_by=["log_date"])
+    version = store.write("flight_logs", kept.repartition(*partition_by), partition_by=list(partition_by))
     return CleanupResult(version, n_removed)
 
 

@@ -83,6 +83,13 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_version(name) is not None
 
+    def mark_finished(self, name: str, version: int) -> None:
+        """Mark a version readable after writes that leave no ``_SUCCESS`` of their own
+        (dynamic partition overwrites appending into it)."""
+        fs, p = self._fs_path(f"{self.version_dir(name, version)}/_SUCCESS")
+        if not fs.exists(p):
+            fs.create(p, True).close()
+
     def drop_version(self, name: str, version: int) -> None:
         """Delete one version folder. Callers drop only versions they wrote themselves."""
         fs, p = self._fs_path(self.version_dir(name, version))

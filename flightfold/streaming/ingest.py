@@ -8,7 +8,13 @@ Per non-empty micro-batch (``foreachBatch``):
 3. reduce it to one report per aircraft (a partial aggregate, safe for hot
    keys), merge it into the state version below this batch id, expire, and
    write the result as state version ``batch_id``;
-4. record the batch's row count.
+4. record the batch's row count;
+5. when retention is on and the clock's date has changed since the last run,
+   rewrite history without rows older than the retention window. Running it
+   inside the stream serialises it with the appends, so no row is lost.
+
+History is a versioned table (``flight_logs/v=<n>``): appends go into the
+newest version, and retention writes the next one.
 
 The checkpoint makes a restart resume after the last committed batch; the
 batch-id-addressed writes make a re-run of an uncommitted batch idempotent.
@@ -41,6 +47,9 @@ STORED_HISTORY_SCHEMA = T.StructType(
     + [T.StructField("log_date", T.DateType()), T.StructField("batch_id", T.LongType())])
 BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                  T.StructField("n_rows", T.LongType())])
+RETENTION_LOG_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
+                                     T.StructField("version", T.LongType()),
+                                     T.StructField("n_removed", T.LongType())])
 
 
 def wall_clock() -> datetime:
@@ -52,7 +61,7 @@ class IngestJob:
 
     def __init__(self, store: TableStore, clock: Callable[[], datetime] = wall_clock,
                  ttl=STATE_TTL, order: str = "arrival", airlines: dict | None = None,
-                 quarantine: bool = False):
+                 quarantine: bool = False, retention=None):
         self.store = store
         self.spark = store.spark
         self.clock = clock
@@ -62,10 +71,20 @@ class IngestJob:
         self.quarantine = quarantine
         self._last_version = None
         self._written: list[int] = []
+        self.retention = retention
+        self._history_version = None
+        self._retained_on = None
 
     @property
     def history_path(self) -> str:
-        return f"{self.store.root}/flight_logs"
+        if self._history_version is None:
+            current = self.store.current_version("flight_logs")
+            self._history_version = 0 if current is None else current
+        return self.store.version_dir("flight_logs", self._history_version)
+
+    @property
+    def retention_log_path(self) -> str:
+        return f"{self.store.root}/history_retention"
 
     @property
     def batches_path(self) -> str:
@@ -100,6 +119,7 @@ class IngestJob:
             (history.repartition("log_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("log_date", "batch_id").parquet(self.history_path))
+            self.store.mark_finished("flight_logs", self._history_version)
 
             # Versions are batch_id + 1 so the seeded table stays version 0. The
             # last version written by this job is remembered, so the table folder
@@ -124,9 +144,32 @@ class IngestJob:
 
             log = self.spark.createDataFrame([(batch_id, n_rows)], BATCH_LOG_SCHEMA)
             log.write.mode("overwrite").parquet(f"{self.batches_path}/batch={batch_id}")
+
+            if self.retention is not None:
+                self._retain_if_due()
         finally:
             enriched.unpersist()
 
+    def _retain_if_due(self) -> None:
+        """Run history retention once per UTC day of the clock."""
+        from flightfold.plans.jobs import cleanup_history
+
+        now = self.clock()
+        today = now.astimezone(timezone.utc).date()
+        if self._retained_on is None and self.store._exists(self.retention_log_path):
+            done = self.spark.read.schema(RETENTION_LOG_SCHEMA).parquet(self.retention_log_path)
+            last = done.agg(F.max("day")).first()[0]
+            self._retained_on = last
+        if self._retained_on == today:
+            return
+        result = cleanup_history(self.store, now, self.retention, schema=STORED_HISTORY_SCHEMA,
+                                 partition_by=("log_date", "batch_id"))
+        self._history_version = result.version
+        record = self.spark.createDataFrame([(today, result.version, result.n_removed)],
+                                            RETENTION_LOG_SCHEMA)
+        record.write.mode("overwrite").parquet(f"{self.retention_log_path}/run={today.isoformat()}")
+        self._retained_on = today
+
     def _forget_old_versions(self, version: int, keep: int = 2) -> None:
         """Delete state versions this job wrote earlier in this run, keeping the
         newest ``keep`` so a replay of the next batch still finds its input."""
@@ -149,9 +192,7 @@ class IngestJob:
 
     # -- reads ---------------------------------------------------------------
     def history(self) -> DataFrame:
-        if not self.store._exists(self.history_path):
-            return self.spark.createDataFrame([], STORED_HISTORY_SCHEMA)
-        return self.spark.read.schema(STORED_HISTORY_SCHEMA).parquet(self.history_path)
+        return self.store.read_or_empty("flight_logs", STORED_HISTORY_SCHEMA)
 
     def state(self, as_of: datetime | None = None) -> DataFrame:
         """The latest-position table, with expiry applied on read."""

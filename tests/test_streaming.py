@@ -158,3 +158,16 @@ def test_debug_tap_decodes_like_python(spark, tables, landed):
     expected = sorted(((text(k), text(v)) for k, v in zip(msgs.key, msgs.value)), key=str)
     got = sorted((tuple(r) for r in streams.message_debug_tap(spark, landed, 2).collect()), key=str)
     assert got == expected
+
+
+def test_ingest_runs_retention_in_the_stream(spark, tables, landed):
+    from datetime import timedelta
+    as_of = analysis_time(spark)
+    job = IngestJob(TableStore(spark, run_dir(spark, "retention")), clock=lambda: as_of,
+                    retention=timedelta(days=3))
+    # One micro-batch: retention runs after it, once for the day of the clock.
+    job.run(topic_stream(spark, landed, N_FILES))
+    batch = ingest.enriched_from_messages(read_messages(spark, tables))
+    kept = batch.where(F.col("created_at").isNull() | (F.col("created_at") >= F.lit(as_of - timedelta(days=3))))
+    assert keys(job.history()) == keys(kept)
+    assert spark.read.parquet(job.retention_log_path).count() == 1
