@@ -18,8 +18,8 @@ from flightfold.operators import history as hist
 from flightfold.operators import maintenance as mt
 from flightfold.operators import messages as msg
 from flightfold.session import analysis_time, run_dir, use_utc, work_dir
-from flightfold.sources.store import TableStore
-from flightfold.sources.tables import read_daily_stats, read_history, read_messages
+from flightfold.sources.store import TableStore, create_tables
+from flightfold.sources.tables import read_daily_stats, read_history, read_messages, table_exists
 
 PARTITIONED_HISTORY_SCHEMA = T.StructType(
     HISTORY_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
@@ -79,11 +79,14 @@ def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION,
 
 
 def seed_store(spark: SparkSession, tables_dir: str, store: TableStore, *names: str) -> None:
-    """Copy tables into an empty store as their first version."""
+    """Give a store the tables it lacks: copied from ``tables_dir`` when that holds
+    them (the same folder as the store is fine), otherwise created empty."""
     for name in names:
         if store.exists(name):
             continue
-        if name == "flight_logs":
+        if tables_dir.rstrip("/") == store.root or not table_exists(spark, tables_dir, name):
+            create_tables(store, names=[name])
+        elif name == "flight_logs":
             store.write(name, mt.with_log_date(read_history(spark, tables_dir)).repartition("log_date"),
                         partition_by=["log_date"])
         elif name == "daily_stats":

@@ -97,7 +97,7 @@ class TableStore:
             raise OSError(f"could not delete {self.version_dir(name, version)}")
 
 
-def create_tables(store: TableStore, reset: bool = False) -> list[str]:
+def create_tables(store: TableStore, reset: bool = False, names: list | None = None) -> list[str]:
     """Create the empty tables of a deployment, or (with ``reset``) start them over.
 
     A reset writes a new empty version; earlier versions stay until vacuumed.
@@ -116,6 +116,8 @@ def create_tables(store: TableStore, reset: bool = False) -> list[str]:
     }
     written = []
     for name, (schema, parts) in layouts.items():
+        if names is not None and name not in names:
+            continue
         if store.exists(name) and not reset:
             continue
         store.write(name, store.spark.createDataFrame([], schema), partition_by=parts)

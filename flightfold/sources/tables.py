@@ -17,6 +17,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    return _exists(spark, table_path(tables_dir, name)) or _exists(spark, f"{tables_dir.rstrip('/')}/{name}")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of a tables folder.
 

@@ -190,3 +190,14 @@ def test_dashboards_read_the_ingest_store(spark, tables):
     assert points.count() == job.history().where(
         "created_at BETWEEN '2024-03-07 23:00:00' AND '2024-03-08 00:00:00' "
         "AND airline IS NOT NULL AND callsign IS NOT NULL").count()
+
+
+def test_jobs_on_a_store_of_their_own(spark, tables):
+    from flightfold.plans import streams
+    job = streams.run_ingest(spark, tables)
+    root = job.store.root
+    stats = jobs.daily_stats_job(spark, root, store=job.store).collect()
+    assert [r.summary_date for r in stats] == [date(2024, 3, 7)]
+    expected = hist.daily_summary(job.history(), date(2024, 3, 7)).first()
+    assert stats[0].total_flights == expected.total_flights
+    assert jobs.daily_stats_job(spark, root, store=job.store).count() == 1
