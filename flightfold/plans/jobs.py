@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,8 +57,8 @@ class CleanupResult:
 
 
 def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION,
-                    schema: T.StructType = PARTITIONED_HISTORY_SCHEMA,
-                    partition_by: tuple = ("log_date",)) -> CleanupResult:
+                    schema: T.StructType | None = None,
+                    partition_by: tuple | None = None) -> CleanupResult:
     """Rewrite stored history without rows older than ``as_of - keep``; report how many went.
 
     Only partitions on or after the cutoff date (and the no-date partition) are
@@ -65,9 +66,21 @@ def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION,
     scans and left out of it.
     """
     spark = store.spark
-    current = store.read("flight_logs", schema)
-    if current is None:
+    version = store.current_version("flight_logs")
+    if version is None:
         raise FileNotFoundError(f"no history table in {store.root}")
+    # Keep every stored column and the stored partitioning (the streaming ingest
+    # adds message identity columns and a batch_id partition level).
+    path = store.version_dir("flight_logs", version)
+    if schema is None:
+        try:
+            current = spark.read.parquet(path)
+        except AnalysisException:  # a version with no data files yet: the plain layout
+            current = spark.read.schema(PARTITIONED_HISTORY_SCHEMA).parquet(path)
+    else:
+        current = spark.read.schema(schema).parquet(path)
+    if partition_by is None:
+        partition_by = ("log_date", "batch_id") if "batch_id" in current.columns else ("log_date",)
     cutoff = mt.retention_cutoff(as_of, keep)
     cutoff_day = F.lit(cutoff.date())
     n_removed = (current.where(F.col("log_date") <= cutoff_day)

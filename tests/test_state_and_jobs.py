@@ -201,3 +201,11 @@ def test_jobs_on_a_store_of_their_own(spark, tables):
     expected = hist.daily_summary(job.history(), date(2024, 3, 7)).first()
     assert stats[0].total_flights == expected.total_flights
     assert jobs.daily_stats_job(spark, root, store=job.store).count() == 1
+
+
+def test_cleanup_of_an_empty_history(spark):
+    from flightfold.sources.store import create_tables
+    store = TableStore(spark, run_dir(spark, "empty-history"))
+    create_tables(store)
+    result = jobs.cleanup_history(store, AS_OF)
+    assert result.n_removed == 0 and store.read("flight_logs", jobs.PARTITIONED_HISTORY_SCHEMA).count() == 0
