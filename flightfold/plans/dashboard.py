@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightfold.config import LIVE_WINDOW, LOCAL_TIME_SHIFT
+from flightfold.config import LIVE_WINDOW, LOCAL_TIME_SHIFT, STATE_TTL
 from flightfold.functions.labels import carrier_class, speed_band
 from flightfold.operators import history as ops
 from flightfold.session import analysis_time, use_utc
@@ -59,6 +59,26 @@ def live_airline_counts(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
         .agg(F.count(F.lit(1)).alias("n_aircraft"))
 
 
+def live_speed_band_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Legend counts for the speed-coloured live map: live aircraft per speed band."""
+    return live_by_speed(spark, tables_dir, as_of).groupBy("speed_band") \
+        .agg(F.count(F.lit(1)).alias("n_aircraft"))
+
+
+def overdue_state_rows(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Rows of the latest-position table that expiry should already have removed.
+
+    Expiry only runs after a non-empty micro-batch, so a quiet topic leaves stale
+    rows behind; this lists them with how far past the two-hour limit they are.
+    """
+    use_utc(spark)
+    when = analysis_time(spark, as_of)
+    state = read_state(spark, tables_dir)
+    stale = state.where(F.col("updated_at") < F.lit(when - STATE_TTL))
+    overdue = F.unix_seconds(F.lit(when - STATE_TTL)) - F.unix_seconds("updated_at")
+    return stale.select("icao24", "callsign", "airline", "updated_at", overdue.alias("overdue_s"))
+
+
 def daily_total_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_series(read_daily_stats(spark, tables_dir), "total_flights")
 
@@ -125,3 +145,11 @@ DISTINCT_CALLSIGNS_SQL = """
 SELECT DISTINCT callsign FROM flight_logs WHERE airline IS NOT NULL
 ORDER BY callsign ASC NULLS LAST
 """
+LIVE_SPEED_BAND_COUNTS_SQL = f"""
+SELECT speed_band, count(*) AS n_aircraft FROM ({LIVE_BY_SPEED_SQL}) GROUP BY speed_band
+"""
+OVERDUE_STATE_ROWS_SQL = """
+SELECT icao24, callsign, airline, updated_at,
+       CAST(epoch(TIMESTAMPTZ '2024-03-07 22:00:00+00') - epoch(updated_at) AS BIGINT) AS overdue_s
+FROM active_flights WHERE updated_at < TIMESTAMPTZ '2024-03-07 22:00:00+00'
+"""

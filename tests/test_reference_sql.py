@@ -19,6 +19,8 @@ CASES = [
     (dashboard.log_volume, dashboard.LOG_VOLUME_SQL),
     (dashboard.distinct_airlines, dashboard.DISTINCT_AIRLINES_SQL),
     (dashboard.distinct_callsigns, dashboard.DISTINCT_CALLSIGNS_SQL),
+    (dashboard.live_speed_band_counts, dashboard.LIVE_SPEED_BAND_COUNTS_SQL),
+    (dashboard.overdue_state_rows, dashboard.OVERDUE_STATE_ROWS_SQL),
     (history.latest_by_arrival, history.LATEST_BY_ARRIVAL_SQL),
     (history.latest_by_event_time, history.LATEST_BY_EVENT_TIME_SQL),
     (history.state_as_of, history.STATE_AS_OF_SQL),
