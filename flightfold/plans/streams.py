@@ -16,7 +16,7 @@ from flightfold.config import STATE_TTL
 from flightfold.operators import ingest
 from flightfold.operators import state as st
 from flightfold.plans.topic import ENRICHED_OUTPUT
-from flightfold.session import analysis_time, run_dir, use_utc
+from flightfold.session import analysis_time, run_dir, shuffle_partitions, use_utc
 from flightfold.sources.messages import topic_stream
 from flightfold.sources.store import TableStore
 from flightfold.sources.tables import read_state
@@ -26,17 +26,25 @@ from flightfold.streaming.ingest import HISTORY_COLUMNS, IngestJob
 from flightfold.streaming.sinks import changelog_writer, read_changelog, run_available
 
 
-def _file_sink(stream: DataFrame, out: str, mode: str = "append") -> None:
-    query = (stream.writeStream.format("parquet").outputMode(mode)
-             .option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start(f"{out}/data"))
+def _small_state(spark: SparkSession) -> int:
+    """State partitions for state bounded by aircraft, hours or days, not by messages."""
+    return spark.sparkContext.defaultParallelism
+
+
+def _file_sink(stream: DataFrame, out: str, mode: str = "append", state_partitions: int | None = None) -> None:
+    with shuffle_partitions(stream.sparkSession, state_partitions):
+        query = (stream.writeStream.format("parquet").outputMode(mode)
+                 .option("checkpointLocation", f"{out}/_checkpoint")
+                 .trigger(availableNow=True).start(f"{out}/data"))
     run_available(query)
 
 
-def _changelog_sink(stream: DataFrame, out: str) -> None:
-    query = (stream.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{out}/changes"))
-             .option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
+def _changelog_sink(stream: DataFrame, out: str, state_partitions: int | None = None) -> None:
+    with shuffle_partitions(stream.sparkSession, state_partitions):
+        query = (stream.writeStream.outputMode("update")
+                 .foreachBatch(changelog_writer(f"{out}/changes"))
+                 .option("checkpointLocation", f"{out}/_checkpoint")
+                 .trigger(availableNow=True).start())
     run_available(query)
 
 
@@ -89,7 +97,8 @@ def message_debug_tap(spark: SparkSession, tables_dir: str, max_per_trigger: int
 def stream_log_volume(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "stream-log-volume")
-    _changelog_sink(agg.running_log_volume(topic_stream(spark, tables_dir, max_per_trigger)), out)
+    _changelog_sink(agg.running_log_volume(topic_stream(spark, tables_dir, max_per_trigger)), out,
+                    _small_state(spark))
     schema = T.StructType([T.StructField("bucket", T.TimestampType()),
                            T.StructField("n_rows", T.LongType())])
     return read_changelog(spark, f"{out}/changes", schema, ["bucket"])
@@ -98,7 +107,8 @@ def stream_log_volume(spark: SparkSession, tables_dir: str, max_per_trigger: int
 def stream_daily_stats(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     use_utc(spark)
     out = run_dir(spark, "stream-daily-stats")
-    _changelog_sink(agg.running_daily_stats(topic_stream(spark, tables_dir, max_per_trigger)), out)
+    _changelog_sink(agg.running_daily_stats(topic_stream(spark, tables_dir, max_per_trigger)), out,
+                    _small_state(spark))
     schema = T.StructType([T.StructField("summary_date", T.DateType()),
                            T.StructField("total_flights", T.LongType()),
                            T.StructField("alt_sum", T.DoubleType()),
@@ -126,7 +136,8 @@ def stream_active_state(spark: SparkSession, tables_dir: str, as_of=None,
     use_utc(spark)
     when = analysis_time(spark, as_of)
     out = run_dir(spark, "stream-active")
-    _changelog_sink(stateful.active_state_stream(topic_stream(spark, tables_dir, max_per_trigger)), out)
+    _changelog_sink(stateful.active_state_stream(topic_stream(spark, tables_dir, max_per_trigger)), out,
+                    _small_state(spark))
     latest = read_changelog(spark, f"{out}/changes", stateful.ACTIVE_OUTPUT_SCHEMA, ["icao24"],
                             removed="removed")
     state = latest.select(*st.STATE_COLUMNS[:-1],
@@ -136,5 +147,6 @@ def stream_active_state(spark: SparkSession, tables_dir: str, as_of=None,
 
 def stream_box_entries(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     out = run_dir(spark, "stream-box-entries")
-    _file_sink(stateful.box_entry_stream(topic_stream(spark, tables_dir, max_per_trigger)), out)
+    _file_sink(stateful.box_entry_stream(topic_stream(spark, tables_dir, max_per_trigger)), out,
+               state_partitions=_small_state(spark))
     return spark.read.parquet(f"{out}/data")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -69,3 +70,24 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+@contextmanager
+def shuffle_partitions(spark: SparkSession, n: int | None):
+    """Use ``n`` shuffle partitions while a streaming query starts.
+
+    A stateful streaming query fixes its number of state partitions when its
+    checkpoint is created, from the session's shuffle partitions, and runs
+    that many tasks in every micro-batch. State bounded by the number of
+    aircraft, hours or days needs few partitions, whatever the session uses
+    for large batch shuffles.
+    """
+    if not n:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
