@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightfold.operators import graph
 from flightfold.operators import history as ops
 from flightfold.operators import state as st
 from flightfold.operators import tracks
@@ -216,8 +217,7 @@ FROM r GROUP BY 1, 2
 
 def callsign_aircraft_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aircraft ids grouped by connected components of shared callsigns."""
-    from flightfold.operators.graph import callsign_aircraft_groups as groups
-    return groups(read_history(spark, tables_dir))
+    return graph.callsign_aircraft_groups(read_history(spark, tables_dir))
 
 
 def position_clusters(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:

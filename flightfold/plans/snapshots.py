@@ -64,17 +64,17 @@ FROM (SELECT time, unnest(states) AS state, generate_subscripts(states, 1) AS po
 """
 
 # Whitespace stripped from callsigns (the characters Python's str.isspace accepts), for DuckDB.
-_WS_SQL = " || ".join(f"chr({c})" for c in (
+WHITESPACE_SQL = " || ".join(f"chr({c})" for c in (
     9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196, 8197, 8198,
     8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288))
 CALLSIGN_CLEANING_SQL = f"""
-SELECT DISTINCT state[2] AS raw_callsign, trim(state[2], {_WS_SQL}) AS cleaned
+SELECT DISTINCT state[2] AS raw_callsign, trim(state[2], {WHITESPACE_SQL}) AS cleaned
 FROM (SELECT unnest(states) AS state FROM snapshots)
 WHERE state[2] IS NOT NULL
 """
 SNAPSHOT_REPORTS_SQL = f"""
 SELECT time AS timestamp, CAST(pos - 1 AS INTEGER) AS pos, state[1] AS icao24,
-       trim(state[2], {_WS_SQL}) AS callsign, state[3] AS country,
+       trim(state[2], {WHITESPACE_SQL}) AS callsign, state[3] AS country,
        try_cast(state[6] AS FLOAT) AS longitude, try_cast(state[7] AS FLOAT) AS latitude,
        try_cast(state[8] AS FLOAT) AS altitude, try_cast(state[10] AS FLOAT) AS velocity
 FROM (SELECT time, unnest(states) AS state, generate_subscripts(states, 1) AS pos FROM snapshots)

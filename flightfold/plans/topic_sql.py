@@ -5,7 +5,7 @@ object, and each field keeps its value only when its JSON type is right.
 """
 
 from flightfold.config import AIRLINES
-from flightfold.plans.snapshots import _WS_SQL
+from flightfold.plans.snapshots import WHITESPACE_SQL
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -41,7 +41,7 @@ GEOFENCE_SQL = f"SELECT {_REPORT} FROM ({PARSED_SQL}) WHERE {_IN_BOX}"
 
 # Airline dictionary as a DuckDB table expression.
 _DICTIONARY = ", ".join("('{}', '{}')".format(k, v.replace("'", "''")) for k, v in sorted(AIRLINES.items()))
-_CODE = f"trim(upper(substr(callsign, 1, 3)), {_WS_SQL})"
+_CODE = f"trim(upper(substr(callsign, 1, 3)), {WHITESPACE_SQL})"
 _AIRLINE = (f"CASE WHEN callsign IS NULL OR callsign = '' THEN 'Unknown' "
             f"ELSE coalesce((SELECT name FROM (VALUES {_DICTIONARY}) d(code, name) WHERE d.code = {_CODE}), "
             f"{_CODE}) END")
