@@ -1,4 +1,7 @@
-"""Property tests: encode-then-parse identity, callsign cleaning and upsert laws."""
+"""Property tests: encode-then-parse identity, callsign cleaning and upsert laws.
+
+All inputs are generated by hypothesis for the test; none is real traffic.
+"""
 
 import math
 
