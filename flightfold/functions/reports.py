@@ -1,11 +1,11 @@
 """Decoding of message payloads into position reports.
 
 A value is decoded as UTF-8 (invalid bytes become U+FFFD) and parsed once with
-``from_json``. Numbers are read as typed fields, so a quoted number or any
-other JSON type gives null while the sibling fields survive. The three text
-fields are read as VARIANT so that their JSON type can be checked: a string is
-kept, a number is allowed for ``icao24`` only (as its decimal text), and any
-other type gives null.
+``from_json``. The time is read as a typed integer field. The other fields are
+read as VARIANT so that their JSON type can be checked: text fields keep
+strings (``icao24`` also takes a number, as its decimal text), number fields
+keep JSON numbers (NaN included) as 32-bit floats, and any other type, a
+quoted number among them, gives null while the sibling fields survive.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from flightfold.config import REPORT_FIELDS
 NUMERIC_FIELDS = ("longitude", "latitude", "altitude", "velocity")
 TEXT_FIELDS = ("icao24", "callsign", "country")
 
-# One parse per message: typed numbers, VARIANT text fields.
+# One parse per message: a typed integer time, VARIANT for the fields whose JSON type is checked.
 PARSE_DDL = (
     "`timestamp` bigint, `icao24` variant, `callsign` variant, `country` variant, "
-    "`longitude` float, `latitude` float, `altitude` float, `velocity` float"
+    "`longitude` variant, `latitude` variant, `altitude` variant, `velocity` variant"
 )
 
 # Every field as VARIANT, for validation reports that need each field's JSON type.
@@ -55,9 +55,24 @@ def text_value(v: Column, allow_number: bool = False) -> Column:
     return F.when(ok, F.try_variant_get(v, "$", "string"))
 
 
+# Strict JSON: no single-quoted strings (Spark's reader allows them by default).
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
+
+
+def ends_as_object(text: Column) -> Column:
+    """The text ends with ``}`` (after trailing JSON whitespace). Spark's reader stops
+    after the first value, so this rejects an object followed by other content."""
+    return F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+
+
+def number_value(v: Column) -> Column:
+    """A JSON number held by a VARIANT field as a 32-bit float; other types give null."""
+    return F.when(is_json_number(variant_type(v)), F.try_variant_get(v, "$", "float"))
+
+
 def report_struct(text: Column) -> Column:
-    """Struct of the eight report fields parsed from JSON text."""
-    return F.from_json(text, PARSE_DDL)
+    """Struct of the eight report fields parsed from JSON text; null unless one object."""
+    return F.when(ends_as_object(text), F.from_json(text, PARSE_DDL, JSON_OPTIONS))
 
 
 def report_columns(parsed: str = "_report") -> list[Column]:
@@ -68,5 +83,5 @@ def report_columns(parsed: str = "_report") -> list[Column]:
         text_value(p["icao24"], allow_number=True).alias("icao24"),
         text_value(p["callsign"]).alias("callsign"),
         text_value(p["country"]).alias("country"),
-        *[p[name].alias(name) for name in NUMERIC_FIELDS],
+        *[number_value(p[name]).alias(name) for name in NUMERIC_FIELDS],
     ]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from flightfold.config import REPORT_FIELDS
 from flightfold.functions.callsign import airline_code, airline_name, is_known_code
-from flightfold.functions.reports import NUMERIC_FIELDS, VARIANT_DDL, is_json_number, message_text
+from flightfold.functions.reports import (
+    JSON_OPTIONS, NUMERIC_FIELDS, VARIANT_DDL, ends_as_object, is_json_number, message_text,
+)
 from flightfold.functions.times import hour_start
 
 
@@ -116,8 +118,9 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     staged = messages.select(
         "topic", "partition", "offset",
         F.col("value").isNull().alias("null_value"),
-        F.from_json(text, "map<string,string>").isNotNull().alias("is_object"),
-        F.from_json(text, VARIANT_DDL).alias("_f"),
+        (F.from_json(text, "map<string,string>", JSON_OPTIONS).isNotNull()
+         & F.coalesce(ends_as_object(text), F.lit(False))).alias("is_object"),
+        F.from_json(text, VARIANT_DDL, JSON_OPTIONS).alias("_f"),
     )
     cols = []
     for name in REPORT_FIELDS:

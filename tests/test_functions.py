@@ -136,3 +136,18 @@ def test_create_tables(spark):
     assert create_tables(store) == []
     assert len(create_tables(store, reset=True)) == 4
     assert store.versions("daily_stats") == [0, 1]
+
+
+def test_parse_rejects_what_strict_json_rejects(spark):
+    # Made-up payloads: trailing content, single quotes.
+    values = ['{"icao24": "a", "latitude": 36.5} extra', "{'icao24': 'b'}", '{"icao24": "c"}\n ']
+    rows = ingest.parse_reports(_messages(spark, values)).orderBy("offset").collect()
+    assert [r.icao24 for r in rows] == [None, None, "c"]
+
+
+def test_quoted_special_numbers_are_another_type(spark):
+    # Made-up payload: special float values written as strings.
+    values = ['{"icao24": "d", "latitude": "NaN", "longitude": "Infinity", "altitude": NaN, "velocity": 1e3}']
+    row = ingest.parse_reports(_messages(spark, values)).first()
+    assert row.latitude is None and row.longitude is None
+    assert math.isnan(row.altitude) and row.velocity == 1000.0
