@@ -34,12 +34,14 @@ def live_positions(state: DataFrame, as_of, window: timedelta = LIVE_WINDOW,
 
 
 def live_by_speed(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Live map: aircraft updated in the last fifteen minutes, each with its speed band."""
     use_utc(spark)
     live = live_positions(read_state(spark, tables_dir), analysis_time(spark, as_of))
     return live.select(*LIVE_COLUMNS, speed_band("velocity").alias("speed_band"))
 
 
 def live_by_airline(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Live map: aircraft updated in the last fifteen minutes, each with its carrier class."""
     use_utc(spark)
     live = live_positions(read_state(spark, tables_dir), analysis_time(spark, as_of))
     return live.select(*LIVE_COLUMNS, carrier_class("airline").alias("carrier_class"))
@@ -80,23 +82,28 @@ def overdue_state_rows(spark: SparkSession, tables_dir: str, as_of=None) -> Data
 
 
 def daily_total_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series: stored report count per summarised day."""
     return ops.daily_series(read_daily_stats(spark, tables_dir), "total_flights")
 
 
 def daily_altitude_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard series: stored mean altitude per summarised day."""
     return ops.daily_series(read_daily_stats(spark, tables_dir), "avg_altitude")
 
 
 def log_volume(spark: SparkSession, tables_dir: str, unit: str = "hour") -> DataFrame:
+    """Monitoring panel: history rows per hour, newest hour first."""
     use_utc(spark)
     return ops.log_volume(read_history(spark, tables_dir), unit)
 
 
 def distinct_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pick list: every airline label in the history, sorted."""
     return ops.distinct_airlines(read_history(spark, tables_dir))
 
 
 def distinct_callsigns(spark: SparkSession, tables_dir: str, airlines=None) -> DataFrame:
+    """Pick list: every callsign of the chosen airlines (default: all), sorted."""
     return ops.distinct_callsigns(read_history(spark, tables_dir), airlines)
 
 

@@ -35,11 +35,13 @@ def state_as_of(spark: SparkSession, tables_dir: str, at=None, as_of=None,
 
 
 def state_history_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft whose stored state disagrees with their latest history row, or is on one side only."""
     history = read_history(spark, tables_dir)
     return st.reconcile_state(read_state(spark, tables_dir), st.latest_by_arrival(history))
 
 
 def dedup_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair at-least-once writes: one row per set of rows equal in every column but id."""
     return ops.dedup_history(read_history(spark, tables_dir))
 
 
@@ -51,47 +53,57 @@ def daily_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
 
 
 def daily_stats_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily summary for every date of the history, empty dates included."""
     use_utc(spark)
     return ops.daily_summaries(read_history(spark, tables_dir))
 
 
 def airline_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports and distinct aircraft per airline per UTC day."""
     use_utc(spark)
     return ops.airline_daily_volume(read_history(spark, tables_dir))
 
 
 def hourly_active_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct aircraft in the box per UTC hour."""
     use_utc(spark)
     return ops.hourly_active_aircraft(read_history(spark, tables_dir))
 
 
 def approx_hourly_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct aircraft per UTC hour from mergeable HyperLogLog sketches."""
     use_utc(spark)
     return ops.approx_hourly_aircraft(read_history(spark, tables_dir))
 
 
 def hourly_speed_band_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History reports per UTC hour and speed band."""
     use_utc(spark)
     return ops.hourly_speed_band_mix(read_history(spark, tables_dir))
 
 
 def density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat map: reports and aircraft per tenth-of-a-degree cell."""
     return ops.density_grid(read_history(spark, tables_dir))
 
 
 def approx_altitude_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Altitude percentiles per airline from quantile sketches."""
     return ops.approx_altitude_quantiles(read_history(spark, tables_dir))
 
 
 def aircraft_paths(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The last hour of each aircraft's history as one ordered path."""
     return ops.aircraft_paths(read_history(spark, tables_dir), analysis_time(spark, as_of))
 
 
 def box_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each aircraft's visits to the box, split by silences longer than two hours."""
     return tracks.box_visits(read_history(spark, tables_dir))
 
 
 def distance_flown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Great-circle distance between consecutive points per aircraft and UTC day."""
     use_utc(spark)
     return tracks.distance_flown(read_history(spark, tables_dir))
 

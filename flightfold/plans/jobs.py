@@ -38,10 +38,12 @@ def write_history_by_day(history: DataFrame, target: str) -> None:
 
 
 def read_history_by_day(spark: SparkSession, target: str) -> DataFrame:
+    """Read a history folder partitioned by UTC report date."""
     return spark.read.schema(PARTITIONED_HISTORY_SCHEMA).parquet(target)
 
 
 def partition_history_by_day(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rewrite history into a folder partitioned by UTC report date and read it back."""
     use_utc(spark)
     out = target or run_dir(spark, "history-by-day")
     write_history_by_day(read_history(spark, tables_dir), out)

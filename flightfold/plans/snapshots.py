@@ -13,10 +13,12 @@ from flightfold.sources.tables import read_snapshots
 
 
 def flatten_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per state vector of every landed snapshot, stamped with its time."""
     return ingest.flatten_snapshots(read_snapshots(spark, tables_dir))
 
 
 def snapshot_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named report fields of every state vector that has an aircraft id."""
     return ingest.snapshot_reports(read_snapshots(spark, tables_dir))
 
 
@@ -28,12 +30,14 @@ def callsign_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State vectors per landed snapshot, before any filter."""
     snaps = read_snapshots(spark, tables_dir)
     return snaps.select("time", F.coalesce(F.array_size("states"), F.lit(0)).cast("long")
                         .alias("n_states"))
 
 
 def snapshot_box_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per poll time: snapshot rows, state vectors and vectors inside the box."""
     counts = ingest.snapshot_vector_counts(read_snapshots(spark, tables_dir))
     return counts.groupBy("time").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -95,6 +95,7 @@ def message_debug_tap(spark: SparkSession, tables_dir: str, max_per_trigger: int
 
 
 def stream_log_volume(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Running in-box report count per hour of report time, kept as streaming state."""
     use_utc(spark)
     out = run_dir(spark, "stream-log-volume")
     _changelog_sink(agg.running_log_volume(topic_stream(spark, tables_dir, max_per_trigger)), out,
@@ -105,6 +106,7 @@ def stream_log_volume(spark: SparkSession, tables_dir: str, max_per_trigger: int
 
 
 def stream_daily_stats(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Running report count and mean altitude per UTC day, kept as streaming state."""
     use_utc(spark)
     out = run_dir(spark, "stream-daily-stats")
     _changelog_sink(agg.running_daily_stats(topic_stream(spark, tables_dir, max_per_trigger)), out,
@@ -120,6 +122,7 @@ def stream_daily_stats(spark: SparkSession, tables_dir: str, max_per_trigger: in
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str,
                           max_per_trigger: int | None = None) -> DataFrame:
+    """Each distinct key and value once, at its first arrival; producer retries dropped."""
     out = run_dir(spark, "stream-dedup")
     _changelog_sink(agg.first_arrivals(topic_stream(spark, tables_dir, max_per_trigger)), out)
     schema = T.StructType([T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
@@ -146,6 +149,7 @@ def stream_active_state(spark: SparkSession, tables_dir: str, as_of=None,
 
 
 def stream_box_entries(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+    """Streaming box entries and exits, judged per aircraft in arrival order."""
     out = run_dir(spark, "stream-box-entries")
     _file_sink(stateful.box_entry_stream(topic_stream(spark, tables_dir, max_per_trigger)), out,
                state_partitions=_small_state(spark))

@@ -22,60 +22,74 @@ def _reports(spark, tables_dir) -> DataFrame:
 
 
 def parse_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message value parsed into the eight-field report, with the message identity."""
     return _reports(spark, tables_dir).select(*REPORT_OUTPUT)
 
 
 def geofence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed reports inside the box, edges included."""
     return ingest.geofence(_reports(spark, tables_dir)).select(*REPORT_OUTPUT)
 
 
 def enriched_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-box reports in the nine-column form history and state are written from."""
     return ingest.enriched_from_messages(read_messages(spark, tables_dir)).select(*ENRICHED_OUTPUT)
 
 
 def airline_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct callsign of the topic with its airline label."""
     return msg.airline_labels(_reports(spark, tables_dir))
 
 
 def unknown_airline_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Callsign codes missing from the airline dictionary, with usage counts."""
     return msg.unknown_airline_codes(_reports(spark, tables_dir))
 
 
 def reports_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-box reports and aircraft per origin country."""
     return msg.reports_by_country(ingest.geofence(_reports(spark, tables_dir)))
 
 
 def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payloads published more than once under the same key."""
     return msg.duplicate_messages(read_messages(spark, tables_dir))
 
 
 def source_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range and arrival span per topic partition."""
     return msg.source_offset_ranges(read_messages(spark, tables_dir))
 
 
 def heavy_hitter_aircraft(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys carrying at least one percent of a day's messages."""
     use_utc(spark)
     return msg.heavy_hitters(read_messages(spark, tables_dir))
 
 
 def conflicting_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Aircraft ids reported at two or more places at the same instant."""
     return msg.conflicting_positions(_reports(spark, tables_dir))
 
 
 def ingest_delay_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay between report time and broker arrival, per arrival hour."""
     use_utc(spark)
     return msg.ingest_delay_by_hour(_reports(spark, tables_dir))
 
 
 def parse_error_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per report field: objects missing it, holding null, or holding another type."""
     return msg.parse_error_counts(read_messages(spark, tables_dir))
 
 
 def late_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports arriving after a newer report of the same aircraft, with the lag."""
     return tracks.late_reports(_reports(spark, tables_dir))
 
 
 def entry_exit_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box entries and exits per aircraft, ordered by report time."""
     return tracks.box_transitions(_reports(spark, tables_dir), by="report_time")
 
 
@@ -86,6 +100,7 @@ def upsert_active(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expire_active(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """The latest-position table without rows more than two hours old."""
     return st.expire_active(read_state(spark, tables_dir), analysis_time(spark, as_of))
 
 
