@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -39,9 +39,14 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def analysis_time(spark: SparkSession, as_of=None) -> datetime:
-    """The 'now' of a query: the argument, else the session option, else the default."""
+    """The 'now' of a query: the argument, else the session option, else the default.
+
+    The value ``"now"`` means the current wall-clock time, for live dashboards.
+    """
     if as_of is None:
         as_of = spark.conf.get(AS_OF_OPTION, None) or DEFAULT_AS_OF
+    if isinstance(as_of, str) and as_of.strip().lower() == "now":
+        return datetime.now(timezone.utc)
     return parse_time(as_of)
 
 

@@ -151,3 +151,11 @@ def test_quoted_special_numbers_are_another_type(spark):
     row = ingest.parse_reports(_messages(spark, values)).first()
     assert row.latitude is None and row.longitude is None
     assert math.isnan(row.altitude) and row.velocity == 1000.0
+
+
+def test_analysis_time_now_is_the_wall_clock(spark):
+    from datetime import datetime, timezone
+    from flightfold.session import analysis_time
+    before = datetime.now(timezone.utc)
+    assert before <= analysis_time(spark, "now") <= datetime.now(timezone.utc)
+    assert analysis_time(spark, "2024-03-08 00:00:00") == datetime(2024, 3, 8, tzinfo=timezone.utc)
