@@ -171,3 +171,11 @@ def test_ingest_runs_retention_in_the_stream(spark, tables, landed):
     kept = batch.where(F.col("created_at").isNull() | (F.col("created_at") >= F.lit(as_of - timedelta(days=3))))
     assert keys(job.history()) == keys(kept)
     assert spark.read.parquet(job.retention_log_path).count() == 1
+
+
+def test_history_ids_are_reproducible(spark, tables, landed):
+    first = streams.ingest_history_stream(spark, landed, max_per_trigger=1)
+    second = streams.ingest_history_stream(spark, tables)
+    assert rowset(first.select("id", "topic", "partition", "offset")) == \
+        rowset(second.select("id", "topic", "partition", "offset"))
+    assert first.select("id").distinct().count() == first.count()
