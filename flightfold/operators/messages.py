@@ -115,21 +115,24 @@ def _field_checks(f: Column, name: str) -> tuple[Column, Column, Column]:
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Per message: identity, whether its value is one JSON object, and per-field checks."""
     text = message_text("value")
-    staged = messages.select(
+    # One parse: text that is not a JSON object lands in the corrupt-record field.
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"}
+    parsed = messages.select(
         "topic", "partition", "offset",
         F.col("value").isNull().alias("null_value"),
-        (F.from_json(text, "map<string,string>", JSON_OPTIONS).isNotNull()
-         & F.coalesce(ends_as_object(text), F.lit(False))).alias("is_object"),
-        F.from_json(text, VARIANT_DDL, JSON_OPTIONS).alias("_f"),
+        F.coalesce(ends_as_object(text), F.lit(False)).alias("_ends"),
+        F.from_json(text, VARIANT_DDL + ", `_corrupt_record` string", options).alias("_f"),
     )
+    is_object = F.col("_f").isNotNull() & F.col("_f._corrupt_record").isNull() & F.col("_ends")
     cols = []
     for name in REPORT_FIELDS:
         missing, json_null, wrong = _field_checks(F.col("_f")[name], name)
         cols += [missing.alias(f"{name}__missing"), json_null.alias(f"{name}__null"),
                  wrong.alias(f"{name}__wrong")]
-    # One generated row per message keeps the checks above the single parse (see parse_reports).
-    return staged.select("topic", "partition", "offset", "null_value", "is_object",
-                         F.inline(F.array(F.struct(*cols))))
+    # One generated row per message keeps filters on these checks above the single
+    # parse (see parse_reports).
+    checks = F.struct(F.col("null_value"), is_object.alias("is_object"), *cols)
+    return parsed.select("topic", "partition", "offset", F.inline(F.array(checks)))
 
 
 def message_quarantine(messages: DataFrame) -> DataFrame:
