@@ -27,5 +27,7 @@ def test_history_scans_prune_columns_and_push_time_filters(spark, tables):
 
 
 def test_messages_are_parsed_once(spark, tables):
-    plan = _plan(topic.enriched_reports(spark, tables))
-    assert plan.count("from_json") == 1
+    for df in (topic.enriched_reports(spark, tables), topic.parse_error_counts(spark, tables),
+               topic.late_reports(spark, tables)):
+        plan = _plan(df)
+        assert plan.count("from_json(") == plan.count("FileScan parquet")
