@@ -72,7 +72,7 @@ class WordCache:
     looked up again move to the new generation, the others go with the next change.
     """
 
-    def __init__(self, compute: Callable[[list], list], limit: int = 300_000):
+    def __init__(self, compute: Callable[[list], list], limit: int = 500_000):
         self.compute, self.limit, self.new, self.old = compute, limit, {}, {}
 
     def look_up(self, words: list) -> list:

@@ -20,7 +20,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 from flightfold.llm.common import WordCache, in_groups
 
 END_ID = 1
-PUNCTUATION = b".,;:!?"
+#: ASCII symbols but the apostrophe, which may open a contraction; a run of them after letters is one unit.
+SYMBOLS = bytes(x for x in range(33, 127) if not chr(x).isalnum() and chr(x) != "'")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,10 +72,10 @@ class TextEncoder:
         return [np.array(x.ids, "<u4").tobytes() for x in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Letters followed by punctuation are two units for the tokenizer; others are left to it whole."""
+        """Letters followed by symbols are two units for the tokenizer; others are left to it whole."""
         found, stems, plain, other = [b""] * len(words), [], [], []
         for i, word in enumerate(words):
-            stem = word.rstrip(PUNCTUATION)
+            stem = word.rstrip(SYMBOLS)
             if stem.isalpha() or _is_latin_word(stem):
                 stems.append(stem)
                 plain.append(i)
