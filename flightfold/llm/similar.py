@@ -4,9 +4,14 @@ Sets are put into size bands so wide that sets with a Jaccard similarity of 0.8
 same or in neighbouring bands. In a band, two such sets differ in at most k shingles. The
 space of shingles is dealt into more than k parts; so some part holds the same shingles in
 both sets, and a hash of a part's content is a signature that both share. For small k,
-signatures cover subsets of all but k parts, which few other sets share. Documents that
-share a signature are compared exactly, each with the bucket's first set; sets of one
-bucket that are still apart after that are compared with each other.
+signatures cover subsets of all but k parts, which few other sets share. Otherwise there are
+over 2 k parts, of which more than k agree; so k + 1 signatures of a set suffice if all sets
+choose them in the same order. Parts that hold nothing but shingles of widespread passages
+come last in that order, which keeps documents apart that share only such a passage.
+
+Documents that share a signature are compared exactly. At first, all of a bucket are compared
+with one of them, a few times over, which joins large groups; then those of a bucket that are
+still apart are compared with each other.
 """
 
 from __future__ import annotations
@@ -24,6 +29,11 @@ from flightfold.llm.shingles import mix, set_id, shingle_sets
 
 #: Up to this many differences, signatures cover all but k of k + 2 parts.
 FEW = 4
+#: So many of the most widespread shingles are told apart when signatures are chosen. It affects speed, never results.
+WIDESPREAD = 500_000
+#: How often each bucket's sets are compared with one of them before all that is still apart is compared.
+CHOSEN = 3
+SKETCH = ("p0", "p1", "p2", "p3")
 
 
 @cache
@@ -40,10 +50,11 @@ def band_end(band: int) -> int:
     return (1 if band == 0 else band_end(band - 1) + 1) * 5 // 4
 
 
-def signatures(hashes: np.ndarray) -> np.ndarray:
+def signatures(hashes: np.ndarray, widespread: np.ndarray = np.zeros(0, bool)) -> np.ndarray:
     """The signatures of one set: for pairs within its band or with the band below, and for pairs with the band above.
 
     With sizes a and b, a similarity of 0.8 leaves at most (a + b) / 9 differences.
+    ``widespread`` marks the shingles that many documents have.
     """
     size, own = len(hashes), band_of(len(hashes))
     found = []
@@ -52,7 +63,7 @@ def signatures(hashes: np.ndarray) -> np.ndarray:
         if most == 0:
             continue  # such sets are similar only if they are equal
         few = most <= FEW
-        parts = most + 2 if few else most + most // 8 + 4
+        parts = most + 2 if few else 2 * most + 4
         seed = np.uint64(band * 0x10001)
         spread = mix(hashes + seed)
         part = (spread >> np.uint64(32)) % np.uint64(parts)
@@ -72,33 +83,62 @@ def signatures(hashes: np.ndarray) -> np.ndarray:
         differences = (size + largest) // 9
         # Empty parts agree without meaning. If enough others must agree, the smallest signatures include a shared one.
         if parts - differences > parts - len(full):
-            found.append(np.sort(full)[:differences + 1])
+            common = np.logical_and.reduceat(widespread[order], edges) if len(widespread) else np.zeros(len(full), bool)
+            found.append(full[np.lexsort((full, common))][:differences + 1])
         else:
             found.append(signed)
     return np.concatenate(found) if found else hashes[:0]
 
 
+def parities(hashes: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of shingles in each of 256 cells, as SKETCH integers.
+
+    Every shingle in which two sets differ changes one parity; so they differ in at least as many shingles as parities.
+    """
+    return np.packbits(np.bincount((hashes & np.uint64(255)).astype(np.int64), minlength=256) & 1).view(np.int64)
+
+
 def _describe(batches):
     for batch in batches:
         sets = [*shingle_sets(batch.column(1).to_pylist())]
         ids = [set_id(x) if len(x) else None for x in sets]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64())],
-                                         ["doc_id", "n_shingles", "set_id"])
+        sketches = np.array([parities(x) for x in sets]).T
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(ids, pa.int64()), *map(pa.array, sketches)],
+            ["doc_id", "n_shingles", "set_id", *SKETCH])
 
 
-def _sign(batches):
-    seen = set()  # of this task, so that its copies of a text count once
+def _repeated(batches):
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            ids, found = [], []
-            for hashes in shingle_sets(batch.column(0).slice(start, 500).to_pylist()):
-                if len(hashes) and (id := set_id(hashes)) not in seen:
-                    seen.add(id)
-                    found.append(signatures(hashes))
-                    ids.append(id)
-            if ids:
-                repeated = np.repeat(np.array(ids, np.int64), [len(x) for x in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(repeated)], ["signature", "set_id"])
+        for start in range(0, batch.num_rows, 5000):
+            sets = [*shingle_sets(batch.column(0).slice(start, 5000).to_pylist())]
+            shingles, n = np.unique(np.concatenate(sets), return_counts=True)
+            often = n >= 3
+            yield pa.RecordBatch.from_arrays([pa.array(shingles[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+
+
+def widespread_shingles(docs: DataFrame) -> np.ndarray:
+    """Up to WIDESPREAD shingles that most documents have, sorted."""
+    counts = docs.select("text").mapInArrow(_repeated, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return np.sort(counts.orderBy(F.desc("n"), "shingle").limit(WIDESPREAD).toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _sign(known: np.ndarray):
+    def run(batches):
+        seen = set()  # of this task, so that its copies of a text count once
+        for batch in batches:
+            for start in range(0, batch.num_rows, 500):
+                ids, found = [], []
+                for hashes in shingle_sets(batch.column(0).slice(start, 500).to_pylist()):
+                    if len(hashes) and (id := set_id(hashes)) not in seen:
+                        seen.add(id)
+                        widespread = known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes if len(known) else known[:0]
+                        found.append(signatures(hashes, widespread))
+                        ids.append(id)
+                if ids:
+                    repeated = np.repeat(np.array(ids, np.int64), [len(x) for x in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(repeated)], ["signature", "set_id"])
+    return run
 
 
 def _shingles(batches):
@@ -131,37 +171,44 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Rows that repeat a doc_id are documents of their own. An empty table gives no rows.
     """
     docs = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
-    described = materialize(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long"), "documents")
+    columns = ["doc_id", "n_shingles", "set_id", *SKETCH]
+    described = materialize(docs.mapInArrow(_describe, ", ".join(f"{column} long" for column in columns)), "documents")
     sets = materialize(described.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("size"), F.count(F.lit(1)).alias("group_size")), "sets")
+        F.min("doc_id").alias("first_doc"), F.max("n_shingles").alias("size"), F.count(F.lit(1)).alias("group_size"),
+        *(F.first(part).alias(part) for part in SKETCH)), "sets")
 
-    signed = docs.select("text").mapInArrow(_sign, "signature long, set_id long")
+    signed = docs.select("text").mapInArrow(_sign(widespread_shingles(docs)), "signature long, set_id long")
     bucket = Window.partitionBy("signature")
-    shared = materialize(signed.withColumn("first", F.min("set_id").over(bucket)).where("first <> set_id"), "buckets")
-    pairs = materialize(shared.select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(), "pairs")
-    links = materialize(_verified(pairs, docs, sets), "links")
-    components = materialize(connected_components(sets.select(F.col("set_id").alias("node")), links), "components")
-
-    apart = materialize(_pairs_apart(shared, pairs, components, sets), "pairs")
-    if not apart.isEmpty():
-        links = links.union(_verified(apart, docs, sets))
-        components = materialize(connected_components(sets.select(F.col("set_id").alias("node")), links), "components")
+    shared = signed.withColumn("least", F.min("set_id").over(bucket)).withColumn("most", F.max("set_id").over(bucket)).where("least <> most")
+    members = materialize(shared.select("signature", "set_id").distinct().join(sets.select("set_id", "size", *SKETCH), "set_id"), "buckets")
+
+    nodes = sets.select(F.col("set_id").alias("node"))
+    components = nodes.withColumn("component", F.col("node"))
+    links = compared = None
+    for attempt in range(CHOSEN + 1):
+        labelled = members.join(components.toDF("set_id", "component"), "set_id")
+        chosen = labelled if attempt == CHOSEN else labelled.groupBy("signature").agg(
+            F.min_by(F.struct("set_id", "component", "size", *SKETCH), F.xxhash64("set_id", F.lit(attempt))).alias("one")).select("signature", "one.*")
+        pairs = _possible_pairs(labelled, chosen)
+        pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
+        if not pairs.isEmpty():
+            found = materialize(_verified(pairs, docs, sets), "links")
+            links, compared = (found, pairs) if links is None else (links.union(found), compared.union(pairs))
+            components = materialize(connected_components(nodes, links), "components")
 
     of_set = sets.join(components.withColumnRenamed("node", "set_id"), "set_id")
     smallest = of_set.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     classes = materialize(of_set.join(smallest, "component").select("set_id", "group_size", "component_id"), "classes")
+    described = described.drop(*SKETCH)
     linked = join_by_key(described.where("set_id is not null"), classes, "set_id", described.count())
     alone = described.where("set_id is null").withColumn("component_id", F.col("doc_id"))
     return linked.select("doc_id", "n_shingles", "component_id").unionByName(alone.drop("set_id"))
 
 
-def _pairs_apart(shared: DataFrame, pairs: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs that share a bucket, lie in different components, and weren't compared yet."""
-    label = components.toDF("set_id", "component").join(sets.select("set_id", "size"), "set_id")
-    split = pairs.join(label.toDF("a", "ca", "sa"), "a").join(label.toDF("b", "cb", "sb"), "b").where("ca <> cb").select(
-        F.col("a").alias("first"), F.col("b").alias("set_id"))
-    open_buckets = shared.join(split, ["first", "set_id"], "left_semi").select("signature").distinct()
-    members = shared.join(open_buckets, "signature", "left_semi").select("signature", "set_id").distinct().join(label, "set_id")
-    one, other = members.toDF("a", "signature", "ca", "sa"), members.toDF("b", "signature", "cb", "sb")
-    return one.join(other, "signature").where("ca <> cb and a < b and 5 * least(sa, sb) >= 4 * greatest(sa, sb)") \
-        .select("a", "b").distinct()
+def _possible_pairs(members: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Pairs of a bucket's ``members`` and its ``chosen`` ones that are in different components and may be similar by size and parities."""
+    differences = " + ".join(f"bit_count(x.{part} ^ y.{part})" for part in SKETCH)
+    possible = F.expr(f"""x.signature = y.signature and x.component <> y.component
+        and 5 * least(x.size, y.size) >= 4 * greatest(x.size, y.size) and 9 * ({differences}) <= x.size + y.size""")
+    return members.alias("x").join(chosen.alias("y"), possible).select(
+        F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
