@@ -117,8 +117,13 @@ def flatten_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.select("time", F.posexplode("states").alias("pos", "state"))
 
 
+#: Decimal text as JSON and poll snapshots write it, and NaN; a cast alone also takes 36.1d or 0x1p3.
+NUMBER_TEXT = r"^\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
+
+
 def _number(state: Column, i: int) -> Column:
-    return F.get(state, i).try_cast("float")
+    text = F.get(state, i)
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("float"))
 
 
 def project_state_vectors(flat: DataFrame) -> DataFrame:

@@ -85,8 +85,8 @@ def box_visits(history: DataFrame, gap: timedelta = timedelta(hours=2)) -> DataF
         F.min("created_at").alias("lo"), F.max("created_at").alias("hi"),
         F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("icao24").orderBy("_bin")
-    gap_before = F.unix_seconds("lo") - F.unix_seconds(F.lag("hi").over(w))
-    starts = bins.select("*", F.when(gap_before.isNull() | (gap_before > g), 1).otherwise(0).alias("_new"))
+    gap_before = F.unix_micros("lo") - F.unix_micros(F.lag("hi").over(w))
+    starts = bins.select("*", F.when(gap_before.isNull() | (gap_before > g * 1_000_000), 1).otherwise(0).alias("_new"))
     numbered = starts.select("*", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
                              .alias("_visit"))
     return numbered.groupBy("icao24", "_visit").agg(

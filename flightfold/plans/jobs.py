@@ -32,7 +32,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 def write_history_by_day(history: DataFrame, target: str) -> None:
     """Write history partitioned by UTC report date; a rerun replaces only its own dates."""
-    (mt.with_log_date(history).repartition("log_date").write
+    (mt.with_log_date(history).hint("rebalance", "log_date").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("log_date").parquet(target))
 
@@ -89,7 +89,7 @@ def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION,
                  .where(F.col("created_at") < F.lit(cutoff)).count())
     kept = current.where(F.col("log_date").isNull() | (F.col("log_date") >= cutoff_day))
     kept = mt.retain_history(kept, as_of, keep)
-    version = store.write("flight_logs", kept.repartition(*partition_by), partition_by=list(partition_by))
+    version = store.write("flight_logs", kept.hint("rebalance", *partition_by), partition_by=list(partition_by))
     return CleanupResult(version, n_removed)
 
 
@@ -102,7 +102,7 @@ def seed_store(spark: SparkSession, tables_dir: str, store: TableStore, *names:
         if tables_dir.rstrip("/") == store.root or not table_exists(spark, tables_dir, name):
             create_tables(store, names=[name])
         elif name == "flight_logs":
-            store.write(name, mt.with_log_date(read_history(spark, tables_dir)).repartition("log_date"),
+            store.write(name, mt.with_log_date(read_history(spark, tables_dir)).hint("rebalance", "log_date"),
                         partition_by=["log_date"])
         elif name == "daily_stats":
             store.write(name, read_daily_stats(spark, tables_dir).coalesce(1))

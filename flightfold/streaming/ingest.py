@@ -109,14 +109,20 @@ class IngestJob:
             return
         enriched = ingest.enriched_from_messages(spread(batch), self.airlines).persist()
         try:
+            if self.quarantine:
+                # Messages that cannot yield a well-typed report are set aside with their reason.
+                (message_quarantine(batch).write.mode("overwrite")
+                 .parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
             n_rows = enriched.count()
+            if n_rows == 0:
+                return  # nothing inside the box: no history, no new state version, no log entry
             history = enriched.select(
                 ingest.history_id().alias("id"), "topic", "partition", "offset", "arrival",
                 *[c for c in HISTORY_SCHEMA.fieldNames() if c != "id"],
                 F.to_date("created_at").alias("log_date"),
                 F.lit(batch_id).cast("long").alias("batch_id"))
-            # One file per report date and batch keeps the file count proportional to batches.
-            (history.repartition("log_date").write.mode("overwrite")
+            # Small dates get one file per batch; a date with much data is split over many tasks.
+            (history.hint("rebalance", "log_date").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("log_date", "batch_id").parquet(self.history_path))
             self.store.mark_finished("flight_logs", self._history_version)
@@ -132,16 +138,10 @@ class IngestJob:
                 previous = self.store.read_or_empty("active_flights", STATE_SCHEMA, below=version)
             merged = st.upsert_active(previous, enriched, order=self.order)
             current = st.expire_active(merged, self.clock(), self.ttl)
-            self.store.write("active_flights", current.coalesce(8), version=version)
+            self.store.write("active_flights", current.hint("rebalance"), version=version)
             self._last_version = version
             self._forget_old_versions(version)
 
-            if self.quarantine:
-                # Messages that cannot yield a well-typed report are set aside with
-                # their reason; the rest of the batch has been ingested above.
-                (message_quarantine(batch).write.mode("overwrite")
-                 .parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
-
             log = self.spark.createDataFrame([(batch_id, n_rows)], BATCH_LOG_SCHEMA)
             log.write.mode("overwrite").parquet(f"{self.batches_path}/batch={batch_id}")
 

@@ -1,6 +1,6 @@
-"""Per-aircraft streaming state with ``applyInPandasWithState``.
+"""Per-aircraft streaming state: latest reports as an aggregate, box entries with ``applyInPandasWithState``.
 
-Keys are aircraft ids. The group function receives the key's rows of one
+The keys of the state function are aircraft ids. The group function receives the key's rows of one
 micro-batch as an iterator of Arrow-backed pandas chunks, so memory per key
 is bounded by the chunk size; the work per key and batch is bounded by the
 trigger size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
@@ -9,7 +9,6 @@ trigger size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
 from __future__ import annotations
 
 import sys
-from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from flightfold.config import STATE_TTL
 from flightfold.operators import ingest
 
 # Ship this module's group functions by value, so executors need not have the
@@ -41,92 +39,18 @@ ACTIVE_OUTPUT_SCHEMA = T.StructType([
     T.StructField("_updated_us", T.LongType()),
     T.StructField("removed", T.BooleanType()),
 ])
-ACTIVE_STATE_SCHEMA = T.StructType([
-    T.StructField("_arrival_us", T.LongType()),
-    T.StructField("topic", T.StringType()),
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("callsign", T.StringType()),
-    T.StructField("lat", T.FloatType()),
-    T.StructField("lon", T.FloatType()),
-    T.StructField("velocity", T.FloatType()),
-    T.StructField("altitude", T.FloatType()),
-    T.StructField("airline", T.StringType()),
-    T.StructField("_updated_us", T.LongType()),
-])
-
-
-def _none(v):
-    return None if pd.isna(v) else v
-
-
-def _last_row(pdf: pd.DataFrame) -> dict:
-    ordered = pdf.sort_values(_ORDER, kind="mergesort", na_position="first")
-    return ordered.iloc[-1].to_dict()
 
+def active_state_stream(messages: DataFrame) -> DataFrame:
+    """Update-mode stream of each aircraft's latest report in arrival order.
 
-def _rank(row: dict) -> tuple:
-    return tuple(row[c] for c in _ORDER)
-
-
-def active_state_updates(ttl: timedelta = STATE_TTL):
-    """Group function keeping each aircraft's last report by arrival order.
-
-    A key's state is evicted once the event-time watermark (broker time) passes
-    its report time plus ``ttl``. Eviction only frees memory: a later report of
-    the aircraft arrives later and would replace the evicted row anyway, and
-    readers apply the expiry for their own analysis time.
+    The state is one row per aircraft with its arrival rank, so micro-batches may come
+    in any order. There is no watermark: no report is dropped for being late. Readers
+    apply the expiry for their own analysis time.
     """
-    ttl_ms = int(ttl.total_seconds() * 1000)
-
-    def update(key, chunks, state):
-        (icao24,) = key
-        if state.hasTimedOut:
-            state.remove()
-            return
-        best = None
-        if state.exists:
-            best = dict(zip(ACTIVE_STATE_SCHEMA.fieldNames(), state.get))
-        for pdf in chunks:
-            if pdf.empty:
-                continue
-            cand = _last_row(pdf)
-            if best is None or _rank(cand) > _rank(best):
-                best = cand
-        if best is None:
-            return
-        stored = tuple(_none(best[c]) for c in ACTIVE_STATE_SCHEMA.fieldNames())
-        state.update(stored)
-        updated = _none(best["_updated_us"])
-        if updated is not None:
-            expires_ms = int(updated // 1000) + ttl_ms
-            state.setTimeoutTimestamp(max(expires_ms, state.getCurrentWatermarkMs() + 1))
-        row = {"icao24": icao24, **{c: _none(best[c]) for c in _VALUES}, "removed": False}
-        yield pd.DataFrame([row], columns=ACTIVE_OUTPUT_SCHEMA.fieldNames())
-
-    return update
-
-
-def _state_input(enriched: DataFrame) -> DataFrame:
-    return enriched.where(F.col("icao24").isNotNull()).select(
-        "icao24", "arrival", F.unix_micros("arrival").alias("_arrival_us"), "topic", "partition",
-        "offset", "callsign", "lat", "lon", "velocity", "altitude", "airline",
-        F.unix_micros("updated_at").alias("_updated_us"))
-
-
-def active_state_stream(messages: DataFrame, ttl: timedelta = STATE_TTL,
-                        arrival_slack: str = "1 hour") -> DataFrame:
-    """Update-mode stream of each aircraft's latest report; idle state is evicted.
-
-    The watermark runs on broker arrival time, which only lags when the broker
-    clock goes back by more than ``arrival_slack``; report times may be late
-    by any amount and are never dropped.
-    """
-    enriched = ingest.enriched_from_messages(messages.withWatermark("timestamp", arrival_slack))
-    rows = _state_input(enriched)
-    return rows.groupBy("icao24").applyInPandasWithState(
-        active_state_updates(ttl), ACTIVE_OUTPUT_SCHEMA, ACTIVE_STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout)
+    enriched = ingest.enriched_from_messages(messages).where(F.col("icao24").isNotNull())
+    values = [F.unix_micros("updated_at").alias(c) if c == "_updated_us" else F.col(c) for c in _VALUES]
+    last = F.max_by(F.struct(*values), F.struct("arrival", "topic", "partition", "offset"))
+    return enriched.groupBy("icao24").agg(last.alias("last")).select("icao24", "last.*", F.lit(False).alias("removed"))
 
 
 # ---------------------------------------------------------------- box entries

@@ -1,3 +1,4 @@
+import pytest
 """Edge cases of state merges, expiry, retention and the daily rollup, on hand-written rows."""
 
 import os
@@ -209,3 +210,32 @@ def test_cleanup_of_an_empty_history(spark):
     create_tables(store)
     result = jobs.cleanup_history(store, AS_OF)
     assert result.n_removed == 0 and store.read("flight_logs", jobs.PARTITIONED_HISTORY_SCHEMA).count() == 0
+
+
+def test_a_large_date_is_written_by_many_tasks(spark, tmp_path):
+    from flightfold.plans.jobs import write_history_by_day
+    name, size = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        rows = spark.range(0, 200_000, 1, 8).selectExpr("id", "timestamp '2024-03-01 10:00:00' as created_at", "sha2(string(id), 256) as icao24")
+        write_history_by_day(rows, str(tmp_path / "history"))
+    finally:
+        spark.conf.set(name, before)
+    files = [f for f in (tmp_path / "history" / "log_date=2024-03-01").iterdir() if f.suffix == ".parquet"]
+    assert len(files) > 1
+
+
+def test_visits_are_split_by_fractions_of_a_second(spark):
+    from flightfold.operators.tracks import box_visits
+    rows = spark.sql("""select 'a' as icao24, explode(array(timestamp '2024-03-01 10:00:00', timestamp '2024-03-01 12:00:00.8')) as created_at""")
+    assert box_visits(rows).count() == 2
+
+
+def test_only_decimal_text_is_a_number(spark):
+    from flightfold.operators.ingest import snapshot_reports
+    texts = ["36.1", " 7 ", "-1e2", "NaN", "36.1d", "36.1f", "0x1p3", "x", None]
+    states = [["abc123", None, None, None, None, "1", text, None, None, None] for text in texts]
+    rows = snapshot_reports(spark.createDataFrame([(1, states)], "time long, states array<array<string>>")).orderBy("pos").collect()
+    found = [row.latitude for row in rows]
+    assert found[:1] == [pytest.approx(36.1)] and found[1:3] == [7.0, -100.0] and found[3] != found[3] and found[4:] == [None] * 5

@@ -179,3 +179,22 @@ def test_history_ids_are_reproducible(spark, tables, landed):
     assert rowset(first.select("id", "topic", "partition", "offset")) == \
         rowset(second.select("id", "topic", "partition", "offset"))
     assert first.select("id").distinct().count() == first.count()
+
+
+def test_active_state_does_not_depend_on_the_order_of_files(spark, tables, tmp_path):
+    """The newest messages are read first; older ones must neither replace them nor be dropped."""
+    land_in_files(tables, str(tmp_path))
+    folder = os.path.join(tmp_path, "messages.parquet")
+    for i, name in enumerate(sorted(os.listdir(folder), reverse=True)):
+        os.utime(os.path.join(folder, name), (time.time() + i, time.time() + i))
+    expected = rowset(streams.stream_active_state(spark, tables))
+    assert expected and rowset(streams.stream_active_state(spark, str(tmp_path), max_per_trigger=1)) == expected
+
+
+def test_batch_without_reports_in_the_box_writes_nothing(spark, tables):
+    job = IngestJob(TableStore(spark, run_dir(spark, "outside")))
+    outside = read_messages(spark, tables).limit(3).withColumn("value", F.lit(
+        '{"timestamp": 1709300000, "icao24": "abc123", "longitude": 1.0, "latitude": 1.0}').cast("binary"))
+    job.process_batch(outside, 0)
+    assert job.store.current_version("active_flights") is None
+    assert not job.store._exists(job.history_path) and not job.store._exists(job.batches_path)
