@@ -83,13 +83,14 @@ def learn(labelled: DataFrame) -> QualityModel:
 
     sample = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("quality", "text") \
         .mapInArrow(by_batch(run), "quality long, counts array<float>").toPandas()
-    counts = np.array([*sample["counts"]], float).reshape(-1, KINDS * KINDS + 1)
+    counts = np.array([*sample["counts"]], np.float32).reshape(-1, KINDS * KINDS + 1)
     rows = len(counts)
-    weights = np.log((1 + rows) / (1 + (counts > 0).sum(0))) + 1
+    weights = (np.log((1 + rows) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     terms = unit(np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * weights)
-    centre = terms.mean(0) if rows else np.zeros(terms.shape[1])
-    directions = np.linalg.eigh((terms - centre).T @ (terms - centre))[1][:, ::-1][:, :DIRECTIONS]
-    return QualityModel(weights, centre, directions, unit((terms - centre) @ directions), sample["quality"].to_numpy(float))
+    centre = terms.mean(0) if rows else np.zeros(terms.shape[1], np.float32)
+    terms -= centre
+    directions = np.linalg.eigh(terms.T @ terms)[1][:, ::-1][:, :DIRECTIONS]
+    return QualityModel(weights, centre, directions, unit(terms @ directions), sample["quality"].to_numpy(float))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
