@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -101,9 +101,16 @@ def learn(labelled: DataFrame) -> ToxicityModel:
                          .orderBy("order").limit(TAUGHT_BY + CALIBRATED_BY), "sample")
     share = CALIBRATED_BY / (TAUGHT_BY + CALIBRATED_BY)
     held = F.pmod(F.xxhash64("order"), F.lit(1000)) < 1000 * share
+    limits = calibrate(sample.where(held), vocabulary(sample.where(~held)))
+    whole = vocabulary(sample)  # the limits are set, so all of the sample may teach
+    return replace(limits, ordinary=whole.ordinary, toxic=whole.toxic)
+
+
+def vocabulary(sample: DataFrame) -> ToxicityModel:
+    """A model with the ordinary words and toxic segments of ``sample`` and default limits."""
     # A word counts once after each different word, so that copies of a text count once.
     words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}']+)"), F.lit(1)), lambda w: w)
-    pairs = sample.where(~held).select("toxic", F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("last"))).alias("pair"))
+    pairs = sample.select("toxic", F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("last"))).alias("pair"))
     counts = materialize(pairs.select("toxic", "pair.word", "pair.last").where("word is not null").distinct().groupBy("word").agg(
         F.sum("toxic").cast("double").alias("k"), F.sum(1 - F.col("toxic")).cast("double").alias("m")), "words")
     all_toxic, all_plain = counts.agg(F.sum("k"), F.sum("m")).first()
@@ -121,7 +128,7 @@ def learn(labelled: DataFrame) -> ToxicityModel:
     # of a segment and a longer one that nearly always continues it, the longer one
     kept = [x for x in segments if not any(y.segment != x.segment and y.segment.startswith(x.segment) and y.k >= 0.95 * x.k for y in segments)]
     toxic = [x.segment.encode() for x in reversed(kept)]
-    return calibrate(sample.where(held), ToxicityModel(tuple(reversed(ordinary)), tuple(toxic)))
+    return ToxicityModel(tuple(reversed(ordinary)), tuple(toxic))
 
 
 def calibrate(sample: DataFrame, model: ToxicityModel) -> ToxicityModel:
