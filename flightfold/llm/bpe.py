@@ -120,7 +120,7 @@ class RankCodec:
             ranks = {base64.b64decode(token): int(id) for token, id in map(bytes.split, file)}
         # the pattern takes a piece whole: it was split before
         merger = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-        self.pieces = WordCache(lambda pieces: [np.array(merger.encode_ordinary(x), "<u4").tobytes() for x in pieces])
+        self.pieces = WordCache(lambda pieces: [np.array(merger.encode_ordinary(x), "<u4").tobytes() for x in pieces], limit=200_000)
         self.tokens = {id: token for token, id in ranks.items()}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -147,14 +147,31 @@ def rank_codec(path: str) -> RankCodec:
     return RankCodec(path)
 
 
+def _encoded(docs: DataFrame, path: str, id_column: str, text_column: str, with_text: bool) -> DataFrame:
+    names = ["doc_id", "ids", "decoded"][:3 if with_text else 2]
+
+    def run(batches):
+        for batch in batches:
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            for first, last in in_groups(texts):  # small batches back, whatever the size of those that come
+                ids = rank_codec(path).encode(texts[first:last])
+                columns = [batch.column(0).slice(first, last - first), pa.array(ids, pa.binary())]
+                if with_text:
+                    columns.append(pa.array(map(rank_codec(path).decode, ids), pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
+
+    rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
+    return rows.mapInArrow(run, "doc_id long, ids binary" + ", decoded binary" * with_text)
+
+
 def encode(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(doc_id, ids): the ids of each whole text as little-endian unsigned 32-bit integers; a null text counts as empty."""
-    def run(batch):
-        ids = rank_codec(path).encode([text or "" for text in batch.column(1).to_pylist()])
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+    return _encoded(docs, path, id_column, text_column, with_text=False)
 
-    rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
-    return rows.mapInArrow(by_batch(run), "doc_id long, ids binary")
+
+def round_trip(docs: DataFrame, path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, with one Python worker for both: (doc_id, ids, decoded)."""
+    return _encoded(docs, path, id_column, text_column, with_text=True)
 
 
 def decode(encoded: DataFrame, path: str) -> DataFrame:

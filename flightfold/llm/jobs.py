@@ -26,8 +26,7 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE of all documents and back: token counts and digests of the ids and of the decoded text."""
-    path = tokenizer_file(BYTE_RANKS)
-    decoded = bpe.decode(bpe.encode(read_table(spark, tables_dir, "documents"), path), path)
+    decoded = bpe.round_trip(read_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_RANKS))
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

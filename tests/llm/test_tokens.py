@@ -86,6 +86,7 @@ def test_byte_ids_and_round_trip(docs):
     library = tiktoken.Encoding("whole", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = dict(DOCS)
     rows = bpe.decode(bpe.encode(docs, path), path).collect()
+    assert sorted(bpe.round_trip(docs, path).collect(), key=str) == sorted(rows, key=str)
     assert len(rows) == len(texts)
     for row in rows:
         text = texts[row.doc_id] or ""
