@@ -97,15 +97,20 @@ def state_rows(enriched: DataFrame) -> DataFrame:
     return enriched.select(*keep, *SHARED_COLUMNS, "updated_at")
 
 
-def history_id(topic="topic", partition="partition", offset="offset") -> Column:
+#: Topics that row ids can tell apart.
+MAX_TOPICS = 2048
+
+
+def history_id(topics: dict[str, int], topic="topic", partition="partition", offset="offset") -> Column:
     """A 64-bit row id that a replay of the same message reproduces.
 
-    11 bits of topic hash, 12 bits of partition and 40 bits of offset.
+    11 bits for the topic's number in ``topics`` (a null topic counts as ""), 12 bits of partition and 40 bits of offset.
     """
     t = F.col(topic) if isinstance(topic, str) else topic
     p = F.col(partition) if isinstance(partition, str) else partition
     o = F.col(offset) if isinstance(offset, str) else offset
-    topic_bits = F.shiftleft(F.xxhash64(t).bitwiseAND(F.lit(0x7FF)), 52)
+    numbers = F.create_map(*[F.lit(x) for pair in topics.items() for x in pair])
+    topic_bits = F.shiftleft(numbers[F.coalesce(t, F.lit(""))].cast("long"), 52)
     part_bits = F.shiftleft(p.cast("long").bitwiseAND(F.lit(0xFFF)), 40)
     return topic_bits.bitwiseOR(part_bits).bitwiseOR(o.bitwiseAND(F.lit(0xFFFFFFFFFF)))
 

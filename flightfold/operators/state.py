@@ -18,6 +18,8 @@ from flightfold.config import SHARED_COLUMNS, STATE_TTL
 from flightfold.operators.history import time_range
 
 STATE_COLUMNS = [*SHARED_COLUMNS, "updated_at"]
+#: Where a report came from, in arrival order.
+MESSAGE_COLUMNS = {"arrival": "timestamp", "topic": "string", "partition": "int", "offset": "long"}
 
 
 def latest_per_key(df: DataFrame, key: str | list, order: list, columns: list | None = None) -> DataFrame:
@@ -56,35 +58,31 @@ def expire_active(state: DataFrame, as_of: datetime, ttl=STATE_TTL, column: str
     return state.where(F.col(column).isNull() | (F.col(column) >= cutoff))
 
 
-def upsert_active(state: DataFrame, batch: DataFrame, order: str = "arrival") -> DataFrame:
-    """Merge enriched reports into the latest-position table.
+def merge_reports(state: DataFrame, batch: DataFrame, order: str = "arrival") -> DataFrame:
+    """The latest report of each aircraft in ``state`` or ``batch``, with the message it came from.
 
-    Each aircraft with a report takes its last report whole (nulls included):
-    by arrival order (broker time, topic, partition, offset) with
-    ``order="arrival"``, or by report time with ``order="event_time"``.
-    Aircraft with no report keep their stored row. Null ids never enter state.
+    An aircraft's row is its last report, whole (nulls included): by arrival order
+    (broker time, topic, partition, offset) with ``order="arrival"``, or by report time
+    with ``order="event_time"``. Batches may come in any order if ``state`` keeps the message
+    columns; without them, its rows count as older than every message. Null ids never enter state.
     """
-    incoming = batch.where(F.col("icao24").isNotNull())
-    stored = state.select(
-        *STATE_COLUMNS,
-        F.lit(0).alias("_src"),
-        F.lit(None).cast("timestamp").alias("arrival"),
-        F.lit(None).cast("string").alias("topic"),
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-    )
-    fresh = incoming.select(
-        *STATE_COLUMNS, F.lit(1).alias("_src"), "arrival", "topic", "partition", "offset"
-    )
-    if order == "arrival":
-        rank = ["_src", "arrival", "topic", "partition", "offset"]
-    elif order == "event_time":
-        rank = [*nulls_lowest("updated_at"), "_src", "arrival", "topic", "partition", "offset"]
-    else:
+    known = set(state.columns)
+    stored = state.select(*STATE_COLUMNS, *[
+        (F.col(name) if name in known else F.lit(None)).cast(kind).alias(name) for name, kind in MESSAGE_COLUMNS.items()])
+    stored = stored.withColumn("_from_message", F.col("topic").isNotNull())
+    fresh = batch.where(F.col("icao24").isNotNull()).select(*STATE_COLUMNS, *MESSAGE_COLUMNS, F.lit(True).alias("_from_message"))
+    rank = ["_from_message", *MESSAGE_COLUMNS]
+    if order == "event_time":
+        rank = [*nulls_lowest("updated_at"), *rank]
+    elif order != "arrival":
         raise ValueError(f"unknown order {order!r}")
-    merged = stored.unionByName(fresh)
-    return latest_per_key(merged, "icao24", rank, [c for c in STATE_COLUMNS if c != "icao24"]) \
-        .select(*STATE_COLUMNS)
+    columns = [*STATE_COLUMNS, *MESSAGE_COLUMNS]
+    return latest_per_key(stored.unionByName(fresh), "icao24", rank, [c for c in columns if c != "icao24"]).select(*columns)
+
+
+def upsert_active(state: DataFrame, batch: DataFrame, order: str = "arrival") -> DataFrame:
+    """Merge enriched reports into the latest-position table, as :func:`merge_reports` ranks them."""
+    return merge_reports(state, batch, order).select(*STATE_COLUMNS)
 
 
 def state_from_history(history: DataFrame, at: datetime, ttl=STATE_TTL) -> DataFrame:

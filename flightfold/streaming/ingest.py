@@ -6,8 +6,9 @@ Per non-empty micro-batch (``foreachBatch``):
 2. append it to history, partitioned by (log_date, batch_id) with dynamic
    overwrite, so a replayed batch id rewrites exactly its own files;
 3. reduce it to one report per aircraft (a partial aggregate, safe for hot
-   keys), merge it into the state version below this batch id, expire, and
-   write the result as state version ``batch_id``;
+   keys) and merge it into the latest reports below this batch id. These keep
+   every aircraft and the message its report came from, so batches may come in
+   any order; the rows that have not expired are the new state version;
 4. record the batch's row count;
 5. when retention is on and the clock's date has changed since the last run,
    rewrite history without rows older than the retention window. Running it
@@ -45,6 +46,8 @@ STORED_HISTORY_SCHEMA = T.StructType(
        T.StructField("offset", T.LongType()), T.StructField("arrival", T.TimestampType())]
     + [f for f in HISTORY_SCHEMA.fields if f.name != "id"]
     + [T.StructField("log_date", T.DateType()), T.StructField("batch_id", T.LongType())])
+REPORTS_SCHEMA = T.StructType(STATE_SCHEMA.fields + [STORED_HISTORY_SCHEMA[name] for name in st.MESSAGE_COLUMNS])
+TOPICS_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("number", T.IntegerType())])
 BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                  T.StructField("n_rows", T.LongType())])
 RETENTION_LOG_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
@@ -70,6 +73,7 @@ class IngestJob:
         self.airlines = airlines
         self.quarantine = quarantine
         self._last_version = None
+        self._topics: dict[str, int] | None = None
         self._written: list[int] = []
         self.retention = retention
         self._history_version = None
@@ -102,7 +106,19 @@ class IngestJob:
         """Start from an existing latest-position table (as version -1)."""
         if self.store.current_version("active_flights") is None:
             self.store.write("active_flights", state.select(*STATE_SCHEMA.fieldNames()), version=0)
-            self._last_version = 0
+
+    def _topic_numbers(self, topics) -> dict[str, int]:
+        """A number for each topic seen so far, kept in the store before any row id uses it."""
+        if self._topics is None:
+            self._topics = {row.topic: row.number for row in self.store.read_or_empty("topics", TOPICS_SCHEMA).collect()}
+        new = sorted(set(topics) - set(self._topics))
+        if new:
+            numbers = self._topics | {topic: len(self._topics) + i for i, topic in enumerate(new)}
+            if len(numbers) > ingest.MAX_TOPICS:
+                raise ValueError(f"one history holds at most {ingest.MAX_TOPICS} topics")
+            self.store.write("topics", self.spark.createDataFrame([*numbers.items()], TOPICS_SCHEMA))
+            self._topics = numbers
+        return self._topics
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
@@ -113,11 +129,13 @@ class IngestJob:
                 # Messages that cannot yield a well-typed report are set aside with their reason.
                 (message_quarantine(batch).write.mode("overwrite")
                  .parquet(f"{self.quarantine_path}/batch_id={batch_id}"))
-            n_rows = enriched.count()
+            per_topic = {row.topic: row["count"] for row in
+                         enriched.groupBy(F.coalesce("topic", F.lit("")).alias("topic")).count().collect()}
+            n_rows = sum(per_topic.values())
             if n_rows == 0:
                 return  # nothing inside the box: no history, no new state version, no log entry
             history = enriched.select(
-                ingest.history_id().alias("id"), "topic", "partition", "offset", "arrival",
+                ingest.history_id(self._topic_numbers(per_topic)).alias("id"), "topic", "partition", "offset", "arrival",
                 *[c for c in HISTORY_SCHEMA.fieldNames() if c != "id"],
                 F.to_date("created_at").alias("log_date"),
                 F.lit(batch_id).cast("long").alias("batch_id"))
@@ -132,12 +150,16 @@ class IngestJob:
             # is listed only on the first batch after a start.
             version = batch_id + 1
             if self._last_version is not None and self._last_version < version:
-                previous = self.spark.read.schema(STATE_SCHEMA).parquet(
-                    self.store.version_dir("active_flights", self._last_version))
+                previous = self.spark.read.schema(REPORTS_SCHEMA).parquet(
+                    self.store.version_dir("latest_reports", self._last_version))
             else:
-                previous = self.store.read_or_empty("active_flights", STATE_SCHEMA, below=version)
-            merged = st.upsert_active(previous, enriched, order=self.order)
-            current = st.expire_active(merged, self.clock(), self.ttl)
+                previous = self.store.read("latest_reports", REPORTS_SCHEMA, below=version)
+                if previous is None:
+                    previous = self.store.read_or_empty("active_flights", STATE_SCHEMA, below=version)
+            merged = st.merge_reports(previous, enriched, order=self.order)
+            self.store.write("latest_reports", merged.hint("rebalance"), version=version)
+            latest = self.spark.read.schema(REPORTS_SCHEMA).parquet(self.store.version_dir("latest_reports", version))
+            current = st.expire_active(latest, self.clock(), self.ttl).select(*STATE_SCHEMA.fieldNames())
             self.store.write("active_flights", current.hint("rebalance"), version=version)
             self._last_version = version
             self._forget_old_versions(version)
@@ -177,7 +199,9 @@ class IngestJob:
             self._written.append(version)
         self._written.sort()
         while len(self._written) > keep:
-            self.store.drop_version("active_flights", self._written.pop(0))
+            old = self._written.pop(0)
+            self.store.drop_version("active_flights", old)
+            self.store.drop_version("latest_reports", old)
 
     def start(self, messages: DataFrame, available_now: bool = True):
         """Start the stream; with ``available_now`` it stops once the input is consumed."""

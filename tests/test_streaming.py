@@ -94,6 +94,39 @@ def test_ingest_restart_and_replay(spark, tables, tmp_path):
     assert rowset(second.state(as_of)) == rowset(expected.select(*state.STATE_COLUMNS))
 
 
+def test_latest_positions_do_not_depend_on_batch_order(spark, tables):
+    as_of = analysis_time(spark)
+    messages = read_messages(spark, tables)
+    seed = read_state(spark, tables)
+    expected = state.expire_active(state.upsert_active(seed, ingest.enriched_from_messages(messages)), as_of)
+    times = messages.selectExpr("percentile(unix_micros(timestamp), array(0.5, 0.98)) as p").first().p
+    micros = F.unix_micros("timestamp")
+    parts = [messages.where(micros > times[1]), messages.where((micros > times[0]) & (micros <= times[1])),
+             messages.where(micros <= times[0])]
+    job = IngestJob(TableStore(spark, run_dir(spark, "newest-first")), clock=lambda: as_of)
+    job.seed_state(seed)
+    for i, part in enumerate(parts):
+        if i == 2:  # a restart
+            job = IngestJob(job.store, clock=lambda: as_of)
+        job.process_batch(part, i)
+    assert rowset(job.state(as_of)) == rowset(expected.select(*state.STATE_COLUMNS))
+
+
+def test_ids_are_unique_across_topics(spark, tables):
+    as_of = analysis_time(spark)
+    one = ingest.geofence(ingest.parse_reports(read_messages(spark, tables))).select("topic", "partition", "offset").limit(1)
+    message = read_messages(spark, tables).join(one, ["topic", "partition", "offset"]).select(*read_messages(spark, tables).columns)
+    # Made-up topic names: the same message in a hundred topics.
+    many = message.withColumn("topic", F.explode(F.transform(F.sequence(F.lit(0), F.lit(99)), lambda i: F.format_string("feed-%02d", i))))
+    job = IngestJob(TableStore(spark, run_dir(spark, "topics")), clock=lambda: as_of)
+    job.process_batch(many.where("topic >= 'feed-50'"), 0)
+    job.process_batch(many, 1)
+    ids = {(r.topic, r.id) for r in job.history().collect()}
+    assert len(ids) == len({id for _, id in ids}) == 100
+    IngestJob(job.store, clock=lambda: as_of).process_batch(many, 1)
+    assert {(r.topic, r.id) for r in job.history().collect()} == ids
+
+
 def test_stream_enriched_and_tap(spark, tables, landed):
     assert keys(streams.stream_enriched(spark, landed, 1)) == keys(topic.enriched_reports(spark, tables))
     assert streams.message_debug_tap(spark, landed, 1).count() == read_messages(spark, tables).count()
