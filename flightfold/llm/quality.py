@@ -9,6 +9,7 @@ nearest vote with their cosine as weight.
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -75,22 +76,33 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
-def learn(labelled: DataFrame) -> QualityModel:
-    """A model from at most SAMPLE rows of ``labelled`` (doc_id, text, quality as 0 or 1); without any, every score is 0.5."""
-    def run(batch):
-        counts = [term_counts(text).astype(np.float32) for text in batch.column(1).to_pylist()]
-        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(counts, pa.list_(pa.float32()))], ["quality", "counts"])
-
-    sample = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("quality", "text") \
-        .mapInArrow(by_batch(run), "quality long, counts array<float>").toPandas()
-    counts = np.array([*sample["counts"]], np.float32).reshape(-1, KINDS * KINDS + 1)
+def fit(counts: np.ndarray, labels: np.ndarray) -> QualityModel:
+    """A model from the term counts of documents, one row each, and their labels."""
     rows = len(counts)
     weights = (np.log((1 + rows) / (1 + (counts > 0).sum(0))) + 1).astype(np.float32)
     terms = unit(np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * weights)
     centre = terms.mean(0) if rows else np.zeros(terms.shape[1], np.float32)
     terms -= centre
     directions = np.linalg.eigh(terms.T @ terms)[1][:, ::-1][:, :DIRECTIONS]
-    return QualityModel(weights, centre, directions, unit(terms @ directions), sample["quality"].to_numpy(float))
+    return QualityModel(weights, centre, directions, unit(terms @ directions), labels)
+
+
+def learn(labelled: DataFrame) -> QualityModel:
+    """A model from at most SAMPLE rows of ``labelled`` (doc_id, text, quality as 0 or 1); without any, every score is 0.5.
+
+    One task fits this bounded sample, so Spark's driver receives only the small model.
+    """
+    def run(batches):
+        counts, labels = [np.zeros((0, KINDS * KINDS + 1), np.float32)], []
+        for batch in batches:
+            labels += batch.column(0).to_pylist()
+            counts += [term_counts(text).astype(np.float32)[None] for text in batch.column(1).to_pylist()]
+        model = pickle.dumps(fit(np.concatenate(counts), np.array(labels, float)))
+        yield pa.RecordBatch.from_arrays([pa.array([model], pa.binary())], ["model"])
+
+    sample = labelled.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE).select("quality", "text")
+    fitted = sample.coalesce(1).mapInArrow(run, "model binary").collect()  # no row at all if Spark knows the sample to be empty
+    return pickle.loads(fitted[0].model) if fitted else fit(np.zeros((0, KINDS * KINDS + 1), np.float32), np.zeros(0))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
