@@ -1,46 +1,94 @@
-"""Removal of passages that repeat across documents, by overlapping windows of three lines.
+"""Removal of passages that repeat across documents, by overlapping windows of sentences.
 
-Three consecutive lines that aren't blank are one window. A window that occurs more than once
-anywhere stays where it occurs first, by doc_id and position; the lines that later
-occurrences cover are removed, overlapping ones together.
+Three consecutive sentences are one window. So are one or two that are long together, and
+all of a text that has only one or two. A window that occurs more than once anywhere stays
+where it occurs first, by doc_id and position; the sentences that later occurrences
+cover are removed, overlapping ones together.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightfold.llm.common import join_by_key, materialize
 
-LINES = 3
+SENTENCES = 3
+#: Sentences are long from so many words on, or so many bytes, as some scripts put no spaces between words.
+LONG_WORDS, LONG_BYTES = 50, 300
+CLOSING = "\"'”’»)\\]」』）"
+#: Where a sentence ends within a line: before white space, or right after a full-width mark.
+#: Each side begins with a cheap test that fails at most letters.
+SENTENCE_END = (rf"(?=\s)(?<![\w,])(?<=[.!?…؟۔।॥。！？][{CLOSING}]{{0,2}})(?=\s+\S)"
+                rf"|(?<=[’-？])(?<=[。！？][{CLOSING}]?)(?=[^\s。！？{CLOSING}])")
+SPACE = " \t\r\f\x0b"
+
+
+def _pieces(text: str) -> Column:
+    """All sentences of a text and its blank lines, in order, with the number of their line."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, at: F.transform(
+        F.split(line, SENTENCE_END), lambda piece: F.struct(at.alias("line"), piece.alias("piece")))))
+
+
+def _windows(sentences: str) -> Column:
+    """(window, from, to) for the windows of ``sentences`` (at, hash, words, bytes): their hash, first and last place."""
+    def starting(i):
+        following = [F.get(sentences, i + k) for k in range(SENTENCES)]
+        windows = []
+        for size in range(1, SENTENCES + 1):
+            run = following[:size]
+            counts = F.lit(True) if size == SENTENCES else (F.size(sentences) == size) | (
+                sum(x["words"] for x in run) >= LONG_WORDS) | (sum(x["bytes"] for x in run) >= LONG_BYTES)
+            window = F.when((i + size <= F.size(sentences)) & counts, F.xxhash64(*[x["hash"] for x in run]))
+            windows.append(F.struct(window.alias("window"), run[0]["at"].alias("from"), run[-1]["at"].alias("to")))
+        return F.filter(F.array(*windows), lambda w: w["window"].isNotNull())
+
+    return F.flatten(F.transform(sentences, lambda _, i: starting(i)))
+
+
+def _kept_text(i: Column, k: Column) -> Column:
+    """Piece ``i``, the ``k``-th that is kept, after a line feed if it starts a line."""
+    own, line_before = F.get("pieces", i), F.get("pieces", F.get("kept", k - 1))["line"]
+    starts_line = line_before.isNull() | (line_before < own["line"])
+    cut_before = starts_line & (F.get("pieces", i - 1)["line"] == own["line"])
+    return F.concat(F.when(line_before < own["line"], "\n").otherwise(""),
+                    F.when(cut_before, F.ltrim(own["piece"], F.lit(SPACE))).otherwise(own["piece"]))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, removed_lines), one row for each row of ``docs`` (doc_id, text, ...).
+    """(doc_id, text, removed_lines, removed_sentences), one row for each row of ``docs`` (doc_id, text, ...).
 
-    Lines end at line feeds and are compared exactly. Blank lines (only white space) belong to no
-    window and stay. A text with fewer than three other lines stays as it is, and so does null.
+    Sentences end at line feeds and after full stops, question and exclamation marks; they are
+    compared exactly, but for white space around them. Blank lines (only white space) belong to no
+    window and stay, and so does null. ``removed_lines`` counts the lines of which nothing is left.
     Rows that repeat a doc_id and a text count as one document.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.expr(
-        r"filter(transform(split(text, '\n'), (line, i) -> struct(i as at, if(line rlike '\\S', xxhash64(line), null) as hash)), x -> x.hash is not null)").alias("lines"))
-    windows = hashed.where(F.size("lines") >= LINES).select("doc_id", "text_hash", F.explode(F.expr(
-        f"""transform(sequence(0, size(lines) - {LINES}), i -> struct(
-            xxhash64(lines[i].hash, lines[i + 1].hash, lines[i + 2].hash) as window, i as n, transform(slice(lines, i + 1, {LINES}), x -> x.at) as covers))""")).alias("w")) \
-        .select("doc_id", "text_hash", "w.window", "w.n", "w.covers")
-    windows = materialize(windows, "windows")
-    repeated = materialize(windows.groupBy("window").agg(
-        F.min(F.struct("doc_id", "text_hash", "n")).alias("first"), F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "repeated")
-    found = join_by_key(windows, repeated, "window", windows.count())
-    same = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))) & (F.col("text_hash") == F.col("first.text_hash"))
-    # in the document of the first occurrence, lines of that occurrence stay
-    kept = F.when(same, F.greatest(F.lit(0), F.col("first.n") + LINES - F.col("n"))).otherwise(0)
-    covered = found.select("doc_id", "text_hash", F.explode(F.slice("covers", kept + 1, LINES)).alias("at")) \
-        .groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("covered"))
+    trimmed = F.filter(F.transform(_pieces("text"), lambda x, at: F.struct(at.alias("at"), F.btrim(x["piece"], F.lit(SPACE)).alias("said"))),
+                       lambda x: x["said"] != "")
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(trimmed, lambda x: F.struct(
+        x["at"].alias("at"), F.xxhash64(x["said"]).alias("hash"), F.octet_length(x["said"]).alias("bytes"),
+        (F.length(x["said"]) - F.length(F.replace(x["said"], F.lit(" "), F.lit(""))) + 1).alias("words"))).alias("sentences"))
+    windows = materialize(hashed.select("doc_id", "text_hash", F.explode(_windows("sentences")).alias("w")).select("doc_id", "text_hash", "w.*"), "windows")
+    # counted first, so that only windows that repeat are ordered
+    repeated = materialize(windows.groupBy("window").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "repeated")
+    found = materialize(join_by_key(windows, repeated, "window", windows.count()), "found")
+    first = materialize(found.groupBy("window", "group_size").agg(F.min(F.struct("doc_id", "text_hash", "from", "to")).alias("first")), "first")
+    found = join_by_key(found.drop("group_size"), first, "window", found.count())
+    same = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    # in the document of the first occurrence, sentences of that occurrence stay
+    start = F.when(same, F.greatest("from", F.col("first.to") + 1)).otherwise(F.col("from"))
+    covered = found.select("doc_id", "text_hash", F.struct(start.alias("from"), "to").alias("range")).where("range.from <= range.to") \
+        .groupBy("doc_id", "text_hash").agg(F.collect_set("range").alias("covered"))
     texts = docs.withColumn("text_hash", F.xxhash64("text")).alias("d")
     match = F.expr("d.doc_id <=> c.doc_id and d.text_hash = c.text_hash")
     joined = texts.join(covered.alias("c"), match, "left").select("d.doc_id", "d.text", "c.covered")
-    left = F.expr(r"array_join(filter(split(text, '\n'), (line, i) -> not array_contains(covered, i)), '\n')")
-    return joined.select("doc_id", F.when(F.col("covered").isNull(), F.col("text")).otherwise(left).alias("text"),
-                         F.coalesce(F.size("covered"), F.lit(0)).alias("removed_lines"))
+    removed = F.filter(F.flatten(F.transform("covered", lambda x: F.sequence(x["from"], x["to"]))),
+                       lambda i: F.btrim(F.get("pieces", i)["piece"], F.lit(SPACE)) != "")
+    rest = joined.withColumn("pieces", F.when(F.col("covered").isNotNull(), _pieces("text"))) \
+        .withColumn("kept", F.array_except(F.sequence(F.lit(0), F.size("pieces") - 1), removed))
+    lines = F.size(F.array_distinct(F.transform("kept", lambda i: F.get("pieces", i)["line"])))
+    return rest.select(
+        "doc_id", F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform("kept", _kept_text), "")).alias("text"),
+        F.when(F.col("covered").isNull(), 0).otherwise(F.element_at("pieces", -1)["line"] + 1 - lines).alias("removed_lines"),
+        F.when(F.col("covered").isNull(), 0).otherwise(F.size("pieces") - F.size("kept")).alias("removed_sentences"))

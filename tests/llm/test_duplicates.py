@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from flightfold.llm import exact, lines, similar, vectors
 from flightfold.llm.shingles import shingle_sets
 from flightfold.session import run_dir
-from tests.llm.rows import near_copies
+from tests.llm.rows import near_copies, sentence
 
 
 def smallest_reachable(ids, linked):
@@ -96,6 +97,21 @@ def test_repeated_passages(spark):
                     (8, "1\n2\n3", 0), (8, "1\n2\n3", 0)]
 
 
+def test_repeated_sentences_within_lines(spark):
+    rng = random.Random(8)
+    passage = " ".join(" ".join(sentence(rng, 11)) + "." for _ in range(5))  # 55 words
+    long = " ".join(sentence(rng, 55)) + "."
+    wide = "雨が山に降る。川は海へ行く！「鳥が歌う。」"
+    docs = {1: f"One start. {passage} One end.", 2: f"Two start.  {passage} Two end.\n\nTwo more.", 3: f"{passage} Three end.\nMore.", 4: f"Four. {passage}",
+            5: f"Five. {long} Five end.", 6: f"Six. {long} Six end.", 7: "Short text. All of it.", 8: "Short text. All of it.", 9: "Short text. Not all.",
+            10: f"{wide}石。", 11: f"葉。{wide}根。", 12: long}
+    frame = spark.createDataFrame([*docs.items()], "doc_id long, text string").repartition(3)
+    rows = {r.doc_id: (r.text, r.removed_lines, r.removed_sentences) for r in lines.remove_repeated_passages(frame).collect()}
+    changed = {2: ("Two start. Two end.\n\nTwo more.", 0, 5), 3: ("Three end.\nMore.", 0, 5), 4: ("Four.", 0, 5), 6: ("Six. Six end.", 0, 1), 8: ("", 1, 2),
+               11: ("葉。根。", 0, 3), 12: ("", 1, 1)}
+    assert rows == {i: changed.get(i, (text, 0, 0)) for i, text in docs.items()}
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(3)
     rows = []
