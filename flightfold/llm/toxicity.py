@@ -1,7 +1,7 @@
 """Toxic documents by compression distance: which of two zstandard dictionaries suits a text's windows better?
 
 One dictionary holds ordinary vocabulary, the other the same and, before it, what is typical of
-toxic documents. A window is a word between the same two neighbours. Its gain is how much
+toxic documents. A window is a word between the same neighbours. Its gain is how much
 shorter the toxic dictionary compresses it. Letters are written with a check byte of the
 word up to there, so that a match means a common beginning, not letters shared by chance.
 Documents are scored by their share of windows with a large gain; both limits are
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections import Counter
 from dataclasses import dataclass, replace
 from functools import cache
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from flightfold.llm.common import WordCache, by_batch, materialize
 
-#: Letters, the apostrophe, and all bytes of characters beyond ASCII; A-Z are lower-cased before.
-WORD = re.compile(rb"[a-z'\x80-\xff]+")
+#: Scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3005, 0x312F), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
 #: At most so many labelled documents teach the dictionaries, and calibrate the limits.
 TAUGHT_BY, CALIBRATED_BY = 8000, 4000
 ORDINARY_WORDS, TOXIC_SEGMENTS = 600, 2000
@@ -35,6 +36,28 @@ LARGEST_GAIN = 12
 CUT = 0.3
 
 
+def _letters(unspaced: bool) -> str:
+    """A character class of the letters, with their marks, that are or aren't of UNSPACED scripts."""
+    ranges: list[list[int]] = []
+    for code in range(0x40000):
+        if unicodedata.category(chr(code))[0] in "LM" and any(a <= code <= b for a, b in UNSPACED) == unspaced:
+            if ranges and ranges[-1][1] == code - 1:
+                ranges[-1][1] = code
+            else:
+                ranges.append([code, code])
+    return "[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in ranges) + "]"
+
+
+@cache
+def _word_pattern() -> re.Pattern:
+    return re.compile(f"{_letters(False)}+|{_letters(True)}+")
+
+
+def split_words(text: str | None) -> list[str]:
+    """The words of ``text`` in lower case, for learning and scoring alike: letters only."""
+    return _word_pattern().findall((text or "").lower())
+
+
 def spell(words: list[bytes]) -> bytes:
     out = bytearray()
     for word in words:
@@ -75,7 +98,7 @@ def _gain_cache(ordinary: tuple[bytes, ...], toxic: tuple[bytes, ...]) -> WordCa
     before = [b"of", b"and", b"the"]
 
     def gains(words):
-        windows = [spell([*before, word]) for word in words]
+        windows = [spell([*before, word.encode()]) for word in words]
         return [min(LARGEST_GAIN, max(0, len(plain.compress(x)) - len(typical.compress(x)))) for x in windows]
 
     return WordCache(gains)
@@ -86,7 +109,7 @@ def document_gains(texts: list[str | None], ordinary: tuple[bytes, ...], toxic:
     windows = _gain_cache(ordinary, toxic)
     out = np.zeros((len(texts), LARGEST_GAIN + 1), np.int64)
     for row, text in zip(out, texts):
-        counts = Counter(windows.look_up(WORD.findall((text or "").encode().lower())))
+        counts = Counter(windows.look_up(split_words(text)))
         for gain, count in counts.items():
             row[:gain + 1] += count
     return out
@@ -108,9 +131,13 @@ def learn(labelled: DataFrame) -> ToxicityModel:
 
 def vocabulary(sample: DataFrame) -> ToxicityModel:
     """A model with the ordinary words and toxic segments of ``sample`` and default limits."""
+    def split(batch):
+        words = pa.array([split_words(text) for text in batch.column(1).to_pylist()], pa.list_(pa.string()))
+        return pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), words], ["toxic", "words"])
+
     # A word counts once after each different word, so that copies of a text count once.
-    words = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}']+)"), F.lit(1)), lambda w: w)
-    pairs = sample.select("toxic", F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("last"))).alias("pair"))
+    words = F.col("words")
+    pairs = sample.select("toxic", "text").mapInArrow(by_batch(split), "toxic long, words array<string>").select("toxic", F.explode(F.arrays_zip(words.alias("word"), F.concat(F.array(F.lit("")), words).alias("last"))).alias("pair"))
     counts = materialize(pairs.select("toxic", "pair.word", "pair.last").where("word is not null").distinct().groupBy("word").agg(
         F.sum("toxic").cast("double").alias("k"), F.sum(1 - F.col("toxic")).cast("double").alias("m")), "words")
     all_toxic, all_plain = counts.agg(F.sum("k"), F.sum("m")).first()
@@ -120,9 +147,9 @@ def vocabulary(sample: DataFrame) -> ToxicityModel:
     usual = all_toxic / (all_toxic + all_plain)
     k, m = F.col("k"), F.col("m")
     plain_part = F.when(m > 0, m * F.log(m / (k + m) / (1 - usual))).otherwise(0.0)
-    segments = counts.where("k > 0 or m > 0").select("k", "m", F.explode(F.expr(
-        f"transform(sequence({SHORTEST}, greatest({SHORTEST}, least(length(word), {LONGEST}))), n -> left(word, n))")).alias("segment")) \
-        .where(F.length("segment") >= SHORTEST).groupBy("segment").agg(F.sum("k").alias("k"), F.sum("m").alias("m")) \
+    shortest = SHORTEST
+    segments = counts.where("k > 0 or m > 0").where(f"length(word) >= {shortest}").select("k", "m", F.explode(F.expr(
+        f"transform(sequence({shortest}, least(length(word), {LONGEST})), n -> left(word, n))")).alias("segment")).groupBy("segment").agg(F.sum("k").alias("k"), F.sum("m").alias("m")) \
         .where("k >= 5 and k > m").withColumn("evidence", k * F.log(k / (k + m) / usual) + plain_part) \
         .where(F.col("evidence") > 2 * math.log(all_toxic)).orderBy(F.desc("evidence"), "segment").limit(TOXIC_SEGMENTS).collect()
     # of a segment and a longer one that nearly always continues it, the longer one

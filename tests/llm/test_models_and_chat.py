@@ -28,6 +28,10 @@ def test_classifiers_without_labels_and_with_odd_texts(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, toxicity.learn(none)).collect()} == {0.0}
 
 
+def test_words_are_lower_case_letters():
+    assert toxicity.split_words("“Ärger” don't ÉTÉ 12x") == ["ärger", "don", "t", "été", "x"]
+
+
 # Made-up turns, with a null speaker, a null text, a repeated row, a repeated turn number and rows without a place.
 TURNS = [("a", 0, "system", "Be brief."), ("a", 1, "user", "Hi"), ("a", 2, "assistant", "Hello"), ("a", 2, "assistant", "Hello"), ("a", 3, None, None),
          ("a", 70, "user", "Bye"), ("b", 0, "system", "Alone"), ("c", 0, "ann", "x"), ("c", 0, "bob", "y"), (None, 0, "user", "lost"), ("a", None, "user", "late")]
