@@ -1,7 +1,8 @@
 """Toxic documents by compression distance: which of two zstandard dictionaries suits a text's windows better?
 
 One dictionary holds ordinary vocabulary, the other the same and, before it, what is typical of
-toxic documents. A window is a word between the same neighbours. Its gain is how much
+toxic documents. A window is a word between the same neighbours; where a script puts no spaces
+between words, one begins at every letter. Its gain is how much
 shorter the toxic dictionary compresses it. Letters are written with a check byte of the
 word up to there, so that a match means a common beginning, not letters shared by chance.
 Documents are scored by their share of windows with a large gain; both limits are
@@ -27,6 +28,10 @@ from flightfold.llm.common import WordCache, by_batch, materialize
 
 #: Scripts without spaces between words: Thai to Tibetan, Burmese, Khmer, Chinese and Japanese.
 UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3005, 0x312F), (0x31F0, 0x31FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF))
+#: The first letter of those scripts. From here on two letters may be a word.
+WIDE = chr(UNSPACED[0][0])
+#: A longer run of letters is read like a script without spaces.
+LONGEST_WORD = 40
 #: At most so many labelled documents teach the dictionaries, and calibrate the limits.
 TAUGHT_BY, CALIBRATED_BY = 8000, 4000
 ORDINARY_WORDS, TOXIC_SEGMENTS = 600, 2000
@@ -54,15 +59,27 @@ def _word_pattern() -> re.Pattern:
 
 
 def split_words(text: str | None) -> list[str]:
-    """The words of ``text`` in lower case, for learning and scoring alike: letters only."""
-    return _word_pattern().findall((text or "").lower())
+    """The words of ``text`` in lower case, for learning and scoring alike: letters only.
+
+    A run without spaces gives overlapping pieces of LONGEST letters, one from each letter on.
+    """
+    runs = _word_pattern().findall((text or "").lower())
+    if not runs or (max(runs) < WIDE and max(map(len, runs)) <= LONGEST_WORD):
+        return runs
+    words = []
+    for run in runs:
+        if len(run) > LONGEST_WORD or any(a <= ord(run[0]) <= b for a, b in UNSPACED):
+            words += [run[i:i + LONGEST] for i in range(max(1, len(run) - 1))]
+        else:
+            words.append(run)
+    return words
 
 
 def spell(words: list[bytes]) -> bytes:
     out = bytearray()
     for word in words:
         check = 7
-        for letter in word[:40]:
+        for letter in word:
             check = (check * 33 + letter) & 255
             out += bytes((letter, check))
         out += b"  "
@@ -147,7 +164,7 @@ def vocabulary(sample: DataFrame) -> ToxicityModel:
     usual = all_toxic / (all_toxic + all_plain)
     k, m = F.col("k"), F.col("m")
     plain_part = F.when(m > 0, m * F.log(m / (k + m) / (1 - usual))).otherwise(0.0)
-    shortest = SHORTEST
+    shortest = f"if(word < '{WIDE}', {SHORTEST}, 2)"
     segments = counts.where("k > 0 or m > 0").where(f"length(word) >= {shortest}").select("k", "m", F.explode(F.expr(
         f"transform(sequence({shortest}, least(length(word), {LONGEST})), n -> left(word, n))")).alias("segment")).groupBy("segment").agg(F.sum("k").alias("k"), F.sum("m").alias("m")) \
         .where("k >= 5 and k > m").withColumn("evidence", k * F.log(k / (k + m) / usual) + plain_part) \

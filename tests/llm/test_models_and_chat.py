@@ -1,6 +1,7 @@
 """Classifiers on held-out documents, and dialogues against a plain rendering."""
 
 import os
+import random
 
 import pytest
 
@@ -28,8 +29,32 @@ def test_classifiers_without_labels_and_with_odd_texts(spark):
     assert {r.score for r in toxicity.score_toxicity(docs, toxicity.learn(none)).collect()} == {0.0}
 
 
-def test_words_are_lower_case_letters():
+def test_toxic_words_in_quotes_capitals_and_text_without_spaces(spark):
+    # Made-up texts; the words that stand for insults are harmless.
+    rng = random.Random(3)
+    plain = ["".join(rng.choices("абвгдежзиклмнопрст", k=7)) for _ in range(300)]
+    letters = "山川雨雪木石花鳥風月星空海田林森"
+
+    def text(insult, unspaced):
+        if unspaced:
+            run = "".join(rng.choices(letters, k=60))
+            return run[:45] + insult + run[45:]
+        return " ".join([*rng.choices(plain, k=20), insult, *rng.choices(plain, k=20)])
+
+    rows = [(i, text(("茶碗" if i % 4 < 2 else "кастрюля") if i % 2 else "", i % 4 < 2), i % 2) for i in range(400)]
+    model = toxicity.learn(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    asked = [text("кастрюля", False), text("“КАСТРЮЛЯ”", False), text("\u00a0—Кастрюля", False), text("'кастрюля'", False), text("茶碗", True),
+             text("", False), text("", True)]
+    frame = spark.createDataFrame([*enumerate(asked)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(frame, model).collect()}
+    assert [scores[i] >= toxicity.CUT for i in range(len(asked))] == [True] * 5 + [False] * 2
+
+
+def test_long_runs_are_split_whole():
     assert toxicity.split_words("“Ärger” don't ÉTÉ 12x") == ["ärger", "don", "t", "été", "x"]
+    run = "".join(chr(0x4E00 + i) for i in range(100))
+    assert {c for word in toxicity.split_words(run) for c in word} == {*run}
+    assert toxicity.split_words("a" * 60 + "b")[-1] == "ab"
 
 
 # Made-up turns, with a null speaker, a null text, a repeated row, a repeated turn number and rows without a place.
