@@ -27,7 +27,8 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     ``trained`` lists the spans of ``text`` (start, length, in characters) to learn from: all that the
     perspective's speaker says, with the mark that ends the turn. ``part`` numbers the
-    stretches of TURNS turn numbers, so a dialogue of any length has bounded rows.
+    stretches of TURNS turn numbers, so a dialogue of any length has bounded rows. Later parts begin with
+    the narrators' turns that open the first one; ``turns`` doesn't count these again.
 
     A null role is the speaker ``unknown``, a null text is empty. Rows that repeat all four columns
     are one turn; different rows with one turn number follow each other by role and text.
@@ -43,6 +44,13 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     key = F.coalesce(F.concat(F.lit("r"), F.col("alone")), F.concat(F.lit("c"), F.col("conv_id"))).alias("dialogue")
     rows = rows.select(key, "conv_id", "part", "turn", "speaker", "said")
     parts = rows.groupBy("dialogue", "conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "said"))).alias("said"))
+    narrated = F.transform("said", lambda x: x["speaker"].isin(*NARRATORS))
+    before_others = F.when(F.array_position(narrated, False) > 0, F.array_position(narrated, False) - 1).otherwise(F.size("said")).cast("int")
+    openings = parts.groupBy("dialogue").agg(
+        F.min("part").alias("first"), F.max("part").alias("last"), F.min_by(F.slice("said", F.lit(1), before_others), "part").alias("opening")) \
+        .where("first < last and size(opening) > 0").drop("last")
+    parts = parts.withColumn("turns", F.size("said")).join(openings, "dialogue", "left") \
+        .withColumn("said", F.when(F.col("part") > F.col("first"), F.concat("opening", "said")).otherwise(F.col("said")))
     speakers = rows.where(~F.col("speaker").isin(*NARRATORS)).select("dialogue", F.col("speaker").alias("perspective")).distinct()
     rendered = parts.join(speakers, "dialogue").withColumn("segments", F.transform("said", lambda x: F.struct(
         _header(x["speaker"], F.col("perspective")).alias("header"), F.concat(x["said"], F.lit("<|im_end|>\n")).alias("body"),
@@ -55,6 +63,6 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         return F.struct((start + F.length(x["body"])).alias("at"), F.when(x["own"], F.concat(sofar["spans"], span)).otherwise(sofar["spans"]).alias("spans"))
 
     return rendered.select(
-        "conv_id", "perspective", "part", F.size("said").alias("turns"),
+        "conv_id", "perspective", "part", "turns",
         F.array_join(F.transform("segments", lambda x: F.concat(x["header"], x["body"])), "").alias("text"),
         F.aggregate("segments", nothing, add, lambda x: x["spans"]).alias("trained"))

@@ -73,7 +73,8 @@ def test_rotated_perspectives(spark):
         for own in {r[2] or "unknown" for r in mates} - {"system"}:
             speaker = role or "unknown"
             head = "system" if speaker == "system" else "assistant" if speaker == own else f"user name={speaker}"
-            said = expected.setdefault((conv, own, turn // 64 if placed else None, None if placed else row), ["", []])
+            opening = "<|im_start|>system\nBe brief.<|im_end|>\n" if placed and turn >= 64 else ""
+            said = expected.setdefault((conv, own, turn // 64 if placed else None, None if placed else row), [opening, []])
             said[0] += f"<|im_start|>{head}\n"
             body = f"{text or ''}<|im_end|>\n"
             if speaker == own:
