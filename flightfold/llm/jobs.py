@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightfold.llm import bpe, chat, exact, lines, packing, quality, similar, token_files, toxicity, vectors
+from flightfold.llm import bpe, chat, exact, language, lines, packing, quality, resampling, similar, token_files, toxicity, vectors
 from flightfold.llm.common import read_table
 from flightfold.llm.tokens import tokenizer_file
 from flightfold.session import run_dir
 
-WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
+WORD_TOKENIZER, BYTE_RANKS, PIECES = "word_bpe_49k.json", "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 CUT = 0.3
 
 
@@ -98,3 +98,15 @@ def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that an earlier document has."""
     return lines.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of all documents, learned from four fifths of those whose language is known."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language.learn(docs.where(fold("doc_id", 5) != 0), tokenizer_file(PIECES))
+    return language.predict_language(docs, model).select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their likeness to the benchmark's texts, and the rank of the twentieth that is drawn by it."""
+    return resampling.resample(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
