@@ -4,12 +4,12 @@ The pieces are those of a published tokenizer, together with all single bytes, s
 of every script can be cut. Each language has its own probability for every piece, learned
 by expectation maximisation from the word counts of all labelled documents. A forward pass over a word adds
 up the probabilities of all its segmentations; a text's probability is the product over its words.
-Words repeat, so each worker passes over a word once and remembers the result.
+Words repeat, so each worker passes over a word once and remembers the result for later texts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -31,18 +31,29 @@ LONGEST_WORD = 16
 LONGEST_PIECE = 8
 #: How often the probabilities are estimated anew.
 ROUNDS = 3
-#: A worker remembers at most so many words.
-REMEMBERED = 200_000
+#: A worker remembers at most so many units.
+REMEMBERED = 400_000
 #: Words are cut into pieces in blocks of this many.
 BLOCK = 1000
 
 
-def split_words(text: str | None) -> list[str]:
-    """All letters of ``text`` in lower case, in words of at most LONGEST_WORD letters."""
-    words = WORDS.findall((text or "").lower())
-    if words and max(map(len, words)) > LONGEST_WORD:
-        words = [word[i:i + LONGEST_WORD] for word in words for i in range(0, len(word), LONGEST_WORD)]
-    return words
+#: ASCII letters and all bytes beyond ASCII; the others part units.
+UNIT_BYTES = bytes(c if c >= 128 or 65 <= c <= 90 or 97 <= c <= 122 else 32 for c in range(256))
+#: Units of more bytes are cut into words at once, so that nothing long is remembered.
+LONGEST_UNIT = 48
+
+
+def split_words(text: str) -> list[str]:
+    """All letters of ``text``, in words of at most LONGEST_WORD letters."""
+    return [word[i:i + LONGEST_WORD] for word in WORDS.findall(text) for i in range(0, len(word), LONGEST_WORD)]
+
+
+def split_units(text: str | None) -> list[bytes]:
+    """``text`` in lower case, cut at ASCII characters that aren't letters. Most units are one word; some hold marks beyond ASCII."""
+    units = (text or "").lower().encode().translate(UNIT_BYTES).split()
+    if units and max(map(len, units)) > LONGEST_UNIT:
+        return [part for unit in units for part in ([unit] if len(unit) <= LONGEST_UNIT else [word.encode() for word in split_words(unit.decode())])]
+    return units
 
 
 def _key(piece: bytes) -> int:
@@ -71,7 +82,7 @@ def vocabulary_size(path: str) -> int:
 def find_pieces(words: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
     """(sizes, pieces): each word's bytes, and the number of the piece at [length - 1, start, word], or that of no piece."""
     data = [word.encode() for word in words]
-    sizes = np.array([*map(len, data)])
+    sizes = np.array([*map(len, data)], np.int64)
     width = int(sizes.max(initial=0))
     letters = np.zeros((width + LONGEST_PIECE, len(words)), np.uint64)
     letters[:width] = np.frombuffer(b"".join(word.ljust(width, b"\0") for word in data), np.uint8).reshape(len(words), width).T
@@ -142,15 +153,19 @@ def chances_of(used: np.ndarray) -> np.ndarray:
 
 
 def count_words(labelled: DataFrame) -> DataFrame:
-    """(word, lang, n): how many documents of ``labelled`` (text, lang) have each word."""
+    """(word, lang, n): how often ``labelled`` (text, lang) has each word, counting a unit once per document."""
     def count(batches):
         for batch in batches:
-            counts = Counter()
+            units, words = defaultdict(Counter), Counter()
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                counts.update((word, lang) for word in {*split_words(text.as_py())})
-            keys = [*counts]
+                units[lang].update({*split_units(text.as_py())})
+            for lang, counts in units.items():
+                for unit, n in counts.items():
+                    for word in split_words(unit.decode()):
+                        words[word, lang] += n
+            keys = [*words]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in keys], pa.string()), pa.array([x[1] for x in keys], pa.string()), pa.array([*counts.values()], pa.int64())], ["word", "lang", "n"])
+                [pa.array([x[0] for x in keys], pa.string()), pa.array([x[1] for x in keys], pa.string()), pa.array([*words.values()], pa.int64())], ["word", "lang", "n"])
 
     return labelled.select("text", "lang").mapInArrow(count, "word string, lang string, n long").groupBy("word", "lang").agg(F.sum("n").alias("n"))
 
@@ -189,40 +204,52 @@ def learn(labelled: DataFrame, path: str) -> LanguageModel:
 
 
 class Scorer:
-    """Log probabilities of texts in every language of a model. It holds at most REMEMBERED words."""
+    """Log probabilities of texts in every language of a model. It remembers at most REMEMBERED units."""
 
     def __init__(self, model: LanguageModel):
         self.model, self.rows = model, {}
-        self.logs = np.zeros((REMEMBERED, len(model.languages)), np.float32)
+        self.logs = np.zeros((REMEMBERED, len(model.languages) + 1), np.float32)  # the last column counts words
 
-    def remember(self, words: list[str]) -> None:
-        """Make sure that all of ``words``, no more than REMEMBERED, are held; others may be forgotten."""
-        new = [word for word in dict.fromkeys(words) if word not in self.rows]
+    def remember(self, units: list[bytes]) -> None:
+        """Make sure that all of ``units``, no more than REMEMBERED, are held; others may be forgotten."""
+        new = [unit for unit in dict.fromkeys(units) if unit not in self.rows]
         if len(self.rows) + len(new) > REMEMBERED:
-            self.rows, new = {}, [*dict.fromkeys(words)]
+            self.rows, new = {}, [*dict.fromkeys(units)]
         new.sort(key=len)  # words of a block then need little padding
         for start in range(0, len(new), BLOCK):
             part = new[start:start + BLOCK]
-            sizes, pieces = find_pieces(part, self.model.path)
-            whole = forward(pieces, self.model.chances)[sizes, np.arange(len(part))]
+            split = [split_words(unit.decode()) for unit in part]
+            owner = np.repeat(np.arange(len(part)), [*map(len, split)])
+            sizes, pieces = find_pieces([word for words in split for word in words], self.model.path)
+            whole = forward(pieces, self.model.chances)[sizes, np.arange(len(sizes))]
             rows = range(len(self.rows), len(self.rows) + len(part))
-            self.logs[rows.start:rows.stop] = np.log(np.maximum(whole, 1e-300))
+            own = self.logs[rows.start:rows.stop]
+            own[:] = 0
+            np.add.at(own, owner, np.column_stack([np.log(np.maximum(whole, 1e-300)), np.ones(len(sizes))]))
             self.rows.update(zip(part, rows))
 
     def score(self, text: str | None) -> np.ndarray | None:
         """The log probability of ``text`` by language; None without letters."""
-        words = split_words(text)
-        if not words:
-            return None
-        total = np.zeros(len(self.model.languages))
-        for start in range(0, len(words), REMEMBERED):
-            part = words[start:start + REMEMBERED]
+        units = split_units(text)
+        total = np.zeros(len(self.model.languages) + 1)
+        for start in range(0, len(units), REMEMBERED):
+            part = units[start:start + REMEMBERED]
             rows = [*map(self.rows.get, part)]
             if None in rows:
                 self.remember(part)
                 rows = [*map(self.rows.get, part)]
             total += self.logs[rows].sum(0, dtype=float)
-        return total
+        return total[:-1] if total[-1] else None
+
+
+_latest: list[Scorer] = []
+
+
+def scorer_of(model: LanguageModel) -> Scorer:
+    """A worker's scorer, kept from task to task as long as the model is the same."""
+    if not _latest or _latest[0].model is not model:
+        _latest[:] = [Scorer(model)]
+    return _latest[0]
 
 
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -234,7 +261,7 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
-        scorer = Scorer(shared.value)
+        scorer = scorer_of(shared.value)
         for batch in batches:
             languages, scores = [], []
             for text in batch.column(1):

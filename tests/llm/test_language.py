@@ -50,10 +50,10 @@ def test_odd_texts_and_missing_languages(spark, path):
     rows = [("the hill and the river", "en"), ("der Berg und der Fluss", "de"), ("гора и река", "ru"), (None, "fr"), ("la montagne", None)]
     model = language.learn(spark.createDataFrame(rows, "text string, lang string"), path)
     assert model.languages == ("de", "en", "ru")
-    docs = [(1, None), (2, ""), (3, "12 !?"), (4, "THE RIVER"), (5, "река " * 300_000), (6, "undderfluss" * 1000), (None, "und")]
+    docs = [(1, None), (2, ""), (3, "12 !?"), (8, "— “ 12 ”"), (4, "THE RIVER"), (5, "река " * 300_000), (6, "undderfluss" * 1000), (None, "und")]
     frame = spark.createDataFrame([(i, text, "x") for i, text in docs], "doc_id long, text string, score string")
     assert {row.doc_id: row.lang_pred for row in language.predict_language(frame, model).collect()} == {
-        1: "und", 2: "und", 3: "und", 4: "en", 5: "ru", 6: "de", None: "de"}
+        1: "und", 2: "und", 3: "und", 8: "und", 4: "en", 5: "ru", 6: "de", None: "de"}
     nothing = language.learn(frame.selectExpr("text", "'en' as lang").limit(0), path)
     assert {(row.lang_pred, row.score) for row in language.predict_language(frame, nothing).collect()} == {("und", 0.0)}
 
