@@ -45,6 +45,8 @@ def ingest_main(argv) -> None:
     parser.add_argument("--kafka")
     parser.add_argument("--topic")
     parser.add_argument("--landed")
+    parser.add_argument("--starting", choices=["latest", "earliest"],
+                        help="where a new ingest begins: by default at the latest message of a Kafka topic, at the earliest landed one")
     parser.add_argument("--max-per-trigger", type=int)
     parser.add_argument("--once", action="store_true")
     parser.add_argument("--quarantine", action="store_true")
@@ -54,13 +56,14 @@ def ingest_main(argv) -> None:
     args = parser.parse_args(argv)
     spark = build_session(master=args.master)
     if args.kafka:
-        stream = read_message_stream(spark, args.kafka, fmt="kafka", topic=args.topic,
+        stream = read_message_stream(spark, args.kafka, fmt="kafka", topic=args.topic, starting=args.starting or "latest",
                                      max_per_trigger=args.max_per_trigger)
     else:
         stream = read_message_stream(spark, args.landed, max_per_trigger=args.max_per_trigger)
     retention = timedelta(days=args.retention_days) if args.retention_days else None
     job = IngestJob(TableStore(spark, args.store), quarantine=args.quarantine, retention=retention)
-    query = job.start(stream, available_now=args.once)
+    # Kafka keeps the position by itself; for landed files the job does.
+    query = job.start(stream, available_now=args.once, starting="earliest" if args.kafka else args.starting or "earliest")
     query.awaitTermination()
 
 

@@ -1,11 +1,15 @@
 """Decoding of message payloads into position reports.
 
 A value is decoded as UTF-8 (invalid bytes become U+FFFD) and parsed once with
-``from_json``. The time is read as a typed integer field. The other fields are
-read as VARIANT so that their JSON type can be checked: text fields keep
-strings (``icao24`` also takes a number, as its decimal text), number fields
-keep JSON numbers (NaN included) as 32-bit floats, and any other type, a
-quoted number among them, gives null while the sibling fields survive.
+``from_json``. All fields are read as VARIANT so that their JSON type can be
+checked: the time keeps an integer, text fields keep strings (``icao24`` also
+takes a number, as its decimal text), number fields keep JSON numbers (NaN
+included) as 32-bit floats, and any other type, a quoted number among them,
+gives null while the sibling fields survive.
+
+Spark's reader stops after the first JSON value and ignores what follows. So the
+text is read as the first element of an array that a known last element closes:
+only text that is exactly one value leaves these two.
 """
 
 from __future__ import annotations
@@ -18,14 +22,9 @@ from flightfold.config import REPORT_FIELDS
 NUMERIC_FIELDS = ("longitude", "latitude", "altitude", "velocity")
 TEXT_FIELDS = ("icao24", "callsign", "country")
 
-# One parse per message: a typed integer time, VARIANT for the fields whose JSON type is checked.
-PARSE_DDL = (
-    "`timestamp` bigint, `icao24` variant, `callsign` variant, `country` variant, "
-    "`longitude` variant, `latitude` variant, `altitude` variant, `velocity` variant"
-)
-
-# Every field as VARIANT, for validation reports that need each field's JSON type.
-VARIANT_DDL = ", ".join(f"`{name}` variant" for name in REPORT_FIELDS)
+_FIELDS = ", ".join(f"`{name}`: variant" for name in REPORT_FIELDS)
+_LAST = "_last"
+VALUES_DDL = f"array<struct<{_FIELDS}, `{_LAST}`: int>>"
 
 
 def _col(c) -> Column:
@@ -59,10 +58,15 @@ def text_value(v: Column, allow_number: bool = False) -> Column:
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 
-def ends_as_object(text: Column) -> Column:
-    """The text ends with ``}`` (after trailing JSON whitespace). Spark's reader stops
-    after the first value, so this rejects an object followed by other content."""
-    return F.rtrim(text, F.lit(" \t\n\r")).endswith("}")
+def json_values(text: Column) -> Column:
+    """The text as the first element of an array of objects, before a last one of this library."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_LAST}":1}}]')), VALUES_DDL, JSON_OPTIONS)
+
+
+def one_object(values: str = "_values") -> Column:
+    """The fields of the only object in a column made by :func:`json_values`; null if the text was anything else."""
+    v = F.col(values)
+    return F.when((F.size(v) == 2) & (F.get(v, 1)[_LAST] == 1), F.get(v, 0))
 
 
 def number_value(v: Column) -> Column:
@@ -70,16 +74,11 @@ def number_value(v: Column) -> Column:
     return F.when(is_json_number(variant_type(v)), F.try_variant_get(v, "$", "float"))
 
 
-def report_struct(text: Column) -> Column:
-    """Struct of the eight report fields parsed from JSON text; null unless one object."""
-    return F.when(ends_as_object(text), F.from_json(text, PARSE_DDL, JSON_OPTIONS))
-
-
 def report_columns(parsed: str = "_report") -> list[Column]:
-    """Typed report columns from a struct column produced by :func:`report_struct`."""
+    """Typed report columns from a struct column produced by :func:`one_object`."""
     p = F.col(parsed)
     return [
-        p["timestamp"].alias("timestamp"),
+        F.when(variant_type(p["timestamp"]) == "BIGINT", F.try_variant_get(p["timestamp"], "$", "bigint")).alias("timestamp"),
         text_value(p["icao24"], allow_number=True).alias("icao24"),
         text_value(p["callsign"]).alias("callsign"),
         text_value(p["country"]).alias("country"),

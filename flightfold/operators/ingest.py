@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightfold.config import BOX_LAT, BOX_LON, REPORT_FIELDS, SHARED_COLUMNS
 from flightfold.functions.callsign import airline_name, clean_callsign
-from flightfold.functions.reports import message_text, report_columns, report_struct
+from flightfold.functions.reports import json_values, message_text, one_object, report_columns
 from flightfold.functions.times import epoch_to_timestamp
 
 IDENTITY = ("topic", "partition", "offset")
@@ -30,13 +30,13 @@ def parse_reports(messages: DataFrame) -> DataFrame:
     """One report per message, with the message identity and its arrival time.
 
     Columns: topic, partition, offset, arrival, then the eight report fields.
-    A null value or text that is not a JSON object gives eight nulls.
+    A null value or text that is not exactly one JSON object gives eight nulls.
     """
     parsed = messages.select(
         *IDENTITY,
         F.col("timestamp").alias("arrival"),
-        report_struct(message_text("value")).alias("_report"),
-    )
+        json_values(message_text("value")).alias("_values"),
+    ).select(*IDENTITY, "arrival", one_object("_values").alias("_report"))
     # inline(array(struct)) emits exactly one row per message. As a generator it
     # keeps later filters (such as the geofence) above the parse, so each value
     # is parsed once instead of once per filtered and once per projected field.

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from flightfold.config import REPORT_FIELDS
 from flightfold.functions.callsign import airline_code, airline_name, is_known_code
-from flightfold.functions.reports import (
-    JSON_OPTIONS, NUMERIC_FIELDS, VARIANT_DDL, ends_as_object, is_json_number, message_text,
-)
+from flightfold.functions.reports import NUMERIC_FIELDS, is_json_number, json_values, message_text, one_object
 from flightfold.functions.times import hour_start
 
 
@@ -114,16 +112,12 @@ def _field_checks(f: Column, name: str) -> tuple[Column, Column, Column]:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Per message: identity, whether its value is one JSON object, and per-field checks."""
-    text = message_text("value")
-    # One parse: text that is not a JSON object lands in the corrupt-record field.
-    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"}
     parsed = messages.select(
         "topic", "partition", "offset",
         F.col("value").isNull().alias("null_value"),
-        F.coalesce(ends_as_object(text), F.lit(False)).alias("_ends"),
-        F.from_json(text, VARIANT_DDL + ", `_corrupt_record` string", options).alias("_f"),
-    )
-    is_object = F.col("_f").isNotNull() & F.col("_f._corrupt_record").isNull() & F.col("_ends")
+        json_values(message_text("value")).alias("_values"),
+    ).select("topic", "partition", "offset", "null_value", one_object("_values").alias("_f"))
+    is_object = F.col("_f").isNotNull()
     cols = []
     for name in REPORT_FIELDS:
         missing, json_null, wrong = _field_checks(F.col("_f")[name], name)

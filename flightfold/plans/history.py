@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightfold.operators import graph
+from flightfold.operators import encounters, graph
 from flightfold.operators import history as ops
 from flightfold.operators import state as st
 from flightfold.operators import tracks
@@ -250,3 +250,9 @@ def next_position_forecast(spark: SparkSession, tables_dir: str, as_of=None,
     from flightfold.operators import models
     return models.next_position_forecast(read_history(spark, tables_dir), read_state(spark, tables_dir),
                                          analysis_time(spark, as_of), horizon)
+
+
+def close_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Safety review: pairs of aircraft that came close to each other, per UTC day."""
+    use_utc(spark)
+    return encounters.close_encounters(read_history(spark, tables_dir))

@@ -7,10 +7,12 @@ resulting table is returned as a DataFrame read back from storage.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
+from datetime import date, datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +20,20 @@ from flightfold.config import DAILY_STATS_SCHEMA, HISTORY_RETENTION, HISTORY_SCH
 from flightfold.operators import history as hist
 from flightfold.operators import maintenance as mt
 from flightfold.operators import messages as msg
+from flightfold.operators.ingest import enriched_from_messages
+from flightfold.plans.topic_sql import AIRLINE_SQL, ENRICHED_SQL
 from flightfold.session import analysis_time, run_dir, use_utc, work_dir
 from flightfold.sources.store import TableStore, create_tables
-from flightfold.sources.tables import read_daily_stats, read_history, read_messages, table_exists
+from flightfold.sources.tables import read_daily_stats, read_history, read_messages, read_state, table_exists
+from flightfold.streaming.ingest import topic_numbers
+
+log = logging.getLogger(__name__)
 
 PARTITIONED_HISTORY_SCHEMA = T.StructType(
     HISTORY_SCHEMA.fields + [T.StructField("log_date", T.DateType())])
+JOB_LOG_SCHEMA = T.StructType([
+    T.StructField("job", T.StringType()), T.StructField("ran_at", T.TimestampType()), T.StructField("n_rows", T.LongType()),
+])
 QUARANTINE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()), T.StructField("reason", T.StringType()),
@@ -58,39 +68,60 @@ class CleanupResult:
     n_removed: int
 
 
-def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION,
-                    schema: T.StructType | None = None,
-                    partition_by: tuple | None = None) -> CleanupResult:
-    """Rewrite stored history without rows older than ``as_of - keep``; report how many went.
+def report_run(store: TableStore, job: str, n_rows: int) -> None:
+    """Log how many rows a job changed, and keep it in the store's table ``job_log``."""
+    log.info("%s: %d rows", job, n_rows)
+    now = datetime.now(timezone.utc)
+    row = store.spark.createDataFrame([(job, now, n_rows)], JOB_LOG_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{store.root}/job_log")
 
-    Only partitions on or after the cutoff date (and the no-date partition) are
-    read for the new version; older partitions are counted from metadata-pruned
-    scans and left out of it.
-    """
-    spark = store.spark
+
+def job_log(store: TableStore) -> DataFrame:
+    """(job, ran_at, n_rows) of all runs so far."""
+    return store.spark.read.schema(JOB_LOG_SCHEMA).parquet(f"{store.root}/job_log")
+
+
+def stored_history(store: TableStore, schema: T.StructType | None = None) -> DataFrame:
+    """The stored history with every column it has (the streaming ingest adds message identity and a batch_id)."""
     version = store.current_version("flight_logs")
     if version is None:
         raise FileNotFoundError(f"no history table in {store.root}")
-    # Keep every stored column and the stored partitioning (the streaming ingest
-    # adds message identity columns and a batch_id partition level).
-    path = store.version_dir("flight_logs", version)
-    if schema is None:
-        try:
-            current = spark.read.parquet(path)
-        except AnalysisException:  # a version with no data files yet: the plain layout
-            current = spark.read.schema(PARTITIONED_HISTORY_SCHEMA).parquet(path)
-    else:
-        current = spark.read.schema(schema).parquet(path)
-    if partition_by is None:
-        partition_by = ("log_date", "batch_id") if "batch_id" in current.columns else ("log_date",)
+    try:
+        return store.scan("flight_logs", version, schema)
+    except AnalysisException:  # a version with no data files yet: the plain layout
+        return store.scan("flight_logs", version, PARTITIONED_HISTORY_SCHEMA)
+
+
+def _partition_columns(history: DataFrame) -> list[str]:
+    return [c for c in ("log_date", "batch_id") if c in history.columns]
+
+
+def _date_of(folder: str) -> date | None:
+    """The report date of a partition folder; None for reports without a time."""
+    value = next(part for part in folder.split("/") if part.startswith("log_date=")).split("=", 1)[1]
+    return None if value.startswith("__") else date.fromisoformat(value)
+
+
+def cleanup_history(store: TableStore, as_of, keep=HISTORY_RETENTION,
+                    schema: T.StructType | None = None) -> CleanupResult:
+    """Drop stored history older than ``as_of - keep``; report how many rows went.
+
+    Expired dates leave the table with their whole partition folders, and only the date of the
+    cutoff is rewritten, without its expired rows. All later dates are kept as they are.
+    """
+    current = stored_history(store, schema)
+    version = store.current_version("flight_logs")
     cutoff = mt.retention_cutoff(as_of, keep)
-    cutoff_day = F.lit(cutoff.date())
-    n_removed = (current.where(F.col("log_date") <= cutoff_day)
-                 .where(F.col("created_at") < F.lit(cutoff)).count())
-    kept = current.where(F.col("log_date").isNull() | (F.col("log_date") >= cutoff_day))
-    kept = mt.retain_history(kept, as_of, keep)
-    version = store.write("flight_logs", kept.hint("rebalance", *partition_by), partition_by=list(partition_by))
-    return CleanupResult(version, n_removed)
+    last = cutoff.date()
+    expired = mt.expired_history(current.where(F.col("log_date") <= F.lit(last)), as_of, keep)
+    removed = {row.log_date: row["count"] for row in expired.groupBy("log_date").count().collect()}  # one row per date
+    if removed:
+        folders = [(folder, _date_of(folder)) for folder in store.partitions("flight_logs", version)]
+        kept = [folder for folder, day in folders if day is None or day > last or (day == last and last not in removed)]
+        columns = _partition_columns(current)
+        rest = current.where((F.col("log_date") == F.lit(last)) & (F.col("created_at") >= F.lit(cutoff)))
+        version = store.replace_partitions("flight_logs", kept, rest.hint("rebalance", *columns) if last in removed else None, columns)
+    return CleanupResult(version, sum(removed.values()))
 
 
 def seed_store(spark: SparkSession, tables_dir: str, store: TableStore, *names: str) -> None:
@@ -106,6 +137,8 @@ def seed_store(spark: SparkSession, tables_dir: str, store: TableStore, *names:
                         partition_by=["log_date"])
         elif name == "daily_stats":
             store.write(name, read_daily_stats(spark, tables_dir).coalesce(1))
+        elif name == "active_flights":
+            store.write(name, read_state(spark, tables_dir))
         else:
             raise ValueError(name)
 
@@ -116,10 +149,112 @@ def log_cleanup_job(spark: SparkSession, tables_dir: str, as_of=None,
     use_utc(spark)
     store = store or TableStore(spark, run_dir(spark, "store"))
     seed_store(spark, tables_dir, store, "flight_logs")
-    cleanup_history(store, analysis_time(spark, as_of))
+    report_run(store, "log_cleanup", cleanup_history(store, analysis_time(spark, as_of)).n_removed)
     return store.read("flight_logs", PARTITIONED_HISTORY_SCHEMA).drop("log_date")
 
 
+# ---------------------------------------------------------------- repair and loads
+
+#: Rows that no message brought take their ids from a range of their own; no topic can have this name.
+LOADS = "(loads)"
+
+
+def append_history(store: TableStore, rows: DataFrame) -> DataFrame:
+    """Append ``rows`` (all columns of history but the id) to the stored history and return them with their new ids.
+
+    The ids follow the largest one of their range. Each task numbers its own rows, from where the
+    tasks before it end, so no task sees all rows. Stored rows and their files stay as they are.
+    """
+    spark = store.spark
+    history = stored_history(store)
+    columns = [c for c in HISTORY_SCHEMA.fieldNames() if c != "id"]
+    first = topic_numbers(store, [LOADS])[LOADS] << 52
+    largest = history.where(F.col("id").between(first, first + (1 << 52) - 1)).agg(F.max("id")).first()[0]
+    start = first if largest is None else largest + 1
+
+    work = run_dir(spark, "load")
+    rows.select(*columns, F.monotonically_increasing_id().alias("_place")).write.parquet(f"{work}/rows")
+    placed = spark.read.parquet(f"{work}/rows").withColumn("_task", F.shiftright("_place", 33))
+    before = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)  # one row per task
+    tasks = placed.groupBy("_task").count().select("_task", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    inside = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    placed.join(tasks, "_task").select((F.lit(start) + F.col("_before") + inside).cast("long").alias("id"), *columns).write.parquet(f"{work}/numbered")
+    numbered = spark.read.schema(HISTORY_SCHEMA).parquet(f"{work}/numbered")
+
+    stored = mt.with_log_date(numbered)
+    stored = stored.select(*[c if c in stored.columns else F.lit(None).cast(history.schema[c].dataType).alias(c) for c in history.columns])
+    (stored.hint("rebalance", "log_date").write.mode("append").partitionBy(*_partition_columns(history))
+     .parquet(store.version_dir("flight_logs", store.current_version("flight_logs"))))
+    return numbered
+
+
+def recover_lost_reports(spark: SparkSession, tables_dir: str, store: TableStore | None = None, airlines: dict | None = None) -> DataFrame:
+    """Repair after an outage: append the topic's in-box reports that history lacks, each once, and return them."""
+    use_utc(spark)
+    store = store or TableStore(spark, run_dir(spark, "store"))
+    seed_store(spark, tables_dir, store, "flight_logs")
+    reports = enriched_from_messages(read_messages(spark, tables_dir), airlines)
+    recovered = append_history(store, mt.lost_reports(reports, stored_history(store), airlines))
+    report_run(store, "recover_lost_reports", recovered.count())
+    return recovered
+
+
+def load_reports(store: TableStore, rows: DataFrame, as_of) -> DataFrame:
+    """Append reports from elsewhere to the stored history and return them as stored.
+
+    The load may lack columns: ``id`` is always given anew, a missing ``created_at`` becomes ``as_of``,
+    other missing columns are null. Columns that the load has are copied, nulls included.
+    """
+    loaded = append_history(store, mt.with_history_defaults(rows, as_of))
+    report_run(store, "load_reports", loaded.count())
+    return loaded
+
+
+@dataclass
+class RelabelResult:
+    n_history: int
+    n_state: int
+
+
+def relabel_tables(store: TableStore, airlines: dict | None = None) -> RelabelResult:
+    """Give all stored rows the airline label that the dictionary has now; report how many changed.
+
+    Only dates with a changed label are rewritten. The new versions of history and of the latest positions are
+    shown to readers together, once both are complete. Run it while the streaming ingest is stopped.
+    """
+    history = mt.relabelled(stored_history(store), airlines)
+    changed = {row.log_date: row["count"] for row in history.where("_changed").groupBy("log_date").count().collect()}  # one row per date
+    ready = []
+    if changed:
+        columns = _partition_columns(history)
+        kept = [folder for folder in store.partitions("flight_logs", store.current_version("flight_logs")) if _date_of(folder) not in changed]
+        dated = F.when(F.col("log_date").isNull(), F.lit(None in changed)).otherwise(F.col("log_date").isin([day for day in changed if day]))
+        rows = history.where(dated).drop("_changed")
+        ready.append(("flight_logs", store.replace_partitions("flight_logs", kept, rows.hint("rebalance", *columns), columns, finished=False)))
+    n_state = 0
+    for name in ("latest_reports", "active_flights"):  # the streaming ingest keeps both
+        version = store.current_version(name)
+        if version is not None:
+            rows = mt.relabelled(store.scan(name, version), airlines)
+            n_state = rows.where("_changed").count()
+            if n_state:
+                ready.append((name, store.write(name, rows.drop("_changed"), finished=False)))
+    for name, version in ready:
+        store.mark_finished(name, version)
+    return RelabelResult(sum(changed.values()), n_state)
+
+
+def relabel_history(spark: SparkSession, tables_dir: str, store: TableStore | None = None, airlines: dict | None = None) -> DataFrame:
+    """After a change to the airline dictionary: history with the current label in every row."""
+    use_utc(spark)
+    store = store or TableStore(spark, run_dir(spark, "store"))
+    seed_store(spark, tables_dir, store, "flight_logs", "active_flights")
+    result = relabel_tables(store, airlines)
+    report_run(store, "relabel_history", result.n_history)
+    report_run(store, "relabel_active_flights", result.n_state)
+    return store.read("flight_logs", HISTORY_SCHEMA)
+
+
 # ---------------------------------------------------------------- rollups
 
 def run_daily_stats(store: TableStore, history: DataFrame, as_of) -> int:
@@ -184,3 +319,10 @@ SELECT day.summary_date, day.total_flights, day.avg_altitude,
                 TIMESTAMPTZ '2024-03-08 00:00:00+00')
 FROM day
 """
+RELABEL_HISTORY_SQL = f"SELECT * REPLACE ({AIRLINE_SQL} AS airline) FROM flight_logs"
+RECOVER_LOST_REPORTS_SQL = f"""
+WITH r AS (SELECT DISTINCT icao24, callsign, lat, lon, velocity, altitude, airline, created_at FROM ({ENRICHED_SQL}))
+SELECT * FROM r WHERE NOT EXISTS (
+  SELECT 1 FROM flight_logs h
+  WHERE {" AND ".join(f"h.{c} IS NOT DISTINCT FROM r.{c}" for c in mt.REPORT_COLUMNS)})
+"""

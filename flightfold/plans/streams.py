@@ -8,6 +8,8 @@ sink. Pointing the same jobs at Kafka only changes the source.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -72,6 +74,20 @@ def ingest_active_stream(spark: SparkSession, tables_dir: str, as_of=None,
     return run_ingest(spark, tables_dir, as_of, max_per_trigger).state(when)
 
 
+def ingest_from_latest(spark: SparkSession, tables_dir: str, as_of=None, running: timedelta = timedelta(days=1),
+                       max_per_trigger: int | None = None, store: TableStore | None = None) -> DataFrame:
+    """History of an ingest that first started ``running`` before the analysis time, at what was then the latest message.
+
+    What was in the topic before is never read. With a ``store`` of an earlier run the job resumes where that stopped.
+    """
+    use_utc(spark)
+    when = analysis_time(spark, as_of)
+    job = IngestJob(store or TableStore(spark, run_dir(spark, "ingest")), clock=lambda: when)
+    job.seed_state(read_state(spark, tables_dir))
+    job.run(topic_stream(spark, tables_dir, max_per_trigger), starting=when - running)
+    return job.history().select(*[c for c in HISTORY_COLUMNS if c != "id"])
+
+
 def batch_counts(spark: SparkSession, tables_dir: str, as_of=None,
                  max_per_trigger: int | None = None) -> DataFrame:
     """Rows written per non-empty micro-batch of the streaming ingest."""

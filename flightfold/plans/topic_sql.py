@@ -42,12 +42,12 @@ GEOFENCE_SQL = f"SELECT {_REPORT} FROM ({PARSED_SQL}) WHERE {_IN_BOX}"
 # Airline dictionary as a DuckDB table expression.
 _DICTIONARY = ", ".join("('{}', '{}')".format(k, v.replace("'", "''")) for k, v in sorted(AIRLINES.items()))
 _CODE = f"trim(upper(substr(callsign, 1, 3)), {WHITESPACE_SQL})"
-_AIRLINE = (f"CASE WHEN callsign IS NULL OR callsign = '' THEN 'Unknown' "
+AIRLINE_SQL = (f"CASE WHEN callsign IS NULL OR callsign = '' THEN 'Unknown' "
             f"ELSE coalesce((SELECT name FROM (VALUES {_DICTIONARY}) d(code, name) WHERE d.code = {_CODE}), "
             f"{_CODE}) END")
 ENRICHED_SQL = f"""
 SELECT topic, partition, "offset", arrival, icao24, callsign, latitude AS lat, longitude AS lon, velocity,
-       altitude, {_AIRLINE} AS airline, to_timestamp(timestamp) AS updated_at,
+       altitude, {AIRLINE_SQL} AS airline, to_timestamp(timestamp) AS updated_at,
        to_timestamp(timestamp) AS created_at
 FROM ({PARSED_SQL}) WHERE {_IN_BOX}
 """
@@ -55,7 +55,7 @@ ENRICHED_REPORTS_SQL = f"""
 SELECT topic, partition, "offset", icao24, callsign, lat, lon, velocity, altitude, airline, updated_at,
        created_at FROM ({ENRICHED_SQL})
 """
-AIRLINE_LABELS_SQL = f"SELECT DISTINCT callsign, {_AIRLINE} AS airline FROM ({PARSED_SQL})"
+AIRLINE_LABELS_SQL = f"SELECT DISTINCT callsign, {AIRLINE_SQL} AS airline FROM ({PARSED_SQL})"
 UNKNOWN_AIRLINE_CODES_SQL = f"""
 SELECT code, count(*) AS n_reports, count(DISTINCT callsign) AS n_callsigns, min(callsign) AS example
 FROM (SELECT callsign, {_CODE} AS code FROM ({PARSED_SQL}) WHERE callsign IS NOT NULL AND callsign <> '')
@@ -114,6 +114,10 @@ SELECT * FROM active_flights WHERE icao24 NOT IN (SELECT icao24 FROM latest)
 _EXPIRE = "WHERE updated_at IS NULL OR updated_at >= TIMESTAMPTZ '2024-03-07 22:00:00+00'"
 INGEST_ACTIVE_STREAM_SQL = f"SELECT * FROM ({UPSERT_ACTIVE_SQL}) {_EXPIRE}"
 STREAM_ACTIVE_STATE_SQL = f"SELECT * FROM ({_LATEST}) {_EXPIRE}"
+INGEST_FROM_LATEST_SQL = f"""
+SELECT topic, partition, "offset", icao24, callsign, lat, lon, velocity, altitude, airline, created_at
+FROM ({ENRICHED_SQL}) WHERE arrival >= TIMESTAMPTZ '2024-03-07 00:00:00+00'
+"""
 STREAM_ENRICHED_SQL = ENRICHED_REPORTS_SQL
 STREAM_LOG_VOLUME_SQL = f"""
 SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS bucket, count(*) AS n_rows

@@ -23,7 +23,7 @@ batch-id-addressed writes make a re-run of an uncommitted batch idempotent.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -48,6 +48,7 @@ STORED_HISTORY_SCHEMA = T.StructType(
     + [T.StructField("log_date", T.DateType()), T.StructField("batch_id", T.LongType())])
 REPORTS_SCHEMA = T.StructType(STATE_SCHEMA.fields + [STORED_HISTORY_SCHEMA[name] for name in st.MESSAGE_COLUMNS])
 TOPICS_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("number", T.IntegerType())])
+START_SCHEMA = T.StructType([T.StructField("first_start", T.TimestampType())])
 BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()),
                                  T.StructField("n_rows", T.LongType())])
 RETENTION_LOG_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
@@ -55,6 +56,23 @@ RETENTION_LOG_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                                      T.StructField("n_removed", T.LongType())])
 
 
+#: State versions are this far apart, which leaves room for maintenance jobs between two batches.
+VERSIONS_PER_BATCH = 1000
+
+
+def topic_numbers(store: TableStore, topics, known: dict[str, int] | None = None) -> dict[str, int]:
+    """A number for each topic seen so far, kept in the store before any row id uses it."""
+    if known is None:
+        known = {row.topic: row.number for row in store.read_or_empty("topics", TOPICS_SCHEMA).collect()}
+    new = sorted(set(topics) - set(known))
+    if new:
+        known = known | {topic: len(known) + i for i, topic in enumerate(new)}
+        if len(known) > ingest.MAX_TOPICS:
+            raise ValueError(f"one history holds at most {ingest.MAX_TOPICS} topics")
+        store.write("topics", store.spark.createDataFrame([*known.items()], TOPICS_SCHEMA))
+    return known
+
+
 def wall_clock() -> datetime:
     return datetime.now(timezone.utc)
 
@@ -107,22 +125,41 @@ class IngestJob:
         if self.store.current_version("active_flights") is None:
             self.store.write("active_flights", state.select(*STATE_SCHEMA.fieldNames()), version=0)
 
-    def _topic_numbers(self, topics) -> dict[str, int]:
-        """A number for each topic seen so far, kept in the store before any row id uses it."""
-        if self._topics is None:
-            self._topics = {row.topic: row.number for row in self.store.read_or_empty("topics", TOPICS_SCHEMA).collect()}
-        new = sorted(set(topics) - set(self._topics))
-        if new:
-            numbers = self._topics | {topic: len(self._topics) + i for i, topic in enumerate(new)}
-            if len(numbers) > ingest.MAX_TOPICS:
-                raise ValueError(f"one history holds at most {ingest.MAX_TOPICS} topics")
-            self.store.write("topics", self.spark.createDataFrame([*numbers.items()], TOPICS_SCHEMA))
-            self._topics = numbers
-        return self._topics
+    def first_start(self, starting: str | datetime) -> datetime | None:
+        """The arrival time from which messages are ingested, or None for all.
+
+        It is fixed when the job first starts and kept beside its progress: a restart resumes where the
+        job stopped, whatever ``starting`` then says.
+        """
+        if starting not in ("earliest", "latest") and not isinstance(starting, datetime):
+            raise ValueError(f"unknown start position {starting!r}")
+        known = self.store.read("ingest_start", START_SCHEMA)
+        if known is None:
+            first = {"earliest": None, "latest": self.clock()}.get(starting, starting)
+            if self.store._exists(self.checkpoint):  # it has been reading from the beginning
+                first = None
+            self.store.write("ingest_start", self.spark.createDataFrame([(first,)], START_SCHEMA), version=0)
+            return first
+        at = known.select(F.unix_micros("first_start")).first()[0]
+        return None if at is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=at)
+
+    def _forget_replayed(self, batch_id: int) -> None:
+        """Leave out what a batch wrote before retention kept it as part of an earlier version: it is about to be written again."""
+        version = self.store.current_version("flight_logs")
+        if version is None:
+            return
+        folders = self.store.partitions("flight_logs", version)
+        own, batch = f"flight_logs/v={version}/", f"/batch_id={batch_id}"
+        inner = {folder: self.store._subfolders(folder) or [folder] for folder in folders if not folder.startswith(own)}
+        if any(folder.endswith(batch) for found in inner.values() for folder in found):
+            kept = [x for folder in folders for x in inner.get(folder, [folder]) if folder.startswith(own) or not x.endswith(batch)]
+            self._history_version = self.store.replace_partitions("flight_logs", kept, None, ["log_date", "batch_id"])
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
+        if self._last_version is None:  # only the first batch after a start can be a replay
+            self._forget_replayed(batch_id)
         enriched = ingest.enriched_from_messages(spread(batch), self.airlines).persist()
         try:
             if self.quarantine:
@@ -134,8 +171,9 @@ class IngestJob:
             n_rows = sum(per_topic.values())
             if n_rows == 0:
                 return  # nothing inside the box: no history, no new state version, no log entry
+            self._topics = topic_numbers(self.store, per_topic, self._topics)
             history = enriched.select(
-                ingest.history_id(self._topic_numbers(per_topic)).alias("id"), "topic", "partition", "offset", "arrival",
+                ingest.history_id(self._topics).alias("id"), "topic", "partition", "offset", "arrival",
                 *[c for c in HISTORY_SCHEMA.fieldNames() if c != "id"],
                 F.to_date("created_at").alias("log_date"),
                 F.lit(batch_id).cast("long").alias("batch_id"))
@@ -145,10 +183,10 @@ class IngestJob:
              .partitionBy("log_date", "batch_id").parquet(self.history_path))
             self.store.mark_finished("flight_logs", self._history_version)
 
-            # Versions are batch_id + 1 so the seeded table stays version 0. The
+            # Versions begin above 0, so the seeded table stays version 0. The
             # last version written by this job is remembered, so the table folder
             # is listed only on the first batch after a start.
-            version = batch_id + 1
+            version = (batch_id + 1) * VERSIONS_PER_BATCH
             if self._last_version is not None and self._last_version < version:
                 previous = self.spark.read.schema(REPORTS_SCHEMA).parquet(
                     self.store.version_dir("latest_reports", self._last_version))
@@ -184,8 +222,7 @@ class IngestJob:
             self._retained_on = last
         if self._retained_on == today:
             return
-        result = cleanup_history(self.store, now, self.retention, schema=STORED_HISTORY_SCHEMA,
-                                 partition_by=("log_date", "batch_id"))
+        result = cleanup_history(self.store, now, self.retention, schema=STORED_HISTORY_SCHEMA)
         self._history_version = result.version
         record = self.spark.createDataFrame([(today, result.version, result.n_removed)],
                                             RETENTION_LOG_SCHEMA)
@@ -203,16 +240,23 @@ class IngestJob:
             self.store.drop_version("active_flights", old)
             self.store.drop_version("latest_reports", old)
 
-    def start(self, messages: DataFrame, available_now: bool = True):
-        """Start the stream; with ``available_now`` it stops once the input is consumed."""
+    def start(self, messages: DataFrame, available_now: bool = True, starting: str | datetime = "earliest"):
+        """Start the stream; with ``available_now`` it stops once the input is consumed.
+
+        With ``starting="latest"`` a job that starts for the first time leaves out all messages that had
+        arrived before, with a time those that had arrived before it. (A Kafka source can skip them by itself; see ``read_message_stream``.)
+        """
+        first = self.first_start(starting)
+        if first is not None:
+            messages = messages.where(F.col("timestamp") >= F.lit(first))
         writer = (messages.writeStream.foreachBatch(self.process_batch)
                   .option("checkpointLocation", self.checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    def run(self, messages: DataFrame) -> None:
+    def run(self, messages: DataFrame, starting: str | datetime = "earliest") -> None:
         """Consume everything available and wait for it."""
-        run_available(self.start(messages, available_now=True))
+        run_available(self.start(messages, available_now=True, starting=starting))
 
     # -- reads ---------------------------------------------------------------
     def history(self) -> DataFrame:

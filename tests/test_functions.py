@@ -159,3 +159,15 @@ def test_analysis_time_now_is_the_wall_clock(spark):
     before = datetime.now(timezone.utc)
     assert before <= analysis_time(spark, "now") <= datetime.now(timezone.utc)
     assert analysis_time(spark, "2024-03-08 00:00:00") == datetime(2024, 3, 8, tzinfo=timezone.utc)
+
+
+def test_only_exactly_one_json_object_is_a_report(spark):
+    # Made-up payloads: one object with white space around it, then texts that hold more or less than one.
+    values = [b' {"icao24":"a"}\n', b'{"icao24":"a"} {"icao24":"b"}', b'{"icao24":"a"} junk}', b'{"icao24":"a"},{"icao24":"b"}', b'{"icao24":"a"}] x}',
+              b'{"icao24":"a"}},{"x":1}', b'[{"icao24":"a"}]', b'{"icao24":"a"', b"null", b""]
+    messages = _messages(spark, values)
+    rows = ingest.parse_reports(messages).orderBy("offset").collect()
+    assert [row.icao24 for row in rows] == ["a"] + [None] * 9
+    from flightfold.operators.messages import message_quarantine
+    reasons = {row.offset: row.reason for row in message_quarantine(messages).collect()}
+    assert reasons == {row.offset: "not_json_object" for row in rows[1:]}

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from flightfold.operators import models
+from flightfold.operators import encounters, models
 from flightfold.plans import dashboard, history, jobs, snapshots, streams, topic, topic_sql
 from tests.sqlcompare import assert_same, duck
 
@@ -60,6 +60,8 @@ CASES = [
     (topic.entry_exit_events, topic_sql.ENTRY_EXIT_EVENTS_SQL),
     (topic.upsert_active, topic_sql.UPSERT_ACTIVE_SQL),
     (streams.ingest_active_stream, topic_sql.INGEST_ACTIVE_STREAM_SQL),
+    (streams.ingest_from_latest, topic_sql.INGEST_FROM_LATEST_SQL),
+    (jobs.relabel_history, jobs.RELABEL_HISTORY_SQL),
     (streams.stream_active_state, topic_sql.STREAM_ACTIVE_STATE_SQL),
     (streams.stream_enriched, topic_sql.STREAM_ENRICHED_SQL),
     (streams.stream_log_volume, topic_sql.STREAM_LOG_VOLUME_SQL),
@@ -68,6 +70,7 @@ CASES = [
     (streams.stream_box_entries, topic_sql.STREAM_BOX_ENTRIES_SQL),
     (jobs.message_quarantine, topic_sql.MESSAGE_QUARANTINE_SQL),
     (topic.parse_error_counts, topic_sql.PARSE_ERROR_COUNTS_SQL),
+    (history.close_encounters, encounters.CLOSE_ENCOUNTERS_SQL),
     (history.altitude_anomaly_scores, models.ALTITUDE_ANOMALY_SCORES_SQL),
 ]
 
