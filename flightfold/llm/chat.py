@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 #: Speakers that instruct and take no part: they keep their role in every rendering.
 NARRATORS = ("system",)
-#: A longer dialogue is rendered in parts of so many turns.
-TURNS = 64
 
 
 def _header(speaker: Column, perspective: Column) -> Column:
@@ -23,38 +21,26 @@ def _header(speaker: Column, perspective: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
-    """(conv_id, perspective, part, turns, text, trained) from ``turns`` (conv_id, turn, role, text).
+    """(conv_id, perspective, turns, text, trained) from ``turns`` (conv_id, turn, role, text).
 
     ``trained`` lists the spans of ``text`` (start, length, in characters) to learn from: all that the
-    perspective's speaker says, with the mark that ends the turn. ``part`` numbers the
-    stretches of TURNS turn numbers, so a dialogue of any length has bounded rows. Later parts begin with
-    the narrators' turns that open the first one; ``turns`` doesn't count these again.
+    perspective's speaker says, with the mark that ends the turn. A dialogue is rendered whole, in the order
+    of its turn numbers, whatever these are.
 
     A null role is the speaker ``unknown``, a null text is empty. Rows that repeat all four columns
     are one turn; different rows with one turn number follow each other by role and text.
     Rows without a conv_id or a turn number have no place in a dialogue: each distinct one is
-    a dialogue of its own, with a null part. A dialogue of narrators alone has no perspective and gives no row.
+    a dialogue of its own. A dialogue of narrators alone has no perspective and gives no row.
     """
     rows = turns.select(
         "conv_id", "turn", F.coalesce(F.col("role"), F.lit("unknown")).alias("speaker"), F.coalesce(F.col("text"), F.lit("")).alias("said"))
-    rows = rows.withColumn("part", F.floor(F.col("turn") / TURNS)).withColumn(
-        "alone", F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.xxhash64("conv_id", "turn", "speaker", "said")))
-    rows = rows.withColumn("part", F.when(F.col("alone").isNull(), F.col("part")))
-    # null keys don't join, so a key that is never null stands for them
-    key = F.coalesce(F.concat(F.lit("r"), F.col("alone")), F.concat(F.lit("c"), F.col("conv_id"))).alias("dialogue")
-    rows = rows.select(key, "conv_id", "part", "turn", "speaker", "said")
-    parts = rows.groupBy("dialogue", "conv_id", "part").agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "said"))).alias("said"))
-    narrated = F.transform("said", lambda x: x["speaker"].isin(*NARRATORS))
-    before_others = F.when(F.array_position(narrated, False) > 0, F.array_position(narrated, False) - 1).otherwise(F.size("said")).cast("int")
-    openings = parts.groupBy("dialogue").agg(
-        F.min("part").alias("first"), F.max("part").alias("last"), F.min_by(F.slice("said", F.lit(1), before_others), "part").alias("opening")) \
-        .where("first < last and size(opening) > 0").drop("last")
-    parts = parts.withColumn("turns", F.size("said")).join(openings, "dialogue", "left") \
-        .withColumn("said", F.when(F.col("part") > F.col("first"), F.concat("opening", "said")).otherwise(F.col("said")))
-    speakers = rows.where(~F.col("speaker").isin(*NARRATORS)).select("dialogue", F.col("speaker").alias("perspective")).distinct()
-    rendered = parts.join(speakers, "dialogue").withColumn("segments", F.transform("said", lambda x: F.struct(
-        _header(x["speaker"], F.col("perspective")).alias("header"), F.concat(x["said"], F.lit("<|im_end|>\n")).alias("body"),
-        (x["speaker"] == F.col("perspective")).alias("own"))))
+    alone = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.xxhash64("conv_id", "turn", "speaker", "said"))
+    dialogues = rows.groupBy("conv_id", alone.alias("alone")).agg(F.sort_array(F.collect_set(F.struct("turn", "speaker", "said"))).alias("said"))
+    speakers = F.array_distinct(F.filter(F.transform("said", lambda x: x["speaker"]), lambda speaker: ~speaker.isin(*NARRATORS)))
+    rendered = dialogues.select("conv_id", F.size("said").alias("turns"), "said", F.explode(speakers).alias("perspective")).withColumn(
+        "segments", F.transform("said", lambda x: F.struct(
+            _header(x["speaker"], F.col("perspective")).alias("header"), F.concat(x["said"], F.lit("<|im_end|>\n")).alias("body"),
+            (x["speaker"] == F.col("perspective")).alias("own"))))
     nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
 
     def add(sofar, x):
@@ -63,6 +49,6 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
         return F.struct((start + F.length(x["body"])).alias("at"), F.when(x["own"], F.concat(sofar["spans"], span)).otherwise(sofar["spans"]).alias("spans"))
 
     return rendered.select(
-        "conv_id", "perspective", "part", "turns",
+        "conv_id", "perspective", "turns",
         F.array_join(F.transform("segments", lambda x: F.concat(x["header"], x["body"])), "").alias("text"),
         F.aggregate("segments", nothing, add, lambda x: x["spans"]).alias("trained"))

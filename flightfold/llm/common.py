@@ -26,6 +26,28 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class Steps:
+    """The tables that one run of an operator writes between its steps; each can be deleted once no later step reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        path = run_dir(self.spark, name)
+        df.write.option("compression", "zstd").parquet(f"{path}/rows")
+        table = self.spark.read.schema(df.schema).parquet(f"{path}/rows")
+        self.paths[id(table)] = table, path
+        return table
+
+    def delete(self, *tables: DataFrame | None) -> None:
+        """Delete tables of this run; others are left alone."""
+        for table in tables:
+            own = self.paths.pop(id(table), None)
+            if own:
+                folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(own[1])
+                folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
@@ -70,12 +92,20 @@ class WordCache:
     ``compute`` gets a list of new words and returns their values in order, never None.
     When ``limit`` words are held, the current generation becomes the old one; words
     looked up again move to the new generation, the others go with the next change.
+    Words longer than LONGEST are computed anew each time, so no entry is large.
     """
 
-    def __init__(self, compute: Callable[[list], list], limit: int = 500_000):
+    LONGEST = 64
+
+    def __init__(self, compute: Callable[[list], list], limit: int = 200_000):
         self.compute, self.limit, self.new, self.old = compute, limit, {}, {}
 
     def look_up(self, words: list) -> list:
+        if len(words) <= self.limit:
+            return self._look_up(words)
+        return [value for start in range(0, len(words), self.limit) for value in self._look_up(words[start:start + self.limit])]
+
+    def _look_up(self, words: list) -> list:
         values = [*map(self.new.get, words)]
         unknown = [i for i, value in enumerate(values) if value is None]
         if unknown:
@@ -86,7 +116,8 @@ class WordCache:
             fresh.update(zip(missing, self.compute(missing)))
             for i in unknown:
                 values[i] = fresh[words[i]]
-            if len(self.new) > self.limit:
+            fresh = {word: value for word, value in fresh.items() if len(word) <= self.LONGEST}
+            if len(self.new) + len(fresh) > self.limit:
                 self.old, self.new = self.new, {}
             self.new.update(fresh)
         return values

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightfold.llm.common import connected_components, join_by_key, materialize
+from flightfold.llm.common import Steps, connected_components, join_by_key, materialize
 from flightfold.llm.shingles import mix, set_id, shingle_sets
 
 #: Up to this many differences, signatures cover all but k of k + 2 parts.
@@ -142,23 +142,28 @@ def _sign(known: np.ndarray):
 
 
 def _shingles(batches):
+    seen = set()  # of this task; a set that comes twice from different tasks gives a link twice, which does no harm
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
-            sets = [*shingle_sets(batch.column(0).slice(start, 500).to_pylist())]
+            sets = {set_id(x): x for x in shingle_sets(batch.column(0).slice(start, 500).to_pylist()) if len(x)}
+            new = {id: x for id, x in sets.items() if id not in seen}
+            seen.update(new)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([set_id(x) if len(x) else None for x in sets], pa.int64()), pa.array([x.view(np.int64) for x in sets], pa.list_(pa.int64()))],
-                ["set_id", "shingles"])
+                [pa.array([*new], pa.int64()), pa.array([x.view(np.int64) for x in new.values()], pa.list_(pa.int64()))], ["set_id", "shingles"])
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` (a, b) of set ids whose sets have a Jaccard similarity of at least 0.8."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    texts = docs.join(sets.join(needed, "set_id").select(F.col("first_doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    content = materialize(texts.select("text").mapInArrow(_shingles, "set_id long, shingles array<long>")
-                          .join(needed, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingles")
+def _verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, steps: Steps) -> DataFrame:
+    """``pairs`` (a, b) of set ids whose sets have a Jaccard similarity of at least 0.8, as a finished table."""
+    needed = steps.write(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), "needed")
+    # As finished tables both lists have a known size, so that texts are shuffled only if the lists are long.
+    owners = steps.write(sets.join(needed, "set_id").select(F.col("first_doc").alias("doc_id")).distinct(), "owners")
+    content = steps.write(docs.join(owners, "doc_id", "left_semi").select("text").mapInArrow(_shingles, "set_id long, shingles array<long>")
+                          .join(needed, "set_id", "left_semi"), "shingles")
     one, other = content.toDF("a", "of_a"), content.toDF("b", "of_b")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(other, "b").join(one, "a").where(100 * both >= 80 * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    links = steps.write(pairs.join(other, "b").join(one, "a").where(100 * both >= 80 * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"), "links")
+    steps.delete(needed, owners, content)
+    return links
 
 
 def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -182,6 +187,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
     shared = signed.withColumn("least", F.min("set_id").over(bucket)).withColumn("most", F.max("set_id").over(bucket)).where("least <> most")
     members = materialize(shared.select("signature", "set_id").distinct().join(sets.select("set_id", "size", *SKETCH), "set_id"), "buckets")
 
+    steps = Steps(docs.sparkSession)
     nodes = sets.select(F.col("set_id").alias("node"))
     components = nodes.withColumn("component", F.col("node"))
     links = compared = None
@@ -192,7 +198,7 @@ def similar_documents(docs: DataFrame, id_column: str = "doc_id", text_column: s
         pairs = _possible_pairs(labelled, chosen)
         pairs = materialize(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"), "pairs")
         if not pairs.isEmpty():
-            found = materialize(_verified(pairs, docs, sets), "links")
+            found = _verified(pairs, docs, sets, steps)
             links, compared = (found, pairs) if links is None else (links.union(found), compared.union(pairs))
             components = materialize(connected_components(nodes, links), "components")
 

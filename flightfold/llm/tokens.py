@@ -46,7 +46,7 @@ class TextEncoder:
             self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
             for token, id in settings["model"]["vocab"].items():
                 self.ends_word[id] = token.endswith(suffix)
-            self.words = WordCache(self._encode_words)
+            self.words = WordCache(self._encode_words, 500_000)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(texts)

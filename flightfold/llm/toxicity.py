@@ -16,7 +16,7 @@ import re
 import unicodedata
 from collections import Counter
 from dataclasses import dataclass, replace
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -109,7 +109,7 @@ class ToxicityModel:
         return share / (share + self.share * (1 - CUT) / CUT)
 
 
-@cache
+@lru_cache(maxsize=1)  # a worker outlives the model it calibrated
 def _gain_cache(ordinary: tuple[bytes, ...], toxic: tuple[bytes, ...]) -> WordCache:
     plain, typical = compressor([*ordinary]), compressor([*toxic, *ordinary])
     before = [b"of", b"and", b"the"]

@@ -63,7 +63,7 @@ TURNS = [("a", 0, "system", "Be brief."), ("a", 1, "user", "Hi"), ("a", 2, "assi
 
 
 def test_rotated_perspectives(spark):
-    frame = spark.createDataFrame([(*row, 1) for row in TURNS], "conv_id string, turn long, role string, text string, part int")
+    frame = spark.createDataFrame([(*row, 1) for row in TURNS], "conv_id string, turn long, role string, text string, turns int")
     rows = chat.rotate_perspectives(frame).collect()
     expected = {}
     for row in dict.fromkeys(TURNS):
@@ -73,13 +73,28 @@ def test_rotated_perspectives(spark):
         for own in {r[2] or "unknown" for r in mates} - {"system"}:
             speaker = role or "unknown"
             head = "system" if speaker == "system" else "assistant" if speaker == own else f"user name={speaker}"
-            opening = "<|im_start|>system\nBe brief.<|im_end|>\n" if placed and turn >= 64 else ""
-            said = expected.setdefault((conv, own, turn // 64 if placed else None, None if placed else row), [opening, []])
+            said = expected.setdefault((conv, own, None if placed else row), ["", []])
             said[0] += f"<|im_start|>{head}\n"
             body = f"{text or ''}<|im_end|>\n"
             if speaker == own:
                 said[1].append((len(said[0]), len(body)))
             said[0] += body
-    found = sorted(((r.conv_id, r.perspective, r.part, r.text, [tuple(x) for x in r.trained]) for r in rows), key=str)
-    assert found == sorted(((c, own, part, text, spans) for (c, own, part, _), (text, spans) in expected.items()), key=str)
+    found = sorted(((r.conv_id, r.perspective, r.text, [tuple(x) for x in r.trained]) for r in rows), key=str)
+    assert found == sorted(((c, own, text, spans) for (c, own, _), (text, spans) in expected.items()), key=str)
     assert chat.rotate_perspectives(frame.limit(0)).count() == 0
+
+
+def test_turn_numbers_only_give_the_order(spark):
+    """The same made-up dialogue of 200 turns, numbered in two ways."""
+    turns = [(c, 7 * i + 60 if c else i, f"s{i % 3}", f"line {i}") for c in (0, 1) for i in range(200)]
+    rows = chat.rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert len(rows) == 6 and all(row.turns == 200 for row in rows)
+    assert {row.text for row in rows if row.conv_id} == {row.text for row in rows if not row.conv_id}
+
+
+def test_word_cache_stays_bounded():
+    from flightfold.llm.common import WordCache
+    cache = WordCache(lambda words: [len(word) for word in words], limit=1000)
+    words = [f"w{i}" for i in range(25_000)] + ["x" * 500]
+    assert cache.look_up(words) == [len(word) for word in words]
+    assert len(cache.new) <= 1000 and len(cache.old) <= 1000 and "x" * 500 not in cache.new
