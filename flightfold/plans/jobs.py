@@ -20,6 +20,7 @@ from flightfold.config import DAILY_STATS_SCHEMA, HISTORY_RETENTION, HISTORY_SCH
 from flightfold.operators import history as hist
 from flightfold.operators import maintenance as mt
 from flightfold.operators import messages as msg
+from flightfold.operators import sketches
 from flightfold.operators.ingest import enriched_from_messages
 from flightfold.plans.topic_sql import AIRLINE_SQL, ENRICHED_SQL
 from flightfold.session import analysis_time, run_dir, use_utc, work_dir
@@ -291,6 +292,20 @@ def hourly_stats(spark: SparkSession, tables_dir: str, as_of=None,
     return store.read("hourly_flight_stats", HOURLY_STATS_SCHEMA).drop("created_at")
 
 
+def summarise_aircraft(store: TableStore, history: DataFrame) -> DataFrame:
+    """Add the hours of ``history`` to the stored summaries of distinct aircraft, and return all summaries."""
+    merged = sketches.unite(store.read_or_empty("aircraft_hours", sketches.SKETCH_SCHEMA), sketches.hourly_sketches(history))
+    store.write("aircraft_hours", merged.hint("rebalance"))
+    return store.read("aircraft_hours", sketches.SKETCH_SCHEMA)
+
+
+def aircraft_in_any_period(spark: SparkSession, tables_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Approximate distinct aircraft of every period of whole days, answered from stored hourly summaries."""
+    use_utc(spark)
+    store = store or TableStore(spark, run_dir(spark, "store"))
+    return sketches.aircraft_by_period(summarise_aircraft(store, read_history(spark, tables_dir)))
+
+
 def message_quarantine(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Write messages that cannot yield a well-typed report, with the reason, and return them."""
     out = target or run_dir(spark, "quarantine")

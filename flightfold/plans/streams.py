@@ -19,12 +19,13 @@ from flightfold.operators import ingest
 from flightfold.operators import state as st
 from flightfold.plans.topic import ENRICHED_OUTPUT
 from flightfold.session import analysis_time, run_dir, shuffle_partitions, use_utc
-from flightfold.sources.messages import topic_stream
+from flightfold.sources.messages import snapshot_stream, topic_stream
 from flightfold.sources.store import TableStore
 from flightfold.sources.tables import read_state
 from flightfold.streaming import aggregates as agg
 from flightfold.streaming import stateful
 from flightfold.streaming.ingest import HISTORY_COLUMNS, IngestJob
+from flightfold.streaming.publishing import SnapshotPublisher
 from flightfold.streaming.sinks import changelog_writer, read_changelog, run_available
 
 
@@ -110,6 +111,15 @@ def message_debug_tap(spark: SparkSession, tables_dir: str, max_per_trigger: int
     return spark.read.parquet(f"{out}/data")
 
 
+def publish_snapshot_stream(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None,
+                            store: TableStore | None = None) -> DataFrame:
+    """The topic after every landed poll snapshot was published to it, in the order of landing."""
+    use_utc(spark)
+    publisher = SnapshotPublisher(store or TableStore(spark, run_dir(spark, "publish")))
+    publisher.run(snapshot_stream(spark, tables_dir, max_per_trigger))
+    return publisher.messages().select("partition", "offset", "time", "pos", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
 def stream_log_volume(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
     """Running in-box report count per hour of report time, kept as streaming state."""
     use_utc(spark)

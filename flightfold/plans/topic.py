@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightfold.operators import ingest
 from flightfold.operators import messages as msg
+from flightfold.operators import regions as regional
 from flightfold.operators import state as st
 from flightfold.operators import tracks
 from flightfold.session import analysis_time, use_utc
@@ -104,6 +105,20 @@ def expire_active(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame
     return st.expire_active(read_state(spark, tables_dir), analysis_time(spark, as_of))
 
 
+#: Regions for traffic reports when the caller names none: their (latitude, longitude) corners in order.
+REGIONS = {
+    "west": [(33, 124), (39, 124), (36, 126), (39, 128), (33, 128)],
+    "east": [(33, 128), (39, 128), (36, 132)],
+    "north": [(38, 122), (41, 128), (38, 134), (39, 128)],
+}
+
+
+def region_traffic(spark: SparkSession, tables_dir: str, regions: dict | None = None) -> DataFrame:
+    """Reports and aircraft per region and UTC hour, for regions of any shape."""
+    use_utc(spark)
+    return regional.region_traffic(_reports(spark, tables_dir), regions or REGIONS)
+
+
 # Reference SQL (DuckDB) for queries over raw message bytes.
 DUPLICATE_MESSAGES_SQL = """
 SELECT key, value, count(*) AS copies, min(timestamp) AS first_arrival

@@ -6,6 +6,7 @@ object, and each field keeps its value only when its JSON type is right.
 
 from flightfold.config import AIRLINES
 from flightfold.plans.snapshots import WHITESPACE_SQL
+from flightfold.plans.topic import REGIONS
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 
@@ -168,3 +169,20 @@ PARSE_ERROR_COUNTS_SQL = " UNION ALL ".join(
        count(*) FILTER (WHERE {_wrong(n)}) AS n_wrong_type
 FROM ({_CHECKED}) WHERE is_object"""
     for n, _ in _FIELDS)
+
+# Every report is compared with every edge of every region.
+_EDGES = ", ".join(f"('{name}', {y1}.0, {x1}.0, {y2}.0, {x2}.0)" for name, corners in REGIONS.items()
+                   for (y1, x1), (y2, x2) in zip(corners, corners[1:] + corners[:1]))
+REGION_TRAFFIC_SQL = f"""
+WITH p AS (SELECT row_number() OVER () AS n, icao24, timestamp, CAST(latitude AS DOUBLE) AS y, CAST(longitude AS DOUBLE) AS x
+           FROM ({PARSED_SQL})
+           WHERE timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT isnan(latitude) AND NOT isnan(longitude)),
+     s AS (SELECT n, region, any_value(icao24) AS icao24, any_value(timestamp) AS timestamp,
+                  bool_or((x2 - x1) * (y - y1) = (x - x1) * (y2 - y1) AND y BETWEEN least(y1, y2) AND greatest(y1, y2)
+                          AND x BETWEEN least(x1, x2) AND greatest(x1, x2)) AS on_edge,
+                  count(*) FILTER (WHERE (y1 > y) <> (y2 > y) AND x < (x2 - x1) * (y - y1) / (y2 - y1) + x1) AS crossed
+           FROM p, (VALUES {_EDGES}) e(region, y1, x1, y2, x2) GROUP BY n, region)
+SELECT region, date_trunc('hour', to_timestamp(timestamp) AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour,
+       count(*) AS n_reports, count(DISTINCT icao24) AS n_aircraft
+FROM s WHERE on_edge OR crossed % 2 = 1 GROUP BY 1, 2
+"""

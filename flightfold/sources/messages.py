@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flightfold.config import MESSAGE_SCHEMA
+from flightfold.config import MESSAGE_SCHEMA, SNAPSHOT_SCHEMA
 
 
 def read_message_stream(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -63,6 +63,17 @@ def topic_stream(spark: SparkSession, tables_dir: str, max_per_trigger: int | No
     return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
+def snapshot_stream(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:
+    """The landed ``snapshots`` table of a tables folder, one file or a folder of files, read as a stream."""
+    path = f"{tables_dir.rstrip('/')}/snapshots.parquet"
+    reader = spark.readStream.schema(SNAPSHOT_SCHEMA)
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "snapshots.parquet").parquet(tables_dir)
+
+
 def publish_messages(messages: DataFrame, target: str, topic: str = "flight-positions",
                      fmt: str = "parquet", n_partitions: int = 8, servers: str | None = None) -> None:
     """Write keyed messages: one per row, key and value as UTF-8 bytes.

@@ -61,6 +61,7 @@ CASES = [
     (topic.upsert_active, topic_sql.UPSERT_ACTIVE_SQL),
     (streams.ingest_active_stream, topic_sql.INGEST_ACTIVE_STREAM_SQL),
     (streams.ingest_from_latest, topic_sql.INGEST_FROM_LATEST_SQL),
+    (topic.region_traffic, topic_sql.REGION_TRAFFIC_SQL),
     (jobs.relabel_history, jobs.RELABEL_HISTORY_SQL),
     (streams.stream_active_state, topic_sql.STREAM_ACTIVE_STATE_SQL),
     (streams.stream_enriched, topic_sql.STREAM_ENRICHED_SQL),
