@@ -20,7 +20,7 @@ SKETCH_SCHEMA = T.StructType([T.StructField("hour", T.TimestampType()), T.Struct
 
 def hourly_sketches(history: DataFrame) -> DataFrame:
     return history.where(F.col("created_at").isNotNull()).groupBy(hour_start("created_at").alias("hour")) \
-        .agg(F.hll_sketch_agg("icao24", F.lit(REGISTERS)).alias("aircraft"))
+        .agg(F.hll_sketch_agg(F.concat(F.lit("id "), "icao24"), F.lit(REGISTERS)).alias("aircraft"))  # sketches skip empty text
 
 
 def unite(stored: DataFrame, new: DataFrame) -> DataFrame:

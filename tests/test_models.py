@@ -54,3 +54,18 @@ def test_forecast_beats_standing_still_on_held_out_points(spark, tables):
             err_model.append(np.abs(guess - c[1:]).sum())
             err_still.append(np.abs(b[1:] - c[1:]).sum())
     assert err_model and np.mean(err_model) < np.mean(err_still)
+
+
+def test_only_a_fresh_track_moves_an_aircraft(spark):
+    """Made-up tracks: one that ends just before the position reported, one two days old, one with a long gap, and none."""
+    from datetime import datetime, timedelta, timezone
+
+    from flightfold.config import HISTORY_SCHEMA, STATE_SCHEMA
+    now = datetime(2024, 3, 8, tzinfo=timezone.utc)
+    tracks = {"fresh": (-120, -60), "old": (-172_860, -172_800), "gap": (-4000, -60)}
+    rows = [(10 * n + i, name, None, 35.0 + 0.01 * i, 127.0, None, None, None, now + timedelta(seconds=at))
+            for n, (name, times) in enumerate(tracks.items()) for i, at in enumerate(times)]
+    state = [(name, None, 36.0, 127.0, None, None, None, now - timedelta(seconds=50)) for name in (*tracks, "none")]
+    found = {r.icao24: r.shift_km for r in models.next_position_forecast(
+        spark.createDataFrame(rows, HISTORY_SCHEMA), spark.createDataFrame(state, STATE_SCHEMA), now).collect()}
+    assert found["fresh"] > 1 and found["old"] == found["gap"] == found["none"] == 0

@@ -2,6 +2,8 @@
 
 import os
 import shutil
+import subprocess
+import sys
 import time
 
 import pandas as pd
@@ -231,3 +233,25 @@ def test_batch_without_reports_in_the_box_writes_nothing(spark, tables):
     job.process_batch(outside, 0)
     assert job.store.current_version("active_flights") is None
     assert not job.store._exists(job.history_path) and not job.store._exists(job.batches_path)
+
+
+SHOW = """
+import sys
+from flightfold.operators.ingest import decode_messages
+from flightfold.session import build_session
+from flightfold.sources.messages import console_tap, read_message_stream
+query = console_tap(decode_messages(read_message_stream(build_session(master="local[2]"), sys.argv[1])), sys.argv[2])
+query.processAllAvailable()
+query.stop()
+"""
+
+
+def test_the_console_shows_whole_values(spark, tmp_path):
+    """Spark prints to the output of its own process, so the view runs in one of its own."""
+    from flightfold.config import MESSAGE_SCHEMA
+    # Made-up message with a long value.
+    row = (bytearray(b"abc123"), bytearray(b"x" * 300 + b"!"), "t", 0, 1, None, 0)
+    spark.createDataFrame([row], MESSAGE_SCHEMA).write.parquet(str(tmp_path / "topic"))
+    shown = subprocess.run([sys.executable, "-c", SHOW, str(tmp_path / "topic"), str(tmp_path / "progress")], capture_output=True, text=True, timeout=120,
+                           env=os.environ | {"PYTHONPATH": os.path.dirname(os.path.dirname(os.path.abspath(__file__)))})
+    assert "abc123" in shown.stdout and "x" * 300 + "!" in shown.stdout, shown.stderr[-2000:]
