@@ -36,6 +36,8 @@ LONGEST_WORD = 40
 TAUGHT_BY, CALIBRATED_BY = 8000, 4000
 ORDINARY_WORDS, TOXIC_SEGMENTS = 600, 2000
 SHORTEST, LONGEST = 4, 12
+#: So many letters of a run without spaces count as a word.
+ORDINARY_LENGTH = 5
 LARGEST_GAIN = 12
 #: A document's score at its limit, above which it counts as toxic.
 CUT = 0.3
@@ -58,21 +60,37 @@ def _word_pattern() -> re.Pattern:
     return re.compile(f"{_letters(False)}+|{_letters(True)}+")
 
 
-def split_words(text: str | None) -> list[str]:
-    """The words of ``text`` in lower case, for learning and scoring alike: letters only.
+def find_runs(text: str | None) -> list[str]:
+    """The runs of letters of ``text``, in lower case."""
+    return _word_pattern().findall((text or "").lower())
 
-    A run without spaces gives overlapping pieces of LONGEST letters, one from each letter on.
-    """
-    runs = _word_pattern().findall((text or "").lower())
-    if not runs or (max(runs) < WIDE and max(map(len, runs)) <= LONGEST_WORD):
+
+def _has_unspaced(runs: list[str]) -> bool:
+    return bool(runs) and (max(runs) >= WIDE or max(map(len, runs)) > LONGEST_WORD)
+
+
+def _is_unspaced(run: str) -> bool:
+    """Whether a run of letters is more than one word."""
+    return len(run) > LONGEST_WORD or any(a <= ord(run[0]) <= b for a, b in UNSPACED)
+
+
+def split_runs(runs: list[str]) -> list[str]:
+    """The words of ``runs``. A run without spaces gives overlapping pieces of LONGEST letters, one from each letter on."""
+    if not _has_unspaced(runs):
         return runs
-    words = []
-    for run in runs:
-        if len(run) > LONGEST_WORD or any(a <= ord(run[0]) <= b for a, b in UNSPACED):
-            words += [run[i:i + LONGEST] for i in range(max(1, len(run) - 1))]
-        else:
-            words.append(run)
-    return words
+    return [word for run in runs for word in ([run[i:i + LONGEST] for i in range(max(1, len(run) - 1))] if _is_unspaced(run) else [run])]
+
+
+def length_in_words(runs: list[str]) -> int:
+    """How many words ``runs`` are. One without spaces counts by its letters, not by its overlapping pieces."""
+    if not _has_unspaced(runs):
+        return len(runs)
+    return sum(-(-len(run) // ORDINARY_LENGTH) if _is_unspaced(run) else 1 for run in runs)
+
+
+def split_words(text: str | None) -> list[str]:
+    """The words of ``text`` in lower case, for learning and scoring alike: letters only."""
+    return split_runs(find_runs(text))
 
 
 def spell(words: list[bytes]) -> bytes:
@@ -104,7 +122,7 @@ class ToxicityModel:
     shift: int = 0
 
     def score(self, gains: np.ndarray) -> np.ndarray:
-        """Scores from rows of (words, windows with a gain of at least 1, 2, ... LARGEST_GAIN)."""
+        """Scores from rows of (length in words, windows with a gain of at least 1, 2, ... LARGEST_GAIN)."""
         share = gains[:, self.gain] / np.maximum(gains[:, 0] + self.shift, 1)
         return share / (share + self.share * (1 - CUT) / CUT)
 
@@ -122,13 +140,14 @@ def _gain_cache(ordinary: tuple[bytes, ...], toxic: tuple[bytes, ...]) -> WordCa
 
 
 def document_gains(texts: list[str | None], ordinary: tuple[bytes, ...], toxic: tuple[bytes, ...]) -> np.ndarray:
-    """For each text: its words, and how many have a gain of at least 1, 2, ... LARGEST_GAIN."""
+    """For each text: its length in words, and how many windows have a gain of at least 1, 2, ... LARGEST_GAIN."""
     windows = _gain_cache(ordinary, toxic)
     out = np.zeros((len(texts), LARGEST_GAIN + 1), np.int64)
     for row, text in zip(out, texts):
-        counts = Counter(windows.look_up(split_words(text)))
-        for gain, count in counts.items():
-            row[:gain + 1] += count
+        runs = find_runs(text)
+        row[0] = length_in_words(runs)
+        for gain, count in Counter(windows.look_up(split_runs(runs))).items():
+            row[1:gain + 1] += count
     return out
 
 

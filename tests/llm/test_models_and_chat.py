@@ -57,6 +57,11 @@ def test_long_runs_are_split_whole():
     assert toxicity.split_words("a" * 60 + "b")[-1] == "ab"
 
 
+def test_long_runs_count_by_their_letters():
+    assert toxicity.length_in_words(["one", "two"]) == 2
+    assert toxicity.length_in_words(["one", "a" * 3000]) == 1 + 3000 // toxicity.ORDINARY_LENGTH
+
+
 # Made-up turns, with a null speaker, a null text, a repeated row, a repeated turn number and rows without a place.
 TURNS = [("a", 0, "system", "Be brief."), ("a", 1, "user", "Hi"), ("a", 2, "assistant", "Hello"), ("a", 2, "assistant", "Hello"), ("a", 3, None, None),
          ("a", 70, "user", "Bye"), ("b", 0, "system", "Alone"), ("c", 0, "ann", "x"), ("c", 0, "bob", "y"), (None, 0, "user", "lost"), ("a", None, "user", "late")]
