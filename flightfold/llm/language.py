@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flightfold.llm.common import materialize
+from flightfold.llm.common import by_batch, in_groups, materialize
 
 UNKNOWN = "und"
 #: Letters with their marks; everything else parts words.
@@ -228,18 +228,24 @@ class Scorer:
             np.add.at(own, owner, np.column_stack([np.log(np.maximum(whole, 1e-300)), np.ones(len(sizes))]))
             self.rows.update(zip(part, rows))
 
-    def score(self, text: str | None) -> np.ndarray | None:
-        """The log probability of ``text`` by language; None without letters."""
-        units = split_units(text)
-        total = np.zeros(len(self.model.languages) + 1)
-        for start in range(0, len(units), REMEMBERED):
-            part = units[start:start + REMEMBERED]
-            rows = [*map(self.rows.get, part)]
-            if None in rows:
-                self.remember(part)
+    def score(self, texts: list[str | None]) -> np.ndarray:
+        """For each text its log probability by language, and last how many words it has."""
+        texts = [text or "" for text in texts]
+        out = np.zeros((len(texts), self.logs.shape[1]))
+        for first, last in in_groups(texts):  # new words of many texts are scored together
+            split = [split_units(text) for text in texts[first:last]]
+            units = [unit for own in split for unit in own]
+            owner = np.repeat(np.arange(first, last), [*map(len, split)])
+            for start in range(0, len(units), REMEMBERED):
+                part = units[start:start + REMEMBERED]
                 rows = [*map(self.rows.get, part)]
-            total += self.logs[rows].sum(0, dtype=float)
-        return total[:-1] if total[-1] else None
+                if None in rows:
+                    self.remember(part)
+                    rows = [*map(self.rows.get, part)]
+                own = owner[start:start + REMEMBERED]
+                begins = np.flatnonzero(np.diff(own, prepend=-1))
+                out[own[begins]] += np.add.reduceat(self.logs[rows].astype(float), begins, axis=0)
+        return out
 
 
 _latest: list[Scorer] = []
@@ -260,15 +266,16 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def predict(batches):
-        scorer = scorer_of(shared.value)
-        for batch in batches:
-            languages, scores = [], []
-            for text in batch.column(1):
-                logs = scorer.score(text.as_py()) if shared.value.languages else None
-                best = None if logs is None else int(logs.argmax())
-                languages.append(UNKNOWN if best is None else shared.value.languages[best])
-                scores.append(0.0 if best is None else float(1 / np.exp(logs - logs[best]).sum()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    languages = np.array([*model.languages, UNKNOWN], object)
+
+    def predict(batch):
+        scored = scorer_of(shared.value).score(batch.column(1).to_pylist())
+        logs, known = scored[:, :-1], scored[:, -1] > 0
+        if not logs.shape[1]:
+            logs, known = np.zeros((len(scored), 1)), np.zeros(len(scored), bool)
+        best = logs.argmax(1)
+        share = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
+        names = languages[np.where(known, best, len(languages) - 1)]
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(np.where(known, share, 0.0))], ["doc_id", "lang_pred", "score"])
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(by_batch(predict), "doc_id long, lang_pred string, score double")

@@ -63,5 +63,5 @@ def test_a_worker_remembers_a_bounded_number_of_words(path, monkeypatch):
     chances = language.chances_of(np.random.default_rng(1).random((language.vocabulary_size(path) + 1, 2)))
     scorer = language.Scorer(language.LanguageModel(("a", "b"), chances, path))
     words = [chr(97 + i % 26) * (1 + i // 26) for i in range(200)]
-    alone = sum(scorer.score(word) for word in words)
-    assert np.allclose(scorer.score(" ".join(words)), alone, rtol=1e-5) and len(scorer.rows) <= 50
+    alone = scorer.score([*words, None, "12"])
+    assert (alone[-2:] == 0).all() and np.allclose(scorer.score(["", " ".join(words), "-"])[1], alone.sum(0), rtol=1e-5) and len(scorer.rows) <= 50
