@@ -26,7 +26,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of each group of equal texts."""
-    return exact.keep_first(docs, exact.new_index(spark))
+    with exact.new_index(spark) as index:
+        return exact.keep_first(docs, index)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

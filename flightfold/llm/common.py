@@ -52,6 +52,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores before it until no column of ``df`` is called so."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def join_by_key(rows: DataFrame, stats: DataFrame, key: str, total: int, size: str = "group_size") -> DataFrame:
     """Inner join of ``rows`` with one row of ``stats`` per key, for keys that may hold most rows.
 

@@ -33,8 +33,9 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with the one that stays of each group of equal texts."""
-    return exact.new_index(spark).add(read_table(spark, tables_dir, "documents")).select(
-        "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+    with exact.new_index(spark) as index:
+        return index.add(read_table(spark, tables_dir, "documents")).select(
+            "doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,8 +87,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str, docs: DataFrame | No
 
 def select_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``chosen``; a null doc_id matches a null one."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(ids, docs.doc_id.eqNullSafe(F.col("_chosen")), "left_semi")
+    ids = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["chosen_id"]), "left_semi")
 
 
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ SPACE[[32, *range(9, 14)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse among 64-bit integers
+#: So many bytes of a word are hashed as one polynomial. Modulo 2**64, certain patterns of 1,024 bytes and more always collide.
+BLOCK = 64
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -45,7 +47,15 @@ def word_hashes(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     starts, ends = np.flatnonzero(edges == -1), np.flatnonzero(edges == 1)
     up, down = powers(max(16, int(len(data)).bit_length()))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[letters] * up[:len(letters)])])
-    return mix((sums[ends] - sums[starts]) * down[starts]), starts
+    if not len(starts):
+        return sums[:0], starts
+    blocks = (ends - starts + BLOCK - 1) // BLOCK
+    first = np.cumsum(blocks) - blocks
+    number = np.arange(first[-1] + blocks[-1]) - np.repeat(first, blocks)  # of each block in its word
+    begins = np.repeat(starts, blocks) + BLOCK * number
+    stops = np.minimum(begins + BLOCK, np.repeat(ends, blocks))
+    hashes = mix((sums[stops] - sums[begins]) * down[begins] + number.astype(np.uint64) * np.uint64(BASE))
+    return np.add.reduceat(hashes, first), starts
 
 
 def shingle_sets(texts: list[str | None], words: int = 5):

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from flightfold.llm import exact, lines, similar, vectors
+from flightfold.llm import exact, jobs, lines, similar, vectors
 from flightfold.llm.shingles import shingle_sets
 from flightfold.session import run_dir
 from tests.llm.rows import near_copies, sentence
@@ -83,6 +83,37 @@ def test_exact_duplicates_and_persistent_index(spark):
     assert exact.new_index(spark).add(more.limit(0)).count() == 0
 
 
+def test_a_batch_added_again_keeps_its_documents(spark):
+    docs = spark.createDataFrame([(5, "a  b"), (3, "a b"), (9, None), (3, "a b")], "doc_id long, text string")
+    path = run_dir(spark, "index")
+    with exact.DigestIndex(spark, path, 4) as index:
+        first = sorted(index.add(docs, batch="monday").collect())
+    assert not spark.catalog.tableExists(index.name)
+    with exact.DigestIndex(spark, path, 4) as index:
+        assert sorted(index.add(docs, batch="monday").collect()) == first and sum(r.kept for r in first) == 2
+        assert not any(r.kept for r in index.add(docs, batch="tuesday").collect())
+        assert not any(r.kept for r in index.add(docs).collect())
+        assert index.entries().count() == 2
+
+
+def test_rows_are_chosen_whatever_their_columns_are_called(spark):
+    names = ["digest", "_digest", "kept_id", "kept_digest", "chosen_id", "row", "batch"]
+    docs = spark.createDataFrame([(1, "a b", *names), (2, "a  b", *names), (None, "c", *names)], ["doc_id", "text", *names])
+    with exact.new_index(spark) as index:
+        kept = exact.keep_first(docs, index)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, None}
+    chosen = jobs.select_documents(docs, docs.where("doc_id is null or doc_id = 2"))
+    assert chosen.columns == docs.columns and {r.doc_id for r in chosen.collect()} == {2, None}
+
+
+def test_very_long_words_have_hashes_of_their_own():
+    # Swapping a and b in this sequence keeps every polynomial modulo 2**64.
+    signs = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    swapped = signs.translate(str.maketrans("ab", "ba"))
+    texts = [signs, swapped, signs[:1024], swapped[:1024], "a" * 64, "a" * 65, "a" * 128]
+    assert len({int(own[0]) for own in shingle_sets(texts)}) == len(texts)
+
+
 def test_keep_first_returns_whole_rows(spark):
     docs = spark.createDataFrame([(1, "a b", "x"), (1, "a b", "x"), (2, "a  b", "y"), (3, None, None)], "doc_id long, text string, digest string")
     kept = exact.keep_first(docs, exact.new_index(spark))
