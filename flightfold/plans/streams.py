@@ -18,7 +18,7 @@ from flightfold.config import STATE_TTL
 from flightfold.operators import ingest
 from flightfold.operators import state as st
 from flightfold.plans.topic import ENRICHED_OUTPUT
-from flightfold.session import analysis_time, run_dir, shuffle_partitions, use_utc
+from flightfold.session import analysis_time, run_dir, settings, shuffle_partitions, use_utc
 from flightfold.sources.messages import snapshot_stream, topic_stream
 from flightfold.sources.store import TableStore
 from flightfold.sources.tables import read_state
@@ -35,7 +35,7 @@ def _small_state(spark: SparkSession) -> int:
 
 
 def _file_sink(stream: DataFrame, out: str, mode: str = "append", state_partitions: int | None = None) -> None:
-    with shuffle_partitions(stream.sparkSession, state_partitions):
+    with settings(stream.sparkSession, shuffle_partitions(state_partitions)):
         query = (stream.writeStream.format("parquet").outputMode(mode)
                  .option("checkpointLocation", f"{out}/_checkpoint")
                  .trigger(availableNow=True).start(f"{out}/data"))
@@ -43,7 +43,9 @@ def _file_sink(stream: DataFrame, out: str, mode: str = "append", state_partitio
 
 
 def _changelog_sink(stream: DataFrame, out: str, state_partitions: int | None = None) -> None:
-    with shuffle_partitions(stream.sparkSession, state_partitions):
+    # A state with timers asks for one more batch for ever, so a run that ends with its input has none without data.
+    only_data = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with settings(stream.sparkSession, only_data | shuffle_partitions(state_partitions)):
         query = (stream.writeStream.outputMode("update")
                  .foreachBatch(changelog_writer(f"{out}/changes"))
                  .option("checkpointLocation", f"{out}/_checkpoint")
@@ -161,17 +163,14 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str,
 
 def stream_active_state(spark: SparkSession, tables_dir: str, as_of=None,
                         max_per_trigger: int | None = None) -> DataFrame:
-    """Latest report per aircraft kept in streaming state, read at the analysis time."""
+    """Latest report per aircraft kept in streaming state until it expires, read at the analysis time."""
     use_utc(spark)
     when = analysis_time(spark, as_of)
     out = run_dir(spark, "stream-active")
     _changelog_sink(stateful.active_state_stream(topic_stream(spark, tables_dir, max_per_trigger)), out,
                     _small_state(spark))
-    latest = read_changelog(spark, f"{out}/changes", stateful.ACTIVE_OUTPUT_SCHEMA, ["icao24"],
-                            removed="removed")
-    state = latest.select(*st.STATE_COLUMNS[:-1],
-                          F.timestamp_micros("_updated_us").alias("updated_at"))
-    return st.expire_active(state, when, STATE_TTL)
+    changes = spark.read.schema(stateful.LATEST_SCHEMA).parquet(f"{out}/changes")
+    return st.expire_active(stateful.read_latest(changes), when, STATE_TTL).select(*st.STATE_COLUMNS)
 
 
 def stream_box_entries(spark: SparkSession, tables_dir: str, max_per_trigger: int | None = None) -> DataFrame:

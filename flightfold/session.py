@@ -78,8 +78,23 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, n: int | None):
-    """Use ``n`` shuffle partitions while a streaming query starts.
+def settings(spark: SparkSession, values: dict[str, str]):
+    """Use session settings while a streaming query starts, which keeps its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def shuffle_partitions(n: int | None) -> dict[str, str]:
+    """The setting for ``n`` shuffle partitions, if given.
 
     A stateful streaming query fixes its number of state partitions when its
     checkpoint is created, from the session's shuffle partitions, and runs
@@ -87,12 +102,4 @@ def shuffle_partitions(spark: SparkSession, n: int | None):
     aircraft, hours or days needs few partitions, whatever the session uses
     for large batch shuffles.
     """
-    if not n:
-        yield
-        return
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    return {"spark.sql.shuffle.partitions": str(n)} if n else {}

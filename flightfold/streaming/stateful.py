@@ -1,14 +1,15 @@
-"""Per-aircraft streaming state: latest reports as an aggregate, box entries with ``applyInPandasWithState``.
+"""Per-aircraft streaming state with ``applyInPandasWithState``: latest reports and box entries.
 
-The keys of the state function are aircraft ids. The group function receives the key's rows of one
-micro-batch as an iterator of Arrow-backed pandas chunks, so memory per key
-is bounded by the chunk size; the work per key and batch is bounded by the
+The keys of the state functions are aircraft ids. Latest reports are reduced before the shuffle to
+one row per aircraft and Arrow batch, so an id with very many reports sends few rows to its task.
+For box entries every report counts; the work per key and batch is bounded by the
 trigger size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
 """
 
 from __future__ import annotations
 
 import sys
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from flightfold.config import SHARED_COLUMNS, STATE_TTL
 from flightfold.operators import ingest
+from flightfold.operators.state import latest_per_key
 
 # Ship this module's group functions by value, so executors need not have the
 # package installed.
@@ -26,9 +29,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Arrival order as sortable numbers: broker time (µs), topic, partition, offset.
 _ORDER = ["_arrival_us", "topic", "partition", "offset"]
-_VALUES = ["callsign", "lat", "lon", "velocity", "altitude", "airline", "_updated_us"]
+#: Stands for the report time of a report without one, which never expires.
+NEVER = 1 << 62
 
-ACTIVE_OUTPUT_SCHEMA = T.StructType([
+ORDER_FIELDS = [
+    T.StructField("_arrival_us", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+]
+LATEST_SCHEMA = T.StructType([
     T.StructField("icao24", T.StringType()),
     T.StructField("callsign", T.StringType()),
     T.StructField("lat", T.FloatType()),
@@ -37,20 +47,67 @@ ACTIVE_OUTPUT_SCHEMA = T.StructType([
     T.StructField("altitude", T.FloatType()),
     T.StructField("airline", T.StringType()),
     T.StructField("_updated_us", T.LongType()),
-    T.StructField("removed", T.BooleanType()),
+    *ORDER_FIELDS,
 ])
-
-def active_state_stream(messages: DataFrame) -> DataFrame:
-    """Update-mode stream of each aircraft's latest report in arrival order.
-
-    The state is one row per aircraft with its arrival rank, so micro-batches may come
-    in any order. There is no watermark: no report is dropped for being late. Readers
-    apply the expiry for their own analysis time.
+LATEST_STATE_SCHEMA = T.StructType([*ORDER_FIELDS, T.StructField("_updated_us", T.LongType())])
+
+
+def last_of_each(frames):
+    """The last report in arrival order of each aircraft in each Arrow batch."""
+    for rows in frames:
+        yield rows.sort_values(_ORDER, kind="mergesort").drop_duplicates("icao24", keep="last")
+
+
+def latest_updates(ttl: timedelta):
+    """A state function that emits an aircraft's report if none with a later arrival is known, and forgets it once it expires."""
+    ttl_ms = int(ttl.total_seconds() * 1000)
+
+    def run(key, chunks, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        last = pd.concat([*chunks]).sort_values(_ORDER, kind="mergesort").tail(1)
+        arrival, topic, partition, offset, updated = last[[*_ORDER, "_updated_us"]].iloc[0]
+        newest = (int(arrival), topic, int(partition), int(offset), int(updated))
+        if state.exists and state.get[:4] >= newest[:4]:
+            newest = state.get
+        else:
+            yield last
+        left_ms = newest[4] // 1000 + ttl_ms - state.getCurrentProcessingTimeMs()
+        if left_ms > 0:
+            state.update(newest)
+            if newest[4] != NEVER:
+                state.setTimeoutDuration(left_ms)
+        elif state.exists:
+            state.remove()
+    return run
+
+
+def active_state_stream(messages: DataFrame, ttl: timedelta = STATE_TTL) -> DataFrame:
+    """Update-mode stream of each aircraft's latest report in arrival order, with its place in that order.
+
+    The state holds one row per aircraft until the report is older than ``ttl`` by the clock; a
+    report that is older on arrival is emitted and not kept. There is no watermark: no report is
+    dropped for being late. After its aircraft was forgotten, a late report is emitted although a
+    later arrival was; so readers take the row that is last in arrival order, not the last one
+    emitted, and apply the expiry for their own analysis time.
     """
     enriched = ingest.enriched_from_messages(messages).where(F.col("icao24").isNotNull())
-    values = [F.unix_micros("updated_at").alias(c) if c == "_updated_us" else F.col(c) for c in _VALUES]
-    last = F.max_by(F.struct(*values), F.struct("arrival", "topic", "partition", "offset"))
-    return enriched.groupBy("icao24").agg(last.alias("last")).select("icao24", "last.*", F.lit(False).alias("removed"))
+    rows = enriched.select(
+        "icao24", "callsign", "lat", "lon", "velocity", "altitude", "airline",
+        F.coalesce(F.unix_micros("updated_at"), F.lit(NEVER)).alias("_updated_us"),
+        F.coalesce(F.unix_micros("arrival"), F.lit(-NEVER)).alias("_arrival_us"),
+        F.coalesce("topic", F.lit("")).alias("topic"), F.coalesce("partition", F.lit(-1)).alias("partition"),
+        F.coalesce("offset", F.lit(-1)).cast("long").alias("offset"))
+    return rows.mapInPandas(last_of_each, LATEST_SCHEMA).groupBy("icao24").applyInPandasWithState(
+        latest_updates(ttl), LATEST_SCHEMA, LATEST_STATE_SCHEMA, "update", GroupStateTimeout.ProcessingTimeTimeout)
+
+
+def read_latest(changes: DataFrame) -> DataFrame:
+    """Each aircraft's last report in arrival order from the rows that :func:`active_state_stream` emitted."""
+    values = [c for c in SHARED_COLUMNS if c != "icao24"]
+    updated = F.when(F.col("_updated_us") != NEVER, F.timestamp_micros("_updated_us")).alias("updated_at")
+    return latest_per_key(changes.select("icao24", *values, updated, *_ORDER), "icao24", _ORDER, [*values, "updated_at"])
 
 
 # ---------------------------------------------------------------- box entries

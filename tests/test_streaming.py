@@ -1,10 +1,12 @@
 """Streams over many micro-batches equal the batch result, also across a restart and a replay."""
 
+import json
 import os
 import shutil
 import subprocess
 import sys
 import time
+from datetime import timedelta
 
 import pandas as pd
 import pytest
@@ -14,9 +16,10 @@ from flightfold.operators import ingest, state, tracks
 from flightfold.operators.history import log_volume
 from flightfold.plans import streams, topic
 from flightfold.session import analysis_time, run_dir
-from flightfold.sources.messages import topic_stream
+from flightfold.sources.messages import read_message_stream, topic_stream
 from flightfold.sources.store import TableStore
 from flightfold.sources.tables import read_messages, read_state
+from flightfold.streaming import stateful
 from flightfold.streaming.ingest import IngestJob
 
 N_FILES = 6
@@ -174,6 +177,35 @@ def test_stream_active_state_equals_batch(spark, tables, landed):
     assert rowset(got) == rowset(expected.select(*state.STATE_COLUMNS))
 
 
+def test_expired_aircraft_leave_the_state_and_late_reports_do_not_replace_them(spark, tables, tmp_path):
+    now = time.time()
+    schema = read_messages(spark, tables).schema
+
+    def land(number, rows):
+        """Made-up reports: (icao24, callsign, seconds from now of the report, seconds from now of its arrival)."""
+        values = [json.dumps({"icao24": i, "callsign": name, "latitude": 36.0, "longitude": 128.0, "timestamp": int(now + reported)}).encode()
+                  for i, name, reported, _ in rows]
+        frame = pd.DataFrame({"key": None, "value": values, "topic": "made-up", "partition": 0, "offset": [number * 10 + n for n in range(len(rows))],
+                              "timestamp": [pd.Timestamp(now + arrived, unit="s", tz="UTC") for *_, arrived in rows], "timestampType": 0})
+        spark.createDataFrame(frame, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/messages")
+
+    def run():
+        """Read what has landed; the number of aircraft in the state, and the latest callsigns."""
+        stream = stateful.active_state_stream(read_message_stream(spark, f"{tmp_path}/messages"), ttl=timedelta(seconds=90))
+        streams._changelog_sink(stream, f"{tmp_path}/out", 2)
+        changes = spark.read.schema(stateful.LATEST_SCHEMA).parquet(f"{tmp_path}/out/changes")
+        state = spark.read.format("statestore").load(f"{tmp_path}/out/_checkpoint")
+        return state.count(), {r.icao24: r.callsign for r in stateful.read_latest(changes).collect()}
+
+    land(0, [("a", "A1", -50, -50), ("b", "B1", 3600, -50), ("c", "C1", -500, -50)])  # c has expired on arrival
+    assert run() == (2, {"a": "A1", "b": "B1", "c": "C1"})
+    time.sleep(max(0.0, now + 41 - time.time()))
+    land(1, [("b", "B2", 3600, -20)])
+    assert run() == (1, {"a": "A1", "b": "B2", "c": "C1"})  # the state has forgotten a
+    land(2, [("a", "A0", 3600, -70), ("b", "B0", 3600, -70), ("c", "C2", 3600, -40)])  # arrived before what is known of a and b
+    assert run()[1] == {"a": "A1", "b": "B2", "c": "C2"}
+
+
 def test_ingest_sets_aside_bad_messages(spark, tables, landed):
     from flightfold.operators.messages import message_quarantine
     as_of = analysis_time(spark)
