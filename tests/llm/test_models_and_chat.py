@@ -103,3 +103,21 @@ def test_word_cache_stays_bounded():
     words = [f"w{i}" for i in range(25_000)] + ["x" * 500]
     assert cache.look_up(words) == [len(word) for word in words]
     assert len(cache.new) <= 1000 and len(cache.old) <= 1000 and "x" * 500 not in cache.new
+
+
+def test_a_process_keeps_the_words_of_one_cache():
+    from flightfold.llm.common import WordCache
+    one, other = (WordCache(lambda words: [len(word) for word in words]) for _ in range(2))
+    assert one.look_up(["a", "bc"]) == [1, 2]
+    assert other.look_up(["a"]) == [1]
+    assert not one.new and not one.old
+    assert one.look_up(["bc", "a"]) == [2, 1]
+
+
+def test_the_labelled_sample_is_learned_by_many_tasks(spark, monkeypatch):
+    from flightfold.llm import toxicity
+    samples = []
+    monkeypatch.setattr(toxicity, "vocabulary", lambda sample: samples.append(sample) or toxicity.ToxicityModel((), ()))
+    toxicity.learn(spark.createDataFrame([(i, f"text {i}", i % 2) for i in range(500)], "doc_id long, text string, toxic int"))
+    assert samples[-1].count() == 500
+    assert len(samples[-1].inputFiles()) == toxicity.SAMPLE_PARTS
