@@ -111,6 +111,22 @@ def test_token_files_round_trip(spark, docs, expected):
         start += row.n_tokens
 
 
+def test_documents_are_packed_once_into_ascending_files(spark, monkeypatch):
+    monkeypatch.setattr(token_files, "FILE_DOCUMENTS", 10)
+    packed = spark.sparkContext.accumulator(0)
+    pack = token_files.pack_ranks
+    monkeypatch.setattr(token_files, "pack_ranks", lambda ranks: packed.add(1) or pack(ranks))
+    rows = [(i * 7919 % 101 - 50, np.array([i, 1], "<u4").tobytes()) for i in range(101)]
+    path = run_dir(spark, "token-files")
+    token_files.write_token_files(materialize(spark.createDataFrame(rows, "doc_id long, ids binary"), "tokens"), path)
+    files = {}
+    for row in token_files.read_token_files(spark, path).collect():
+        files.setdefault(row.file, []).append(row.doc_id)
+    assert [x for _, ids in sorted(files.items()) for x in ids] == [*range(-50, 51)]
+    assert len(files) == 11
+    assert packed.value == len(rows)
+
+
 def test_ranks_of_every_width():
     for values in ([], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1]):
         ranks = np.array(values, "u4")
