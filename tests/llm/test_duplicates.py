@@ -60,6 +60,15 @@ def test_similar_sets_share_a_signature():
                 assert len(np.intersect1d(similar.signatures(one), similar.signatures(other)))
 
 
+def test_buckets_of_the_same_sets_count_once(spark):
+    buckets = {1: {10, 11}, 2: {10, 11}, 3: {10, 11, 12}, 4: {11, 12}, 5: {10, 11, 12}, 6: {12, 13}}
+    rows = [(signature, one) for signature, sets in buckets.items() for one in sets]
+    kept = {}
+    for row in similar.different_buckets(spark.createDataFrame(rows, "signature long, set_id long")).collect():
+        kept.setdefault(row.signature, set()).add(row.set_id)
+    assert kept == {signature: buckets[signature] for signature in (1, 3, 4, 6)}
+
+
 def test_long_text_in_one_batch_with_short_ones():
     texts = ["a b c d e f", "word " * 400_000, None, "A B C D E F"]
     first, long, none, last = shingle_sets(texts)
