@@ -60,6 +60,16 @@ def test_similar_sets_share_a_signature():
                 assert len(np.intersect1d(similar.signatures(one), similar.signatures(other)))
 
 
+def test_sets_that_share_only_a_widespread_passage_have_no_signature_in_common():
+    rng = np.random.default_rng(7)
+    passage = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+    found = []
+    for _ in range(20):
+        hashes = np.concatenate([passage, rng.integers(0, 1 << 63, 90, dtype=np.uint64)])  # 77 % of each set, a similarity of 0.63
+        found.append(similar.signatures(hashes, np.append(np.arange(1, 301), np.zeros(90, int))))
+    assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
+
+
 def test_buckets_of_the_same_sets_count_once(spark):
     buckets = {1: {10, 11}, 2: {10, 11}, 3: {10, 11, 12}, 4: {11, 12}, 5: {10, 11, 12}, 6: {12, 13}}
     rows = [(signature, one) for signature, sets in buckets.items() for one in sets]
