@@ -79,6 +79,32 @@ def test_buckets_of_the_same_sets_count_once(spark):
     assert kept == {signature: buckets[signature] for signature in (1, 3, 4, 6)}
 
 
+def test_a_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+    rng = random.Random(4)
+    text = sentence(rng, 150)
+    rows = [(0, " ".join(text))]
+    for i in range(1, 121):  # each is similar to the text, but hardly any to each other
+        copy = list(text)
+        for at in rng.sample(range(5, 145, 6), 2):
+            copy[at] = f"changed{rng.random()}"
+        rows.append((i, " ".join(copy)))
+    compared, verified = [], similar._verified
+    monkeypatch.setattr(similar, "_verified", lambda pairs, *others: compared.append(pairs.count()) or verified(pairs, *others))
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(i, 0) for i in range(121)]
+    assert sum(compared) <= 2 * len(rows)
+
+
+def test_fine_parities_count_no_more_than_the_differences():
+    rng = np.random.default_rng(8)
+    for size in (1, 7, 8, 60, 127, 128, 1500):
+        hashes = rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        for start, stop in ((0, size), (0, size + size // 4), (size // 10, size), (size, 2 * size)):
+            least = similar.fewest_differences(*map(similar.fine_parities, (hashes[:size], hashes[start:stop])))
+            differences = len(np.setxor1d(hashes[:size], hashes[start:stop]))
+            assert least <= differences and (size < 1000 or differences <= 3 * least)
+
+
 def test_long_text_in_one_batch_with_short_ones():
     texts = ["a b c d e f", "word " * 400_000, None, "A B C D E F"]
     first, long, none, last = shingle_sets(texts)
