@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from flightfold.llm import exact, jobs, lines, similar, vectors
@@ -188,6 +189,21 @@ def test_repeated_sentences_within_lines(spark):
     assert rows == {i: changed.get(i, (text, 0, 0)) for i, text in docs.items()}
 
 
+def test_windows_of_many_texts_at_once():
+    words = {None: [], 1: [4], 2: [4, 60], 3: [60, 4, 4, 30, 30], 4: [4, 4]}  # of each text's sentences
+    texts = [[{"at": 2 * i, "hash": n, "bytes": 5 * n, "words": n} for i, n in enumerate(sentences)] for sentences in words.values()]
+    sentence_type = pa.struct([("at", pa.int32()), ("hash", pa.int64()), ("bytes", pa.int32()), ("words", pa.int32())])
+    batch = pa.RecordBatch.from_arrays([pa.array([*words], pa.int64()), pa.array(range(5), pa.int64()), pa.array(texts, pa.list_(sentence_type))],
+                                       ["doc_id", "text_hash", "sentences"])
+    rows = [row for found in lines._windows([batch]) for row in found.to_pylist()]
+    places = {}
+    for row in rows:
+        places.setdefault(row["doc_id"], set()).add((row["from"] // 2, row["to"] // 2))
+    assert places == {1: {(0, 0)}, 2: {(1, 1), (0, 1)}, 3: {(0, 0), (0, 1), (3, 4), (0, 2), (1, 3), (2, 4)}, 4: {(0, 1)}}
+    said = {row["window"]: tuple(words[row["doc_id"]][row["from"] // 2:row["to"] // 2 + 1]) for row in rows}
+    assert len(said) == len({*said.values()}) == 9  # equal windows have equal hashes, others don't
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(3)
     rows = []
