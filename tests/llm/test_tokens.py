@@ -3,16 +3,18 @@
 import base64
 import hashlib
 import os
+import sys
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from flightfold.llm import bpe, packing, token_files
 from flightfold.llm.common import materialize
-from flightfold.llm.tokens import text_encoder, tokenizer_file
+from flightfold.llm.tokens import KnownWords, text_encoder, tokenizer_file
 from flightfold.session import run_dir
 from tests.llm.rows import ODD_TEXTS, near_copies
 
@@ -43,6 +45,24 @@ def test_encoder_equals_whole_text_encoding(name):
     assert [np.frombuffer(ids, "<u4").tolist() for ids in text_encoder(tokenizer_file(name)).encode(texts)] == [x.ids for x in whole]
 
 
+def test_known_words_take_no_python_objects():
+    name = tokenizer_file("word_bpe_49k.json")
+    text_encoder(name).encode(["warm up"])
+    text = " ".join("".join(chr(97 + int(digit)) for digit in str(i)) for i in range(100_000, 150_000))  # made-up words
+    before = sys.getallocatedblocks()
+    text_encoder(name).encode([text])
+    assert sys.getallocatedblocks() - before < 10_000
+
+
+def test_known_words_are_bounded_and_encoded_once():
+    encoded = []
+    known = KnownWords(lambda words: encoded.extend(words.to_pylist()) or words.cast(pa.large_binary()), limit=5)
+    for words in (["a", "b", "a"], ["b", "c", "x" * 65], [], ["", "é", "x" * 65, "d", "e"], ["d", "é", "a"], [*"abcdefghij"]):
+        assert known.look_up(pa.array(words, pa.large_string())).to_pylist() == [word.encode() for word in words]
+        assert len(known.words) == len(known.ids) <= 5 and "x" * 65 not in known.words.to_pylist()
+    assert encoded[:3] == ["a", "b", "c"] and encoded.count("d") == 1
+
+
 def test_pieces_cover_every_document_once(docs, expected):
     window = 64
     pieces = packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"), window).toPandas()
